@@ -4,9 +4,9 @@ Landed tables carry every delivery of a key: restarted pulls, refresh pulls
 with revisions, and pulls that landed twice. The current row of a key is the
 one with the latest ``pulled_at``, ties going to the larger ``batch_id``.
 
-This is a grouped ``max_by`` on a packed delivery rank, so Spark aggregates
-map-side before the shuffle: a key delivered a million times ships one row
-per map task, not a million rows to one reducer.
+This is a grouped ``max`` of a (pulled_at, batch_id, value...) struct, so
+Spark aggregates map-side before the shuffle: a key delivered a million times
+ships one row per map task, not a million rows to one reducer.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclelens.functions import delivery_rank, is_missing
+from cyclelens.functions import is_missing
 
 OBS_KEY = ("area", "indicator_code", "obs_date")
 SERIES_KEY = ("area", "indicator_code")
@@ -33,15 +33,20 @@ def latest_delivery(
 ) -> DataFrame:
     """One row per ``key``: ``columns`` of its newest delivery.
 
-    With ``keep_order`` the winning ``pulled_at`` and ``batch_id`` are kept too.
+    The newest delivery is the largest (pulled_at, batch_id, ...) struct; the
+    two leading fields identify a delivery, and one delivery carries one row
+    per key, so the remaining fields never decide. With ``keep_order`` the
+    winning ``pulled_at`` and ``batch_id`` are kept too.
     """
-    rank = delivery_rank(pulled_at, batch_id)
-    aggs = [F.max_by(c, rank).alias(c) for c in columns if c not in key]
-    if keep_order:
-        for c in (pulled_at, batch_id):
-            if c not in columns:
-                aggs.append(F.max_by(c, rank).alias(c))
-    return df.groupBy(*key).agg(*aggs)
+    cols = [c for c in columns if c not in key and c not in (pulled_at, batch_id)]
+    newest = F.max(F.struct(F.col(pulled_at).alias("_p"), F.col(batch_id).alias("_b"), *[F.col(c) for c in cols]))
+    out = df.groupBy(*key).agg(newest.alias("_n"))
+    picked = [F.col(f"_n.{c}").alias(c) for c in cols]
+    if keep_order or pulled_at in columns:
+        picked.append(F.col("_n._p").alias(pulled_at))
+    if keep_order or batch_id in columns:
+        picked.append(F.col("_n._b").alias(batch_id))
+    return out.select(*key, *picked)
 
 
 def current_observations(macro_obs: DataFrame) -> DataFrame:
@@ -62,11 +67,9 @@ def loaded_observations(macro_obs: DataFrame, with_batch: bool = False) -> DataF
 def current_metadata(indicator_meta: DataFrame) -> DataFrame:
     """Newest metadata row per series plus the series' first batch id (load order)."""
     cols = ["title", "frequency", "units", "seasonal_adjustment", "observation_start", "notes"]
-    rank = delivery_rank()
-    return indicator_meta.groupBy(*SERIES_KEY).agg(
-        *[F.max_by(c, rank).alias(c) for c in cols],
-        F.min("batch_id").alias("first_batch_id"),
-    )
+    newest = F.max(F.struct(F.col("pulled_at").alias("_p"), F.col("batch_id").alias("_b"), *[F.col(c) for c in cols]))
+    agg = indicator_meta.groupBy(*SERIES_KEY).agg(newest.alias("_n"), F.min("batch_id").alias("first_batch_id"))
+    return agg.select(*SERIES_KEY, *[F.col(f"_n.{c}").alias(c) for c in cols], "first_batch_id")
 
 
 def current_bars(price_bars: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ penalised) for every group at once with damped Newton steps:
 2. the small (k+1) x (k+1) systems of all groups in a batch are solved with
    one vectorised ``numpy.linalg.solve`` inside ``mapInPandas``;
 3. a step that raises the objective is halved; the state (one row per group)
-   is checkpointed to cut the lineage before the next pass.
+   is written to the checkpoint folder to cut the lineage before the next pass.
 
 Only the group state moves between passes; training rows never leave the
 executors, and a group of any size is reduced map-side.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclelens.functions import sigmoid
-from cyclelens.session import ensure_checkpoint_dir
+from cyclelens.session import ensure_checkpoint_dir, materialize
 
 MODEL_INPUT_SCHEMA = T.StructType(
     [
@@ -169,7 +169,8 @@ def fit_logistic(
         zeros.alias("dir"),
         F.lit(1.0).alias("step"),
         F.lit(False).alias("done"),
-    ).checkpoint()
+    )
+    state = materialize(state, "newton-state")
 
     xs: list[Column] = [F.lit(1.0)] + [F.col(f"_x{j}") for j in range(1, size)]
     iu = [(a, b) for a in range(size) for b in range(a, size)]
@@ -200,7 +201,7 @@ def fit_logistic(
         sums = joined.groupBy(*keys).agg(*aggs)
         stepped = active.join(sums, on=keys, how="inner").select(*[f.name for f in agg_schema.fields])
         updated = stepped.mapInPandas(update, state_schema)
-        state = state.where(F.col("done")).unionByName(updated).checkpoint()
+        state = materialize(state.where(F.col("done")).unionByName(updated), "newton-state")
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
     rows.unpersist()

@@ -20,14 +20,15 @@ from cyclelens.functions import month_index
 SERIES = ("area", "indicator_code")
 
 
-def month_grid(first_month_end: Column, last_month_end: Column) -> Column:
-    """Array of every month end from the first to the last, stepping over month starts.
+def month_offsets(first_month_end: Column, last_month_end: Column) -> Column:
+    """Array 0, 1, ..., n of month offsets covering the first to the last month.
 
-    Stepping a date by one month from the 30th of April would land on the 30th of
-    May, so the sequence runs over first days and ``last_day`` maps each back.
+    Month ends are then ``last_day(add_months(first month start, k))``: stepping a
+    date itself by one month from 30 April would land on 30 May, so offsets are
+    added to the first day of the month.
     """
-    seq = F.sequence(F.trunc(first_month_end, "MM"), F.trunc(last_month_end, "MM"), F.expr("INTERVAL 1 MONTH"))
-    return F.transform(seq, lambda d: F.last_day(d))
+    n = (F.year(last_month_end) * 12 + F.month(last_month_end)) - (F.year(first_month_end) * 12 + F.month(first_month_end))
+    return F.sequence(F.lit(0), n)
 
 
 def last_value_per_month(loaded: DataFrame) -> DataFrame:
@@ -42,11 +43,27 @@ def resample_month_end(loaded: DataFrame) -> DataFrame:
 
     The grid spans the first to the last month with any loaded observation of the area.
     """
-    monthly = last_value_per_month(loaded)
+    return month_end_grid(last_value_per_month(loaded))
+
+
+def month_end_grid(monthly: DataFrame) -> DataFrame:
+    """Place per-month values (area, indicator_code, month_end, value) on each area's full month grid.
+
+    ``monthly`` is read three times (area spans, series list, values), so pass a
+    materialised table when it comes from an expensive plan.
+    """
+    spark = monthly.sparkSession
     span = monthly.groupBy("area").agg(F.min("month_end").alias("_first"), F.max("month_end").alias("_last"))
     series = monthly.select(*SERIES).distinct()
-    grid = series.join(span, on="area", how="inner").select(
-        *SERIES, F.explode(month_grid(F.col("_first"), F.col("_last"))).alias("month_end")
+    # The series list is small but each row explodes into one row per grid month:
+    # spread it by series first so the explode runs in parallel and the later
+    # per-series window finds its rows already clustered.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grid = (
+        series.join(span, on="area", how="inner")
+        .repartition(parts, *SERIES)
+        .select(*SERIES, F.trunc("_first", "MM").alias("_start"), F.explode(month_offsets(F.col("_first"), F.col("_last"))).alias("_k"))
+        .select(*SERIES, F.last_day(F.add_months("_start", F.col("_k"))).alias("month_end"))
     )
     return grid.join(monthly, on=[*SERIES, "month_end"], how="left").select(*SERIES, "month_end", "value")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclelens.functions import delivery_rank, is_missing
+from cyclelens.session import materialize
 
 OBS_KEY = ["area", "indicator_code", "obs_date"]
 
@@ -89,9 +90,9 @@ def replay_guarded_appends(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY, m
     """
     key = list(key)
     pulls, offers = pull_offers(macro_obs, key)
-    offers = offers.checkpoint()
+    offers = materialize(offers, "append-offers")
     # status: 0 undecided, 1 accepted, 2 rejected
-    status = pulls.select("batch_id", F.lit(0).alias("status")).checkpoint()
+    status = materialize(pulls.select("batch_id", F.lit(0).alias("status")), "append-status")
     before = Window.partitionBy(*key).orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
     for _ in range(max_rounds):
         if status.where(F.col("status") == 0).limit(1).count() == 0:
@@ -116,7 +117,7 @@ def replay_guarded_appends(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY, m
                 .alias("status"),
             )
         )
-        status = new_status.checkpoint()
+        status = materialize(new_status, "append-status")
     return pulls.join(status, on="batch_id", how="inner").select(
         "batch_id", "pulled_at", "rows_offered", (F.col("status") == 1).alias("accepted")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens import presets
 from cyclelens.operators import deliveries, events, ingest, panel, regimes
-from cyclelens.session import ensure_utc
+from cyclelens.session import ensure_checkpoint_dir, ensure_utc, materialize
 from cyclelens.sources.landing import Landing
 from cyclelens.sources.warehouse import dataset_root
 
@@ -84,13 +84,21 @@ class Warehouse:
         return events.market_event_study(self.priced_bars, self.events, presets.EVENT_WINDOW_DAYS)
 
     # --- panel and labels ---------------------------------------------------
+    @cached_property
+    def monthly(self) -> DataFrame:
+        """Last loaded value per series and calendar month, written once: the grid reads it three times."""
+        ensure_checkpoint_dir(self.spark)
+        return materialize(panel.last_value_per_month(self.loaded), "month-values")
+
     @property
     def month_values(self) -> DataFrame:
-        return panel.resample_month_end(self.loaded)
+        return panel.month_end_grid(self.monthly)
 
-    @property
+    @cached_property
     def panel(self) -> DataFrame:
-        return panel.monthly_panel(self.month_values, presets.PANEL_START)
+        """The filled monthly panel, checkpointed once: flags, labels and features all reread it."""
+        ensure_checkpoint_dir(self.spark)
+        return materialize(panel.monthly_panel(self.month_values, presets.PANEL_START), "monthly-panel")
 
     @property
     def flags(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cyclelens.operators import ingest, pulls
 from cyclelens.operators.deliveries import loaded_observations
 from cyclelens.plans.context import Warehouse
-from cyclelens.session import ensure_checkpoint_dir
+from cyclelens.session import ensure_checkpoint_dir, materialize
 from cyclelens.sources.state import CommittedTable
 from cyclelens.sources.warehouse import read_table, replace_table
 
@@ -91,7 +91,7 @@ def append_with_key_guard(spark: SparkSession, landing_dir: str, location: str |
     """
     ensure_checkpoint_dir(spark)
     wh = Warehouse(spark, landing_dir)
-    decisions = pulls.replay_guarded_appends(wh.landing.macro_obs).checkpoint()
+    decisions = materialize(pulls.replay_guarded_appends(wh.landing.macro_obs), "append-decisions")
     replace_table(pulls.accepted_rows(wh.landing.macro_obs, decisions), location or wh.location("keyed_observations"))
     return decisions
 

@@ -1,6 +1,6 @@
 """Jobs of the recession-risk model: folds, screening, fitting, scoring, evaluation, publication.
 
-The training table (one row per area and month) is checkpointed once per job,
+The training table (one row per area and month) is written once per job to the checkpoint folder,
 so the iterative fit and the scoring passes reread it from the checkpoint
 folder instead of rebuilding it from the landed observations.
 """
@@ -18,7 +18,7 @@ from cyclelens import presets
 from cyclelens.functions import to_decimal_half_up
 from cyclelens.operators import metrics, model, panel, regimes, screening, validation
 from cyclelens.plans.context import Warehouse
-from cyclelens.session import ensure_checkpoint_dir
+from cyclelens.session import ensure_checkpoint_dir, materialize
 from cyclelens.sources.warehouse import read_table, replace_table, write_csv
 
 SCORED_COLUMNS = ["area", "month_end", "role", "label", "margin", "probability", "prediction"]
@@ -35,7 +35,7 @@ class RiskModel:
     @cached_property
     def rows(self) -> DataFrame:
         """model_input rows of areas with a hold-out, with role 'train' or 'test'."""
-        return validation.holdout_split(self.wh.model_input).checkpoint()
+        return materialize(validation.holdout_split(self.wh.model_input), "training-rows")
 
     @property
     def train(self) -> DataFrame:
@@ -43,7 +43,7 @@ class RiskModel:
 
     @cached_property
     def params(self) -> DataFrame:
-        return model.fit_scaled_logistic(self.train, self.features).checkpoint()
+        return materialize(model.fit_scaled_logistic(self.train, self.features), "model-params")
 
     def score(self, params: DataFrame) -> DataFrame:
         return model.predict(self.rows, params, self.features).select(*SCORED_COLUMNS)
@@ -127,7 +127,7 @@ def screen_indicators(spark: SparkSession, landing_dir: str, csv_path: str | Non
     """Mean, spread and worst fold of walk-forward PR-AUC per indicator and horizon; saved as CSV."""
     wh = Warehouse(spark, landing_dir)
     cv = screening.cross_validate(panel.feature_label_pairs(wh.panel, wh.labels))
-    result = screening.screen(cv).checkpoint()
+    result = materialize(screening.screen(cv), "screening")
     write_csv(result, csv_path or wh.location("indicator_screening_csv"))
     return result
 
@@ -277,10 +277,10 @@ def risk_overlay(spark: SparkSession, landing_dir: str, as_of: dt.date = presets
 def feature_set_comparison(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Hold-out PR-AUC and ROC-AUC of the initial five-feature and the final four-feature model."""
     wh = Warehouse(spark, landing_dir)
-    rows = validation.holdout_split(wh.model_input).checkpoint()
+    rows = materialize(validation.holdout_split(wh.model_input), "training-rows")
     out = None
     for name, feats in (("initial", presets.INITIAL_FEATURES), ("final", presets.FINAL_FEATURES)):
-        params = model.fit_scaled_logistic(rows.where(F.col("role") == "train"), list(feats)).checkpoint()
+        params = materialize(model.fit_scaled_logistic(rows.where(F.col("role") == "train"), list(feats)), "model-params")
         test = model.predict(rows, params, list(feats)).where(F.col("role") == "test")
         res = (
             params.select("area").distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC so that calendar dates never
 # shift, adaptive execution for runtime coalescing and skew-join splitting.
@@ -66,3 +66,17 @@ def warehouse_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/cyclelens-{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and continue from the written copy.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only once
+    (an eager checkpoint of an uncached plan computes it twice), and later reads
+    are columnar with pruning and pushed filters. The folder is new for every
+    call, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
