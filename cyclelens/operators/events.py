@@ -24,9 +24,15 @@ def series_event_probes(series: DataFrame, events: DataFrame, key: str, by: str
     return series.select(by, key).distinct().join(events, on=by, how="inner")
 
 
-def asof_anchor(loaded: DataFrame, events: DataFrame) -> DataFrame:
-    """Last loaded observation on or before each event, per series of the event's area."""
-    probes = series_event_probes(loaded, events, "indicator_code")
+def asof_anchor(loaded: DataFrame, events: DataFrame, series: DataFrame | None = None) -> DataFrame:
+    """Last loaded observation on or before each event, per series of the event's area.
+
+    ``series`` lists candidate (area, indicator_code) pairs; by default those of
+    ``loaded``. Any superset gives the same result (a series without rows has no
+    anchor), so a caller can pass the keys of the landed table, which needs no
+    newest-delivery resolution.
+    """
+    probes = series_event_probes(loaded if series is None else series, events, "indicator_code")
     anchors = asof_lookup(
         loaded.select("area", "indicator_code", "obs_date", "value"),
         probes,
@@ -111,11 +117,11 @@ def market_event_study(bars: DataFrame, events: DataFrame, days: int = 365) -> D
 
 
 def _indicator_study_rows(
-    loaded: DataFrame, events: DataFrame, themes: DataFrame, days: int, months: int
+    loaded: DataFrame, events: DataFrame, themes: DataFrame, days: int, months: int, series: DataFrame | None = None
 ) -> DataFrame:
     themed = loaded.join(themes.select("indicator_code"), on="indicator_code", how="left_semi")
     window = event_window(themed, events, days).where(F.col("months_from_event").between(-months, months))
-    anchors = asof_anchor(themed, events).select(
+    anchors = asof_anchor(themed, events, series).select(
         "area", "episode_number", "indicator_code", "anchor_value"
     )
     joined = window.join(anchors, on=["area", "episode_number", "indicator_code"], how="inner")
@@ -132,19 +138,19 @@ def _indicator_study_rows(
 
 
 def indicator_event_study(
-    loaded: DataFrame, events: DataFrame, themes: DataFrame, days: int = 365, months: int = 12
+    loaded: DataFrame, events: DataFrame, themes: DataFrame, days: int = 365, months: int = 12, series: DataFrame | None = None
 ) -> DataFrame:
     """Themed indicators around each event as a percentage of their anchor (NULL for a zero anchor)."""
-    rows = _indicator_study_rows(loaded, events, themes, days, months)
+    rows = _indicator_study_rows(loaded, events, themes, days, months, series)
     ratio = F.try_divide(F.col("value"), F.col("value_at_event")) * F.lit(100)
     return rows.withColumn("normalized_value", F.round(ratio, 2).cast("decimal(18,2)"))
 
 
 def indicator_event_study_diff(
-    loaded: DataFrame, events: DataFrame, themes: DataFrame, days: int = 365, months: int = 12
+    loaded: DataFrame, events: DataFrame, themes: DataFrame, days: int = 365, months: int = 12, series: DataFrame | None = None
 ) -> DataFrame:
     """Themed indicators around each event as a difference from their anchor."""
-    rows = _indicator_study_rows(loaded, events, themes, days, months)
+    rows = _indicator_study_rows(loaded, events, themes, days, months, series)
     return rows.withColumn("diff_from_event", (F.col("value") - F.col("value_at_event")).cast("decimal(15,4)"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cyclelens import presets
 from cyclelens.functions import delivery_rank, is_missing, to_decimal_half_up
-from cyclelens.operators.deliveries import SERIES_KEY, current_bars, current_metadata
+from cyclelens.operators.deliveries import SERIES_KEY, current_bars, current_metadata, loaded_observations
 from cyclelens.operators.numbering import global_row_number
 
 
@@ -55,6 +55,21 @@ def observation_fact(loaded: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     return fact, quarantine
 
 
+def quarantined_observations(macro_obs: DataFrame, indicator_meta: DataFrame) -> DataFrame:
+    """Per series without metadata: its loaded observation count and date span.
+
+    The series are found from the keys alone; only their rows are then resolved
+    to the newest delivery (the semi join is pushed below the aggregation).
+    """
+    undescribed = macro_obs.select(*SERIES_KEY).distinct().join(
+        indicator_meta.select(*SERIES_KEY).distinct(), on=list(SERIES_KEY), how="left_anti"
+    )
+    rows = loaded_observations(macro_obs.join(undescribed, on=list(SERIES_KEY), how="left_semi"))
+    return rows.groupBy(*SERIES_KEY).agg(
+        F.count(F.lit(1)).alias("rows_quarantined"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
+    )
+
+
 def price_fact(price_bars: DataFrame, ticker_ref: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Newest bar per (ticker, trade_date) of registered tickers, prices as DECIMAL(12,4).
 

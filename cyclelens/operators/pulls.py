@@ -83,14 +83,18 @@ def replay_guarded_appends(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY, m
     A pull is accepted when none of its keys was added by an earlier accepted
     pull. Decisions proceed in rounds: a pull is decided once every earlier pull
     sharing one of its keys is decided. Each round is one windowed pass over
-    the offered keys, and the number of rounds is the longest chain of
-    conflicting pulls, not the number of pulls.
+    the keys that several pulls offer (the only ones that can conflict), and
+    the number of rounds is the longest chain of conflicting pulls, not the
+    number of pulls.
 
     Returns (batch_id, pulled_at, rows_offered, accepted).
     """
     key = list(key)
     pulls, offers = pull_offers(macro_obs, key)
-    offers = materialize(offers, "append-offers")
+    # Only keys offered by two or more pulls can block or reject a pull; every
+    # other key is appended by its single offerer. Rounds run over those keys only.
+    shared = offers.groupBy(*key).agg(F.count(F.lit(1)).alias("_offerers")).where(F.col("_offerers") > 1)
+    offers = materialize(offers.join(shared.select(*key), on=key, how="left_semi"), "append-offers")
     # status: 0 undecided, 1 accepted, 2 rejected
     status = materialize(pulls.select("batch_id", F.lit(0).alias("status")), "append-status")
     before = Window.partitionBy(*key).orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)

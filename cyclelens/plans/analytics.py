@@ -129,7 +129,7 @@ def regime_overlay(spark: SparkSession, landing_dir: str, as_of: dt.date = prese
 def asof_anchor(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Last observation on or before every recession start, per series of the same area."""
     wh = Warehouse(spark, landing_dir, as_of)
-    return events.asof_anchor(wh.loaded, wh.events)
+    return events.asof_anchor(wh.loaded, wh.events, wh.landed_series)
 
 
 def event_window(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
@@ -146,7 +146,7 @@ def market_event_study(spark: SparkSession, landing_dir: str, as_of: dt.date = p
 def indicator_event_study(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Themed indicators around each recession start as a percentage of their value at the start."""
     wh = Warehouse(spark, landing_dir, as_of)
-    return events.indicator_event_study(wh.loaded, wh.events, wh.themes)
+    return events.indicator_event_study(wh.loaded, wh.events, wh.themes, series=wh.landed_series)
 
 
 def indicator_event_study_diff(
@@ -154,7 +154,7 @@ def indicator_event_study_diff(
 ) -> DataFrame:
     """Themed indicators around each recession start as a difference from their value at the start."""
     wh = Warehouse(spark, landing_dir, as_of)
-    return events.indicator_event_study_diff(wh.loaded, wh.events, wh.themes)
+    return events.indicator_event_study_diff(wh.loaded, wh.events, wh.themes, series=wh.landed_series)
 
 
 def event_study_side_by_side(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
@@ -167,7 +167,7 @@ def event_study_by_theme(
 ) -> DataFrame:
     """One theme of the difference-normalised indicator event study."""
     wh = Warehouse(spark, landing_dir, as_of)
-    diff = events.indicator_event_study_diff(wh.loaded, wh.events, wh.themes)
+    diff = events.indicator_event_study_diff(wh.loaded, wh.events, wh.themes, series=wh.landed_series)
     return events.event_study_by_theme(diff, wh.themes, theme)
 
 

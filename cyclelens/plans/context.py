@@ -38,6 +38,11 @@ class Warehouse:
         """Loaded observations: newest delivery per key, missing values dropped."""
         return deliveries.loaded_observations(self.landing.macro_obs)
 
+    @property
+    def landed_series(self) -> DataFrame:
+        """Distinct (area, indicator_code) of the landed observations: two columns, one hash aggregate."""
+        return self.landing.macro_obs.select("area", "indicator_code").distinct()
+
     @property
     def current_obs(self) -> DataFrame:
         return deliveries.current_observations(self.landing.macro_obs)

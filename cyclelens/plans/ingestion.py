@@ -36,9 +36,9 @@ def ingest_observations(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark, landing_dir)
     catalog = _publish(wh, wh.catalog, "dim_indicators")
-    fact, quarantine = ingest.observation_fact(wh.loaded, catalog)
+    fact, _ = ingest.observation_fact(wh.loaded, catalog)
     fact_table = _publish(wh, fact, "fact_macro_observations")
-    replace_table(quarantine, wh.location("quarantine_macro_observations"))
+    replace_table(ingest.quarantined_observations(wh.landing.macro_obs, wh.landing.indicator_meta), wh.location("quarantine_macro_observations"))
     report = ingest.load_report(wh.landing.pull_log, fact_table, wh.landing.macro_obs, wh.landing.indicator_meta)
     replace_table(report, wh.location("load_report"))
     return fact_table

@@ -73,11 +73,17 @@ def _observation_stream(spark: SparkSession, landing_dir: str, name: str, on_mer
     table = CommittedTable(spark, f"{base}/observations")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
-        state = _merge_batch(spark, table, batch, epoch)
-        if on_merge is not None:
-            on_merge(batch, state, epoch)
+        # The micro-batch is read by the emptiness check, the merge and the
+        # touched-group lookups; keep it for the handler instead of rescanning.
+        batch = batch.persist()
+        try:
+            if batch.limit(1).count() == 0:
+                return
+            state = _merge_batch(spark, table, batch, epoch)
+            if on_merge is not None:
+                on_merge(batch, state, epoch)
+        finally:
+            batch.unpersist()
 
     run_available(read_landing_stream(spark, landing_dir, "macro_obs"), handle, _stream_dir(spark, landing_dir, name))
     return table
