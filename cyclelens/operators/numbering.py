@@ -13,13 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclelens.session import materialize
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order of the rows."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    # Partition ids come from the range shuffle; write the locally numbered rows
+    # once so the counts and the final join see the very same assignment.
+    local = materialize(
+        ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))), "numbering"
+    )
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

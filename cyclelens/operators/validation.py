@@ -22,27 +22,46 @@ def _indexed(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
 
 
 def walk_forward_splits(
-    df: DataFrame, by: Sequence[str] = ("area",), order: str = "month_end", n_splits: int = presets.N_SPLITS
+    df: DataFrame,
+    by: Sequence[str] = ("area",),
+    order: str = "month_end",
+    n_splits: int = presets.N_SPLITS,
+    gap: int = 0,
 ) -> DataFrame:
-    """Every row of every fold it belongs to, with role 'train' or 'test'; groups with n <= k give no rows."""
+    """Every row of every fold it belongs to, with role 'train' or 'test'; groups with n <= k give no rows.
+
+    ``gap`` leaves that many rows out between the end of training and the start
+    of the test range; with a label looking h rows ahead, ``gap=h`` keeps the
+    last training labels from seeing the test period.
+    """
     k = n_splits
     ix = _indexed(df, by, order).where(F.col("_n") > k).withColumn("_t", F.floor(F.col("_n") / (k + 1)))
     ix = ix.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     test_start = F.col("_n") - (F.lit(k) - F.col("fold")) * F.col("_t")
     test_end = F.col("_n") - (F.lit(k - 1) - F.col("fold")) * F.col("_t")
-    role = F.when(F.col("_idx") < test_start, F.lit("train")).when(F.col("_idx") < test_end, F.lit("test"))
+    role = F.when(F.col("_idx") < test_start - gap, F.lit("train")).when(
+        (F.col("_idx") >= test_start) & (F.col("_idx") < test_end), F.lit("test")
+    )
     out = ix.withColumn("role", role).where(F.col("role").isNotNull())
     return out.drop("_idx", "_n", "_t").withColumn("fold", F.col("fold").cast("int"))
 
 
 def holdout_split(
-    df: DataFrame, by: Sequence[str] = ("area",), order: str = "month_end", n_splits: int = presets.N_SPLITS
+    df: DataFrame,
+    by: Sequence[str] = ("area",),
+    order: str = "month_end",
+    n_splits: int = presets.N_SPLITS,
+    gap: int = 0,
 ) -> DataFrame:
-    """The last walk-forward fold: its last t rows are 'test', every earlier row 'train'."""
+    """The last walk-forward fold: its last t rows are 'test', every earlier row 'train'.
+
+    With ``gap`` the ``gap`` rows just before the test range are left out.
+    """
     k = n_splits
     ix = _indexed(df, by, order).where(F.col("_n") > k).withColumn("_t", F.floor(F.col("_n") / (k + 1)))
-    role = F.when(F.col("_idx") >= F.col("_n") - F.col("_t"), F.lit("test")).otherwise(F.lit("train"))
-    return ix.withColumn("role", role).drop("_idx", "_n", "_t")
+    start = F.col("_n") - F.col("_t")
+    role = F.when(F.col("_idx") >= start, F.lit("test")).when(F.col("_idx") < start - gap, F.lit("train"))
+    return ix.withColumn("role", role).where(F.col("role").isNotNull()).drop("_idx", "_n", "_t")
 
 
 def fold_diagnostics(splits: DataFrame, by: Sequence[str] = ("area",), label: str = "label", order: str = "month_end") -> DataFrame:

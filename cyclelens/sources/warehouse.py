@@ -86,3 +86,16 @@ def append_with_key_guard(spark: SparkSession, batch: DataFrame, location: str,
         return False
     batch.write.mode("append").parquet(location)
     return True
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Scan a table of an existing relational database through Spark's JDBC source.
+
+    The database's JDBC driver must be on the cluster's classpath.
+    """
+    return spark.read.jdbc(url=url, table=table, properties=properties or {})
+
+
+def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Replace the contents of a database table, keeping its definition (truncate, then insert)."""
+    df.write.option("truncate", "true").jdbc(url=url, table=table, mode="overwrite", properties=properties or {})
