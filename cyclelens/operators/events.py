@@ -185,3 +185,20 @@ def event_study_by_theme(diff_study: DataFrame, themes: DataFrame, theme: str) -
         "value_at_event",
         "diff_from_event",
     )
+
+
+def event_study_average_path(diff_study: DataFrame) -> DataFrame:
+    """Typical path of each indicator around recession starts, per area and month offset.
+
+    Averages the difference from the anchor over all events of the area that
+    have rows at that offset; also reports how many events contribute and the
+    spread between the lowest and highest event.
+    """
+    diff = F.col("diff_from_event").cast("double")
+    return diff_study.groupBy("area", "indicator_code", "months_from_event").agg(
+        F.count_distinct("episode_number").cast("bigint").alias("events"),
+        F.count(F.lit(1)).cast("bigint").alias("observations"),
+        F.avg(diff).alias("mean_diff"),
+        F.min(diff).alias("min_diff"),
+        F.max(diff).alias("max_diff"),
+    )

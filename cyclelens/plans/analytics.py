@@ -171,6 +171,13 @@ def event_study_by_theme(
     return events.event_study_by_theme(diff, wh.themes, theme)
 
 
+def event_study_average_path(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
+    """Average difference-from-start path of each themed indicator around an area's recession starts."""
+    wh = Warehouse(spark, landing_dir, as_of)
+    diff = events.indicator_event_study_diff(wh.loaded, wh.events, wh.themes, series=wh.landed_series)
+    return events.event_study_average_path(diff)
+
+
 # --- panels and labels ------------------------------------------------------
 
 

@@ -506,6 +506,17 @@ FROM study_rows s JOIN indicator_themes t USING (indicator_code)
 WHERE t.theme = 'Credit Conditions'
 """
 
+EVENT_STUDY_AVERAGE_PATH_SQL = f"""
+WITH {_INDICATOR_STUDY.strip()}
+SELECT area, indicator_code, months_from_event,
+       CAST(count(DISTINCT episode_number) AS BIGINT) AS events, CAST(count(*) AS BIGINT) AS observations,
+       avg(CAST(value - value_at_event AS DOUBLE)) AS mean_diff,
+       min(CAST(value - value_at_event AS DOUBLE)) AS min_diff,
+       max(CAST(value - value_at_event AS DOUBLE)) AS max_diff
+FROM study_rows GROUP BY area, indicator_code, months_from_event
+"""
+
+
 def _side_by_side_sql() -> str:
     # Built from the market study SQL: rank tickers per area and kind, keep the smallest symbol.
     inner = MARKET_EVENT_STUDY_SQL.strip()

@@ -203,3 +203,30 @@ def test_period_filter_reaches_the_scan(spark):
     df = analytics.observations_in_period(spark, data_dir("sf0.001"))
     plan = _plan(df)
     assert "GreaterThanOrEqual(obs_date,1990-01-01)" in plan and "LessThanOrEqual(obs_date,2020-06-30)" in plan
+
+
+def test_fit_matches_mllib_for_each_area(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    from cyclelens.operators import model
+
+    landing = data_dir("sf0.01")
+    rm = modelling.RiskModel(Warehouse(spark, landing))
+    feats = list(presets.FINAL_FEATURES)
+    params = {(r["area"], r["term"]): r["coefficient"] for r in rm.params.collect()}
+    train = model.balanced_weights(rm.train)
+    stats = model.scaler_stats(train, feats)
+    z = model.standardize(train, stats, feats)
+    assembled = VectorAssembler(inputCols=[f"z_{f}" for f in feats], outputCol="features").transform(z)
+    for area in sorted({a for a, _ in params}):
+        part = assembled.where(F.col("area") == area)
+        total_weight = part.agg(F.sum("weight")).first()[0]
+        lr = LogisticRegression(
+            featuresCol="features", labelCol="label", weightCol="weight", standardization=False,
+            elasticNetParam=0.0, regParam=1.0 / total_weight, maxIter=500, tol=1e-12,
+        )
+        fitted = lr.fit(part.withColumn("label", F.col("label").cast("double")))
+        assert fitted.intercept == pytest.approx(params[(area, "intercept")], abs=1e-5)
+        for f, c in zip(feats, fitted.coefficients.toArray()):
+            assert c == pytest.approx(params[(area, f)], abs=1e-5)
