@@ -5,13 +5,18 @@
 * ``price_fact``: newest bar per ticker and day for registered tickers; the rest is quarantined.
 * ``ticker_dim``: the ticker registry with the default source filled in.
 * ``load_report``: what each requested series ended up as.
-* ``check_constraints``: violation counts of the warehouse's key, reference, not-null and length rules.
+* ``check_constraints``: violation counts of the warehouse's key, reference, not-null and length rules,
+  built from the generic ``table_violations``.
+* ``conform_table``: shape a frame to a declared table schema with types, rounding and defaults.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cyclelens import presets
 from cyclelens.functions import delivery_rank, is_missing, to_decimal_half_up
@@ -19,6 +24,29 @@ from cyclelens.operators.deliveries import SERIES_KEY, current_bars, current_met
 from cyclelens.operators.numbering import global_row_number
 
 
+# Declared warehouse tables (column types as stored).
+FACT_MARKET_PRICES_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("open", T.DecimalType(12, 4)),
+        T.StructField("high", T.DecimalType(12, 4)),
+        T.StructField("low", T.DecimalType(12, 4)),
+        T.StructField("close", T.DecimalType(12, 4)),
+        T.StructField("adj_close", T.DecimalType(12, 4)),
+        T.StructField("volume", T.LongType()),
+    ]
+)
+DIM_TICKERS_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("ticker_name", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("area", T.StringType()),
+    ]
+)
+
+
 def indicator_catalog(indicator_meta: DataFrame, source: str = presets.DEFAULT_INDICATOR_SOURCE) -> DataFrame:
     """Series dimension: newest metadata per series, ids 1, 2, ... by first delivering batch."""
     meta = current_metadata(indicator_meta)
@@ -77,21 +105,14 @@ def price_fact(price_bars: DataFrame, ticker_ref: DataFrame) -> tuple[DataFrame,
     """
     bars = current_bars(price_bars)
     registered = ticker_ref.select("ticker")
-    fact = bars.join(registered, on="ticker", how="left_semi").select(
-        "ticker",
-        "trade_date",
-        *[to_decimal_half_up(c, 12, 4).alias(c) for c in ("open", "high", "low", "close", "adj_close")],
-        F.col("volume").cast("bigint").alias("volume"),
-    )
+    fact = conform_table(bars.join(registered, on="ticker", how="left_semi"), FACT_MARKET_PRICES_SCHEMA)
     quarantine = bars.join(registered, on="ticker", how="left_anti")
     return fact, quarantine
 
 
 def ticker_dim(ticker_ref: DataFrame, default_source: str = presets.DEFAULT_TICKER_SOURCE) -> DataFrame:
     """The ticker registry with a NULL source replaced by the default (an empty string is kept)."""
-    return ticker_ref.select(
-        "ticker", "ticker_name", F.coalesce(F.col("source"), F.lit(default_source)).alias("source"), "area"
-    )
+    return conform_table(ticker_ref, DIM_TICKERS_SCHEMA, {"source": default_source})
 
 
 def load_report(pull_log: DataFrame, fact: DataFrame, macro_obs: DataFrame, indicator_meta: DataFrame) -> DataFrame:
@@ -138,78 +159,103 @@ def load_report(pull_log: DataFrame, fact: DataFrame, macro_obs: DataFrame, indi
     )
 
 
-def _rule_rows(table: str, counts: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
-    """Unpivot a one-row frame of counts into (table_name, column_name, rule, violations) rows."""
-    stack = ", ".join(f"'{col}', '{rule}', `{alias}`" for col, rule, alias in rules)
-    return counts.selectExpr(f"stack({len(rules)}, {stack}) AS (column_name, rule, violations)").select(
-        F.lit(table).alias("table_name"), "column_name", "rule", F.col("violations").cast("bigint").alias("violations")
-    )
+def table_violations(
+    df: DataFrame,
+    table: str,
+    pk: Sequence[str] | None = None,
+    fks: Sequence[tuple[Sequence[str], DataFrame]] = (),
+    not_null: Sequence[str] = (),
+    max_len: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Violation counts of declared rules on one table, as (table_name, column_name, rule, violations).
 
+    * ``pk``: rows minus distinct keys (one grouped pass, combined map-side);
+    * ``fks``: rows whose key has no match in the parent (an anti join per key);
+    * ``not_null``: NULL, or NaN for floating columns;
+    * ``max_len``: values longer than n characters (NULL never violates).
 
-def _pk_violations(df: DataFrame, key: list[str]) -> DataFrame:
-    """One-row frame: rows minus distinct keys, in one grouped pass."""
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("pk")
+    Not-null and length rules are counted together in a single scan.
+    """
+    parts = []
+    if pk:
+        counts = df.groupBy(*pk).agg(F.count(F.lit(1)).alias("_c"))
+        parts.append(
+            counts.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("violations")).select(
+                F.lit("+".join(pk)).alias("column_name"), F.lit("pk").alias("rule"), "violations"
+            )
+        )
+    for cols, parent in fks:
+        cols = list(cols)
+        orphans = df.join(parent.select(*cols).distinct(), on=cols, how="left_anti")
+        parts.append(
+            orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+                F.lit("+".join(cols)).alias("column_name"), F.lit("fk").alias("rule"), "violations"
+            )
+        )
+    scalar_rules = []
+    aggs = []
+    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    for c in not_null:
+        missing = is_missing(c) if c in floating else F.col(c).isNull()
+        aggs.append(F.count_if(missing).alias(f"_r{len(aggs)}"))
+        scalar_rules.append((c, "not_null"))
+    for c, n in (max_len or {}).items():
+        aggs.append(F.count_if(F.char_length(F.col(c)) > n).alias(f"_r{len(aggs)}"))
+        scalar_rules.append((c, f"max_len_{n}"))
+    if aggs:
+        stack = ", ".join(f"'{c}', '{rule}', `_r{i}`" for i, (c, rule) in enumerate(scalar_rules))
+        parts.append(df.agg(*aggs).selectExpr(f"stack({len(aggs)}, {stack}) AS (column_name, rule, violations)"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        F.lit(table).alias("table_name"), "column_name", "rule", F.col("violations").cast("bigint").alias("violations")
     )
 
 
-def _over_length(c: str, n: int) -> F.Column:
-    return F.count_if(F.char_length(F.col(c)) > n)
-
-
 def check_constraints(
     macro_obs: DataFrame, indicator_meta: DataFrame, price_bars: DataFrame, ticker_ref: DataFrame
 ) -> DataFrame:
     """Violation counts of the warehouse rules on the landed tables, one row per rule (zeros included)."""
-    obs_key = ["area", "indicator_code", "obs_date"]
-    parts = [
-        _rule_rows("macro_obs", _pk_violations(macro_obs, obs_key), [("area+indicator_code+obs_date", "pk", "pk")]),
-        _rule_rows(
+    return (
+        table_violations(
+            macro_obs,
             "macro_obs",
-            macro_obs.join(indicator_meta.select(*SERIES_KEY).distinct(), on=list(SERIES_KEY), how="left_anti").agg(
-                F.count(F.lit(1)).alias("fk")
-            ),
-            [("area+indicator_code", "fk", "fk")],
-        ),
-        _rule_rows(
-            "macro_obs",
-            macro_obs.agg(F.count_if(is_missing("value")).alias("nn")),
-            [("value", "not_null", "nn")],
-        ),
-        _rule_rows(
-            "indicator_meta",
-            indicator_meta.agg(
-                _over_length("indicator_code", 20).alias("a"),
-                _over_length("title", 200).alias("b"),
-                _over_length("frequency", 30).alias("c"),
-                _over_length("units", 50).alias("d"),
-                _over_length("seasonal_adjustment", 40).alias("e"),
-            ),
-            [
-                ("indicator_code", "max_len_20", "a"),
-                ("title", "max_len_200", "b"),
-                ("frequency", "max_len_30", "c"),
-                ("units", "max_len_50", "d"),
-                ("seasonal_adjustment", "max_len_40", "e"),
-            ],
-        ),
-        _rule_rows("price_bars", _pk_violations(price_bars, ["ticker", "trade_date"]), [("ticker+trade_date", "pk", "pk")]),
-        _rule_rows(
-            "price_bars",
-            price_bars.join(ticker_ref.select("ticker"), on="ticker", how="left_anti").agg(F.count(F.lit(1)).alias("fk")),
-            [("ticker", "fk", "fk")],
-        ),
-        _rule_rows(
-            "ticker_ref",
-            ticker_ref.agg(
-                _over_length("ticker", 10).alias("a"),
-                _over_length("ticker_name", 100).alias("b"),
-                _over_length("source", 20).alias("c"),
-            ),
-            [("ticker", "max_len_10", "a"), ("ticker_name", "max_len_100", "b"), ("source", "max_len_20", "c")],
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            pk=["area", "indicator_code", "obs_date"],
+            fks=[(SERIES_KEY, indicator_meta)],
+            not_null=["value"],
+        )
+        .unionByName(
+            table_violations(
+                indicator_meta,
+                "indicator_meta",
+                max_len={"indicator_code": 20, "title": 200, "frequency": 30, "units": 50, "seasonal_adjustment": 40},
+            )
+        )
+        .unionByName(table_violations(price_bars, "price_bars", pk=["ticker", "trade_date"], fks=[(["ticker"], ticker_ref)]))
+        .unionByName(table_violations(ticker_ref, "ticker_ref", max_len={"ticker": 10, "ticker_name": 100, "source": 20}))
+    )
+
+
+def conform_table(df: DataFrame, schema: T.StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Shape ``df`` to a declared table schema.
+
+    Columns are cast to their declared types (decimals rounded half up, NaN
+    becoming NULL); declared columns that ``df`` lacks, and NULLs in columns
+    with a default, take the default.
+    """
+    defaults = dict(defaults or {})
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            c = F.col(field.name)
+            if isinstance(field.dataType, T.DecimalType):
+                c = to_decimal_half_up(c, field.dataType.precision, field.dataType.scale)
+            else:
+                c = c.cast(field.dataType)
+        else:
+            c = F.lit(None).cast(field.dataType)
+        if field.name in defaults:
+            c = F.coalesce(c, F.lit(defaults[field.name]).cast(field.dataType))
+        cols.append(c.alias(field.name))
+    return df.select(*cols)

@@ -17,9 +17,9 @@ from cyclelens.sources.state import CommittedTable
 from cyclelens.sources.warehouse import read_table, replace_table
 
 
-def _publish(wh: Warehouse, df: DataFrame, table: str) -> DataFrame:
+def _publish(wh: Warehouse, df: DataFrame, table: str, sort_within: list[str] | None = None) -> DataFrame:
     location = wh.location(table)
-    replace_table(df, location)
+    replace_table(df, location, sort_within)
     return read_table(wh.spark, location)
 
 
@@ -37,7 +37,7 @@ def ingest_observations(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = Warehouse(spark, landing_dir)
     catalog = _publish(wh, wh.catalog, "dim_indicators")
     fact, _ = ingest.observation_fact(wh.loaded, catalog)
-    fact_table = _publish(wh, fact, "fact_macro_observations")
+    fact_table = _publish(wh, fact, "fact_macro_observations", ["area", "indicator_code", "obs_date"])
     replace_table(ingest.quarantined_observations(wh.landing.macro_obs, wh.landing.indicator_meta), wh.location("quarantine_macro_observations"))
     report = ingest.load_report(wh.landing.pull_log, fact_table, wh.landing.macro_obs, wh.landing.indicator_meta)
     replace_table(report, wh.location("load_report"))
@@ -56,7 +56,7 @@ def ingest_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = Warehouse(spark, landing_dir)
     fact, quarantine = ingest.price_fact(wh.landing.price_bars, wh.landing.ticker_ref)
     replace_table(quarantine, wh.location("quarantine_market_prices"))
-    return _publish(wh, fact, "fact_market_prices")
+    return _publish(wh, fact, "fact_market_prices", ["ticker", "trade_date"])
 
 
 def conform_ticker_dim(spark: SparkSession, landing_dir: str) -> DataFrame:

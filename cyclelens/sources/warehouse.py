@@ -31,8 +31,14 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
-def replace_table(df: DataFrame, location: str) -> None:
-    """Create the table if absent and replace its contents, so a rerun adds no duplicates."""
+def replace_table(df: DataFrame, location: str, sort_within: list[str] | None = None) -> None:
+    """Create the table if absent and replace its contents, so a rerun adds no duplicates.
+
+    ``sort_within`` orders rows inside each written file (no shuffle), so the
+    Parquet row-group statistics let readers skip data on those columns.
+    """
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     df.write.mode("overwrite").parquet(location)
 
 
