@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.operators import ingest, pulls
-from cyclelens.operators.deliveries import loaded_observations
 from cyclelens.plans.context import Warehouse
 from cyclelens.session import ensure_checkpoint_dir, materialize
 from cyclelens.sources.state import CommittedTable
@@ -121,10 +120,3 @@ def upsert_observations(spark: SparkSession, landing_dir: str, location: str | N
     """Observation table after merging every landed pull by key, newest delivery winning."""
     wh = Warehouse(spark, landing_dir)
     return merge_pulls(spark, wh.landing.macro_obs, location or wh.location("upserted_observations"))
-
-
-def observations_fact_from_loaded(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Loaded observations with their batch: the state every merge must converge to."""
-    return loaded_observations(Warehouse(spark, landing_dir).landing.macro_obs, with_batch=True).select(
-        "area", "indicator_code", "obs_date", "value", F.col("batch_id")
-    )

@@ -222,3 +222,26 @@ def test_ranking_metrics_hand_worked(spark):
 def test_average_precision_without_positives_is_zero(spark):
     df = spark.createDataFrame([("A", 0.3, 0), ("A", 0.7, 0)], "area string, probability double, label int")
     assert metrics.average_precision(df, ["area"]).first()["pr_auc"] == 0.0
+
+
+def test_keyed_append_rejects_a_repeated_batch_and_replace_keeps_one_copy(spark, tmp_path):
+    from cyclelens.sources.warehouse import append_with_key_guard, read_table, replace_table
+
+    batch = spark.createDataFrame([("A", "X", D(2020, 1, 1), 1.0), ("A", "X", D(2020, 2, 1), 2.0)], "area string, indicator_code string, obs_date date, value double")
+    key = ["area", "indicator_code", "obs_date"]
+    keyed = str(tmp_path / "keyed")
+    assert append_with_key_guard(spark, batch, keyed, key) is True
+    assert append_with_key_guard(spark, batch, keyed, key) is False
+    assert read_table(spark, keyed).count() == 2
+    replaced = str(tmp_path / "replaced")
+    replace_table(batch, replaced)
+    replace_table(batch, replaced)
+    assert read_table(spark, replaced).count() == 2
+
+
+def test_walk_forward_gap_leaves_rows_out(spark):
+    df = spark.createDataFrame([("A", i) for i in range(60)], "area string, month_end int")
+    folds = validation.walk_forward_splits(df, gap=3).where(F.col("fold") == 0).collect()
+    train = sorted(r["month_end"] for r in folds if r["role"] == "train")
+    test = sorted(r["month_end"] for r in folds if r["role"] == "test")
+    assert test == list(range(10, 20)) and train == list(range(0, 7))
