@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cyclelens.functions import delivery_rank, is_missing
 from cyclelens.session import materialize
@@ -166,3 +167,32 @@ def merge_newest(state: DataFrame | None, incoming: DataFrame, key: Sequence[str
 def live_rows(state: DataFrame, key: Sequence[str] = OBS_KEY) -> DataFrame:
     """Rows of a merge state that hold a value."""
     return state.where(~F.col("deleted")).select(*key, "value", "batch_id")
+
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("area", T.StringType()),
+        T.StructField("indicator_code", T.StringType()),
+        T.StructField("obs_date", T.DateType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("rank", T.DecimalType(38, 0)),
+        T.StructField("deleted", T.BooleanType()),
+    ]
+)
+
+
+def merge_into(table, pending: DataFrame, version: int) -> set[int]:
+    """Merge pending pulls into a bucketed state table as commit ``version``; returns the touched buckets.
+
+    Only the buckets the pending rows hash to are read, merged and rewritten;
+    the list of touched bucket ids (at most the bucket count) is the only thing
+    collected.
+    """
+    incoming = newest_per_key(pending).withColumn("_bucket", table.bucket_of())
+    touched = {int(r[0]) for r in incoming.select("_bucket").distinct().collect()}
+    state = table.read(STATE_SCHEMA, only=touched)
+    merged = merge_newest(state, incoming.drop("_bucket")).withColumn("_bucket", table.bucket_of())
+    # One writer per bucket: each rewritten bucket becomes one file, not one per task.
+    table.commit(merged.repartition("_bucket"), touched, pending.select("batch_id").distinct(), version)
+    return touched

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cyclelens.operators import ingest, pulls
 from cyclelens.plans.context import Warehouse
 from cyclelens.session import ensure_checkpoint_dir, materialize
-from cyclelens.sources.state import CommittedTable
+from cyclelens.sources.state import BucketedTable
 from cyclelens.sources.warehouse import read_table, replace_table
 
 
@@ -96,21 +96,18 @@ def append_with_key_guard(spark: SparkSession, landing_dir: str, location: str |
 
 
 def merge_pulls(spark: SparkSession, macro_obs: DataFrame, location: str) -> DataFrame:
-    """Merge every pull not yet applied into the committed table at ``location``.
+    """Merge every pull not yet applied into the bucketed table at ``location``.
 
     Pulls already in the applied log are skipped, so a rerun or a restart after
-    a stop resumes with the first unapplied pull. Returns the live rows.
+    a stop resumes with the first unapplied pull; only the buckets of the
+    pending pulls' series are rewritten. Returns the live rows.
     """
-    table = CommittedTable(spark, location)
+    table = BucketedTable(spark, location, ["area", "indicator_code"])
     version = table.current_version()
-    state = table.read(version)
     pending = macro_obs.join(table.applied().select("batch_id"), on="batch_id", how="left_anti")
-    pending_ids = pending.select("batch_id").distinct()
-    if pending_ids.limit(1).count() > 0:
-        merged = pulls.merge_newest(state, pulls.newest_per_key(pending))
-        nxt = 0 if version is None else version + 1
-        table.commit(merged, pending_ids, nxt)
-        state = table.read(nxt)
+    if pending.limit(1).count() > 0:
+        pulls.merge_into(table, pending, 0 if version is None else version + 1)
+    state = table.read(pulls.STATE_SCHEMA)
     if state is None:
         return spark.createDataFrame([], "area string, indicator_code string, obs_date date, value double, batch_id bigint")
     return pulls.live_rows(state)

@@ -1,11 +1,12 @@
 """Structured Streaming jobs over landed pulls.
 
 Each job reads a landed table as a file stream and, in ``foreachBatch``,
-merges the micro-batch into a committed table (see
-``cyclelens.sources.state``). The micro-batch id is the commit version, so a
-batch replayed after a failure rewrites the same version with the same result:
-merges are idempotent because the newest delivery wins by its rank, whatever
-the arrival order. Stream progress lives in a checkpoint beside the tables the
+merges the micro-batch into a bucketed state table (see
+``cyclelens.sources.state``): only the hash buckets of the series in the
+micro-batch are read and rewritten. The micro-batch id is the commit version;
+a micro-batch replayed after its commit is recognised and not applied twice,
+and merges are idempotent anyway because the newest delivery wins by its rank,
+whatever the arrival order. Stream progress lives in a checkpoint beside the tables the
 stream writes, so a restarted job neither loses nor repeats rows.
 
 The jobs run with ``availableNow``: they process everything that has landed
@@ -24,7 +25,7 @@ from cyclelens import presets
 from cyclelens.operators import pulls
 from cyclelens.session import ensure_checkpoint_dir
 from cyclelens.sources.landing import LANDING_SCHEMAS, landing_path
-from cyclelens.sources.state import CommittedTable
+from cyclelens.sources.state import BucketedTable, CommittedTable
 from cyclelens.sources.warehouse import dataset_root
 
 SERIES = ["area", "indicator_code"]
@@ -60,17 +61,16 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _merge_batch(spark: SparkSession, table: CommittedTable, batch: DataFrame, epoch: int) -> DataFrame:
-    state = table.read()
-    merged = pulls.merge_newest(state, pulls.newest_per_key(batch))
-    table.commit(merged, batch.select("batch_id").distinct(), epoch)
-    return table.read(epoch)
+def _committed(table, epoch: int) -> bool:
+    """Whether micro-batch ``epoch`` is already in ``table`` (a replay after a failure)."""
+    version = table.current_version()
+    return version is not None and version >= epoch
 
 
-def _observation_stream(spark: SparkSession, landing_dir: str, name: str, on_merge=None) -> CommittedTable:
+def _observation_stream(spark: SparkSession, landing_dir: str, name: str, on_merge=None) -> BucketedTable:
     ensure_checkpoint_dir(spark)
     base = f"{dataset_root(spark, landing_dir)}/{name}"
-    table = CommittedTable(spark, f"{base}/observations")
+    table = BucketedTable(spark, f"{base}/observations", SERIES)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         # The micro-batch is read by the emptiness check, the merge and the
@@ -79,9 +79,14 @@ def _observation_stream(spark: SparkSession, landing_dir: str, name: str, on_mer
         try:
             if batch.limit(1).count() == 0:
                 return
-            state = _merge_batch(spark, table, batch, epoch)
+            current = table.current_version()
+            if current is None or epoch > current:
+                touched = pulls.merge_into(table, batch, epoch)
+            else:
+                # A replay of a committed micro-batch: the merge is already in the table.
+                touched = {int(r[0]) for r in batch.select(table.bucket_of()).distinct().collect()}
             if on_merge is not None:
-                on_merge(batch, state, epoch)
+                on_merge(batch, table, touched, epoch)
         finally:
             batch.unpersist()
 
@@ -92,7 +97,7 @@ def _observation_stream(spark: SparkSession, landing_dir: str, name: str, on_mer
 def stream_observation_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Observation table kept current as pulls land: newest delivery per key, deletions applied."""
     table = _observation_stream(spark, landing_dir, "stream_observation_upsert")
-    state = table.read()
+    state = table.read(pulls.STATE_SCHEMA)
     if state is None:
         return spark.createDataFrame([], "area string, indicator_code string, obs_date date, value double, batch_id bigint")
     return pulls.live_rows(state)
@@ -115,8 +120,12 @@ def stream_latest_values(spark: SparkSession, landing_dir: str) -> DataFrame:
     name = "stream_latest_values"
     latest = CommittedTable(spark, f"{dataset_root(spark, landing_dir)}/{name}/latest")
 
-    def on_merge(batch: DataFrame, state: DataFrame, epoch: int) -> None:
+    def on_merge(batch: DataFrame, table: BucketedTable, buckets: set[int], epoch: int) -> None:
+        if _committed(latest, epoch):
+            return
         touched = batch.select(*SERIES).distinct()
+        # The touched series live in the touched buckets; only those are read.
+        state = table.read(pulls.STATE_SCHEMA, only=buckets)
         live = pulls.live_rows(state).join(touched, on=SERIES, how="left_semi")
         old = latest.read()
         latest.commit(_replace_groups(old, latest_per_series(live), touched, SERIES), batch.select("batch_id").distinct(), epoch)
@@ -144,8 +153,12 @@ def stream_trigger_onsets(spark: SparkSession, landing_dir: str) -> DataFrame:
     name = "stream_trigger_onsets"
     onsets = CommittedTable(spark, f"{dataset_root(spark, landing_dir)}/{name}/onsets")
 
-    def on_merge(batch: DataFrame, state: DataFrame, epoch: int) -> None:
+    def on_merge(batch: DataFrame, table: BucketedTable, buckets: set[int], epoch: int) -> None:
+        if _committed(onsets, epoch):
+            return
         touched = batch.where(F.col("indicator_code") == presets.TRIGGER_CODE).select("area").distinct()
+        # Trigger series of a touched area may sit in any bucket; the code filter reaches the scan.
+        state = table.read(pulls.STATE_SCHEMA).where(F.col("indicator_code") == presets.TRIGGER_CODE)
         live = pulls.live_rows(state).join(touched, on="area", how="left_semi")
         old = onsets.read()
         onsets.commit(_replace_groups(old, trigger_onsets(live), touched, ["area"]), batch.select("batch_id").distinct(), epoch)
@@ -176,7 +189,7 @@ def stream_run_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     table = CommittedTable(spark, location)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
+        if batch.limit(1).count() == 0 or _committed(table, epoch):
             return
         old = table.read()
         touched = batch.select("run_id").distinct()

@@ -230,3 +230,28 @@ def test_fit_matches_mllib_for_each_area(spark):
         assert fitted.intercept == pytest.approx(params[(area, "intercept")], abs=1e-5)
         for f, c in zip(feats, fitted.coefficients.toArray()):
             assert c == pytest.approx(params[(area, f)], abs=1e-5)
+
+
+def test_upsert_rewrites_only_the_buckets_of_new_pulls(spark):
+    from cyclelens.sources.state import BucketedTable
+    from cyclelens.sources.warehouse import dataset_root
+
+    src = data_dir("sf0.001")
+    landing = tempfile.mkdtemp(prefix="cyclelens-landing-")
+    os.makedirs(os.path.join(landing, "macro_obs.parquet"))
+    last = duckdb.sql(f"SELECT batch_id FROM '{src}/macro_obs.parquet' ORDER BY pulled_at DESC, batch_id DESC LIMIT 1").fetchall()[0][0]
+    for name, cond in (("part-000.parquet", f"batch_id <> {last}"), ("part-001.parquet", f"batch_id = {last}")):
+        target = os.path.join(landing, "held" if name == "part-001.parquet" else "macro_obs.parquet", name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        duckdb.sql(f"COPY (SELECT * FROM '{src}/macro_obs.parquet' WHERE {cond}) TO '{target}' (FORMAT parquet)")
+    for t in ("indicator_meta", "price_bars", "ticker_ref", "pull_log", "indicator_themes"):
+        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(landing, f"{t}.parquet"))
+    ingestion.upsert_observations(spark, landing).count()
+    shutil.move(os.path.join(landing, "held", "part-001.parquet"), os.path.join(landing, "macro_obs.parquet", "part-001.parquet"))
+    out = ingestion.upsert_observations(spark, landing)
+    assert {(r.area, r.indicator_code, r.obs_date, r.value) for r in out.collect()} == _expected_loaded(src)
+    table = BucketedTable(spark, f"{dataset_root(spark, landing)}/upserted_observations", ["area", "indicator_code"])
+    log = table._entries().where(F.col("bucket").isNotNull()).groupBy("version").count().collect()
+    per_version = {r["version"]: r["count"] for r in log}
+    series_in_last = duckdb.sql(f"SELECT count(DISTINCT (area, indicator_code)) FROM '{src}/macro_obs.parquet' WHERE batch_id = {last}").fetchall()[0][0]
+    assert per_version[1] <= series_in_last < per_version[0]
