@@ -98,12 +98,20 @@ def quarantined_observations(macro_obs: DataFrame, indicator_meta: DataFrame) ->
     )
 
 
-def price_fact(price_bars: DataFrame, ticker_ref: DataFrame) -> tuple[DataFrame, DataFrame]:
+def price_fact(
+    price_bars: DataFrame, ticker_ref: DataFrame, starts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Newest bar per (ticker, trade_date) of registered tickers, prices as DECIMAL(12,4).
 
-    Returns (fact, quarantine); bars with every price missing or high below low are kept.
+    Returns (fact, quarantine); bars with every price missing or high below low
+    are kept. ``starts`` (ticker, start_date) optionally drops bars before a
+    ticker's own start date; tickers without a start keep every bar.
     """
     bars = current_bars(price_bars)
+    if starts is not None:
+        bars = bars.join(starts.select("ticker", "start_date"), on="ticker", how="left").where(
+            F.col("start_date").isNull() | (F.col("trade_date") >= F.col("start_date"))
+        ).drop("start_date")
     registered = ticker_ref.select("ticker")
     fact = conform_table(bars.join(registered, on="ticker", how="left_semi"), FACT_MARKET_PRICES_SCHEMA)
     quarantine = bars.join(registered, on="ticker", how="left_anti")

@@ -224,10 +224,14 @@ def model_params(beta: DataFrame, stats: DataFrame, features: Sequence[str], by:
 
 
 def fit_scaled_logistic(
-    train: DataFrame, features: Sequence[str], by: Sequence[str] = ("area",), label: str = "label"
+    train: DataFrame, features: Sequence[str], by: Sequence[str] = ("area",), label: str = "label", C: float = 1.0
 ) -> DataFrame:
-    """Scale on training rows, weight the classes, fit; returns the long parameter table."""
-    weighted = balanced_weights(train, by, label)
+    """Scale on training rows, weight the classes, fit; returns the long parameter table.
+
+    Minimises ``0.5 * |beta|^2 + C * sum(weight * logloss)``; ``C`` is the inverse
+    regularisation strength (larger C, weaker penalty).
+    """
+    weighted = balanced_weights(train, by, label).withColumn("weight", F.col("weight") * F.lit(float(C)))
     stats = scaler_stats(weighted, features, by)
     z = standardize(weighted, stats, features, by)
     beta = fit_logistic(z, [f"z_{f}" for f in features], by, label, "weight")

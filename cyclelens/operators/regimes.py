@@ -17,17 +17,18 @@ from cyclelens.functions import month_index, whole_months_between
 from cyclelens.operators.joins import interval_lookup
 
 
-def regime_transitions(regime: DataFrame, by: Sequence[str] = ("area",), date: str = "obs_date") -> DataFrame:
-    """Rows whose state differs from the previous row of the group, plus each group's first row.
+def regime_transitions(
+    regime: DataFrame, by: Sequence[str] = ("area",), date: str = "obs_date", include_first: bool = True
+) -> DataFrame:
+    """Rows whose state differs from the previous row of the group, plus (by default) each group's first row.
 
     Input: ``by``, ``date``, ``state``. Output: ``by``, ``date``, state, previous_state.
+    With ``include_first=False`` only real changes are returned.
     """
     w = Window.partitionBy(*by).orderBy(date)
-    return (
-        regime.withColumn("previous_state", F.lag("state").over(w))
-        .where(F.col("previous_state").isNull() | (F.col("state") != F.col("previous_state")))
-        .select(*by, date, "state", "previous_state")
-    )
+    changed = F.col("previous_state").isNotNull() & (F.col("state") != F.col("previous_state"))
+    keep = (F.col("previous_state").isNull() | changed) if include_first else changed
+    return regime.withColumn("previous_state", F.lag("state").over(w)).where(keep).select(*by, date, "state", "previous_state")
 
 
 def cycle_episodes(
@@ -59,10 +60,7 @@ def current_regime(
 
     A group's first row is not a change, so a flag that never changes gives no row.
     """
-    w = Window.partitionBy(*by).orderBy(date)
-    changes = regime.withColumn("_prev", F.lag("state").over(w)).where(
-        F.col("_prev").isNotNull() & (F.col("state") != F.col("_prev"))
-    )
+    changes = regime_transitions(regime, by, date, include_first=False)
     latest = changes.groupBy(*by).agg(F.max_by(F.struct(date, "state"), F.col(date)).alias("_c"))
     return latest.select(
         *by,

@@ -245,3 +245,31 @@ def test_walk_forward_gap_leaves_rows_out(spark):
     train = sorted(r["month_end"] for r in folds if r["role"] == "train")
     test = sorted(r["month_end"] for r in folds if r["role"] == "test")
     assert test == list(range(10, 20)) and train == list(range(0, 7))
+
+
+def test_transitions_without_first_row_and_price_start_dates(spark):
+    reg = _regime(spark, [0, 0, 1, 1, 0])
+    assert regimes.regime_transitions(reg).count() == 3
+    assert [r["obs_date"] for r in regimes.regime_transitions(reg, include_first=False).orderBy("obs_date").collect()] == [
+        D(2020, 3, 1),
+        D(2020, 5, 1),
+    ]
+    from cyclelens.operators.ingest import price_fact
+
+    t = dt.datetime(2026, 1, 1)
+    bars = spark.createDataFrame(
+        [("^A", D(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 5, 1, t), ("^A", D(2021, 1, 1), 2.0, 2.0, 2.0, 2.0, 2.0, 5, 1, t),
+         ("^B", D(2020, 1, 1), 3.0, 3.0, 3.0, 3.0, 3.0, 5, 2, t)],
+        "ticker string, trade_date date, open double, high double, low double, close double, adj_close double, volume bigint, batch_id bigint, pulled_at timestamp",
+    )
+    ref = spark.createDataFrame([("^A", "a", None, "X"), ("^B", "b", None, "X")], "ticker string, ticker_name string, source string, area string")
+    starts = spark.createDataFrame([("^A", D(2020, 6, 1))], "ticker string, start_date date")
+    fact, _ = price_fact(bars, ref, starts)
+    assert sorted((r["ticker"], r["trade_date"]) for r in fact.collect()) == [("^A", D(2021, 1, 1)), ("^B", D(2020, 1, 1))]
+
+
+def test_regularisation_strength_changes_the_fit(spark):
+    df = spark.createDataFrame([("A", float(x), y) for x, y in zip(range(1, 7), [0, 0, 0, 1, 0, 1])], "area string, x double, label int")
+    weak = {r["term"]: r["coefficient"] for r in model.fit_scaled_logistic(df, ["x"], C=100.0).collect()}
+    base = {r["term"]: r["coefficient"] for r in model.fit_scaled_logistic(df, ["x"]).collect()}
+    assert abs(weak["x"]) > abs(base["x"]) > 0
