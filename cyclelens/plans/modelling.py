@@ -117,16 +117,20 @@ def target_rate_by_inversion(spark: SparkSession, landing_dir: str) -> DataFrame
 # --- screening -------------------------------------------------------------------
 
 
+def _screening_pairs(wh: Warehouse) -> DataFrame:
+    """Candidate-label pairs, written once: the folds are read by both the training means and the test scoring."""
+    return materialize(panel.feature_label_pairs(wh.panel, wh.labels), "screening-pairs")
+
+
 def cross_validate_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Walk-forward PR-AUC of every candidate indicator, horizon and fold, per area."""
-    wh = Warehouse(spark, landing_dir)
-    return screening.cross_validate(panel.feature_label_pairs(wh.panel, wh.labels))
+    return screening.cross_validate(_screening_pairs(Warehouse(spark, landing_dir)))
 
 
 def screen_indicators(spark: SparkSession, landing_dir: str, csv_path: str | None = None) -> DataFrame:
     """Mean, spread and worst fold of walk-forward PR-AUC per indicator and horizon; saved as CSV."""
     wh = Warehouse(spark, landing_dir)
-    cv = screening.cross_validate(panel.feature_label_pairs(wh.panel, wh.labels))
+    cv = screening.cross_validate(_screening_pairs(wh))
     result = materialize(screening.screen(cv), "screening")
     write_csv(result, csv_path or wh.location("indicator_screening_csv"))
     return result
@@ -134,8 +138,7 @@ def screen_indicators(spark: SparkSession, landing_dir: str, csv_path: str | Non
 
 def stability_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Screened indicators ranked by the gap between mean and worst-fold PR-AUC."""
-    wh = Warehouse(spark, landing_dir)
-    cv = screening.cross_validate(panel.feature_label_pairs(wh.panel, wh.labels))
+    cv = screening.cross_validate(_screening_pairs(Warehouse(spark, landing_dir)))
     return screening.stability_ranking(screening.screen(cv))
 
 
