@@ -75,6 +75,9 @@ DEFAULT_AS_OF = dt.date(2026, 12, 15)
 # Eras of the episode-length dashboard: name -> first start date included.
 ERAS = {"since_1945": dt.date(1945, 1, 1), "since_1980": dt.date(1980, 1, 1)}
 
+# Source labels stored in the dimensions: every series carries the first; a
+# ticker whose registry source is missing gets the second.
 DEFAULT_INDICATOR_SOURCE = "FRED"
 DEFAULT_TICKER_SOURCE = "Yahoo Finance"
+# Theme selected by default in the themed event study.
 DEFAULT_THEME = "Credit Conditions"
