@@ -67,42 +67,63 @@ def reconciliation(pull_log: DataFrame, macro_obs: DataFrame, price_bars: DataFr
 
 
 def pull_offers(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY) -> tuple[DataFrame, DataFrame]:
-    """(pulls, offers): every pull with its order and offered row count; distinct offered keys per pull."""
+    """(pulls, offers) of a guarded-append replay.
+
+    offers: the distinct offered rows (value neither NULL nor NaN; exact copies
+    are one offer) with their pull's order, columns key, value, batch_id, _rank.
+    pulls: every pull with pulled_at, its order and its number of offers. Pass
+    a written copy of ``offers`` when it is read several times.
+    """
+    rank = delivery_rank()
+    offers = macro_obs.where(~is_missing("value")).select(*key, "value", "batch_id", rank.alias("_rank")).distinct()
+    return pulls_with_offers(macro_obs, offers), offers
+
+
+def pulls_with_offers(macro_obs: DataFrame, offers: DataFrame) -> DataFrame:
+    """Every pull of the landed rows with its pulled_at, order and offered row count (0 when none)."""
     rank = delivery_rank()
     pulls = macro_obs.groupBy("batch_id").agg(F.max("pulled_at").alias("pulled_at"), F.max(rank).alias("_rank"))
-    offers = macro_obs.where(~is_missing("value")).select(*key, "batch_id", rank.alias("_rank")).distinct()
     counts = offers.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_offered"))
-    pulls = pulls.join(counts, on="batch_id", how="left").withColumn(
+    return pulls.join(counts, on="batch_id", how="left").withColumn(
         "rows_offered", F.coalesce(F.col("rows_offered"), F.lit(0)).cast("bigint")
     )
-    return pulls, offers
 
 
 def replay_guarded_appends(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY, max_rounds: int = 1000) -> DataFrame:
     """Decide, for pulls appended in (pulled_at, batch_id) order to a keyed table, which are accepted.
 
-    A pull is accepted when none of its keys was added by an earlier accepted
-    pull. Decisions proceed in rounds: a pull is decided once every earlier pull
+    Returns (batch_id, pulled_at, rows_offered, accepted); see ``decide_guarded_appends``.
+    """
+    pulls, offers = pull_offers(macro_obs, key)
+    return decide_guarded_appends(pulls, offers, key, max_rounds)
+
+
+def decide_guarded_appends(
+    pulls: DataFrame, offers: DataFrame, key: Sequence[str] = OBS_KEY, max_rounds: int = 1000
+) -> DataFrame:
+    """Accept a pull when none of its keys was added by an earlier accepted pull.
+
+    Decisions proceed in rounds: a pull is decided once every earlier pull
     sharing one of its keys is decided. Each round is one windowed pass over
     the keys that several pulls offer (the only ones that can conflict), and
     the number of rounds is the longest chain of conflicting pulls, not the
-    number of pulls.
-
-    Returns (batch_id, pulled_at, rows_offered, accepted).
+    number of pulls. A pull that offers no rows is accepted.
     """
     key = list(key)
-    pulls, offers = pull_offers(macro_obs, key)
     # Only keys offered by two or more pulls can block or reject a pull; every
     # other key is appended by its single offerer. Rounds run over those keys only.
-    shared = offers.groupBy(*key).agg(F.count(F.lit(1)).alias("_offerers")).where(F.col("_offerers") > 1)
-    offers = materialize(offers.join(shared.select(*key), on=key, how="left_semi"), "append-offers")
+    shared = offers.groupBy(*key).agg(F.count_distinct("batch_id").alias("_offerers")).where(F.col("_offerers") > 1)
+    contested = materialize(
+        offers.select(*key, "batch_id", "_rank").distinct().join(shared.select(*key), on=key, how="left_semi"),
+        "append-contested",
+    )
     # status: 0 undecided, 1 accepted, 2 rejected
     status = materialize(pulls.select("batch_id", F.lit(0).alias("status")), "append-status")
     before = Window.partitionBy(*key).orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
     for _ in range(max_rounds):
         if status.where(F.col("status") == 0).limit(1).count() == 0:
             break
-        s = offers.join(status, on="batch_id", how="inner")
+        s = contested.join(status, on="batch_id", how="inner")
         s = s.withColumn("_undecided_before", F.max(F.when(F.col("status") == 0, 1).otherwise(0)).over(before))
         s = s.withColumn("_accepted_before", F.max(F.when(F.col("status") == 1, 1).otherwise(0)).over(before))
         verdict = s.where(F.col("status") == 0).groupBy("batch_id").agg(
@@ -114,7 +135,7 @@ def replay_guarded_appends(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY, m
             .select(
                 "batch_id",
                 F.when(F.col("status") != 0, F.col("status"))
-                # a pull that offers no rows has no verdict row and is accepted
+                # a pull with no contested key has no verdict row and is accepted
                 .when(F.col("_blocked").isNull(), F.lit(1))
                 .when(F.col("_blocked") == 1, F.lit(0))
                 .when(F.col("_clash") == 1, F.lit(2))
@@ -128,15 +149,10 @@ def replay_guarded_appends(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY, m
     )
 
 
-def accepted_rows(macro_obs: DataFrame, decisions: DataFrame, key: Sequence[str] = OBS_KEY) -> DataFrame:
-    """The distinct offered rows of accepted pulls: the keyed table after the replay."""
+def accepted_rows(offers: DataFrame, decisions: DataFrame, key: Sequence[str] = OBS_KEY) -> DataFrame:
+    """The offered rows of accepted pulls: the keyed table after the replay."""
     ok = decisions.where(F.col("accepted")).select("batch_id")
-    return (
-        macro_obs.where(~is_missing("value"))
-        .join(ok, on="batch_id", how="left_semi")
-        .select(*key, "value", "batch_id")
-        .distinct()
-    )
+    return offers.join(ok, on="batch_id", how="left_semi").select(*key, "value", "batch_id")
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str] = OBS_KEY) -> DataFrame:

@@ -90,8 +90,12 @@ def append_with_key_guard(spark: SparkSession, landing_dir: str, location: str |
     """
     ensure_checkpoint_dir(spark)
     wh = Warehouse(spark, landing_dir)
-    decisions = materialize(pulls.replay_guarded_appends(wh.landing.macro_obs), "append-decisions")
-    replace_table(pulls.accepted_rows(wh.landing.macro_obs, decisions), location or wh.location("keyed_observations"))
+    macro_obs = wh.landing.macro_obs
+    _, offers = pulls.pull_offers(macro_obs)
+    # The offers feed the counts, the contested keys and the appended rows: write them once.
+    offers = materialize(offers, "append-offers")
+    decisions = materialize(pulls.decide_guarded_appends(pulls.pulls_with_offers(macro_obs, offers), offers), "append-decisions")
+    replace_table(pulls.accepted_rows(offers, decisions), location or wh.location("keyed_observations"))
     return decisions
 
 
