@@ -255,3 +255,35 @@ def test_upsert_rewrites_only_the_buckets_of_new_pulls(spark):
     per_version = {r["version"]: r["count"] for r in log}
     series_in_last = duckdb.sql(f"SELECT count(DISTINCT (area, indicator_code)) FROM '{src}/macro_obs.parquet' WHERE batch_id = {last}").fetchall()[0][0]
     assert per_version[1] <= series_in_last < per_version[0]
+
+
+def test_views_answer_sql_by_name(spark):
+    from cyclelens.plans.views import VIEW_NAMES, register_views
+
+    landing = data_dir("sf0.001")
+    assert register_views(spark, landing) == list(VIEW_NAMES)
+    ongoing = spark.sql("SELECT area, count(*) AS n FROM v_economic_cycle_episodes WHERE is_ongoing GROUP BY area")
+    assert all(r["n"] == 1 for r in ongoing.collect())
+    direct = analytics.latest_indicator_values(spark, landing).count()
+    assert spark.sql("SELECT * FROM v_latest_indicator_values").count() == direct
+
+
+def test_refresh_resumes_at_the_first_unfinished_step(spark):
+    from cyclelens.plans import refresh
+    from cyclelens.plans.context import Warehouse as W
+
+    landing = _split_landing(data_dir("sf0.001"), 1)
+    ledger_path = W(spark, landing).location("refresh_ledger")
+    done = [name for name, _ in refresh.STEPS[:3]]
+    # A refresh that stopped after its first three steps.
+    spark.createDataFrame([("stopped", s, 1, True) for s in done], refresh.LEDGER_SCHEMA).write.parquet(ledger_path)
+    ran = []
+    original = list(refresh.STEPS)
+    refresh.STEPS[:] = [(name, (lambda job, name: lambda s, d: (ran.append(name), job(s, d))[1])(job, name)) for name, job in original]
+    try:
+        ledger = refresh.warehouse_refresh(spark, landing)
+    finally:
+        refresh.STEPS[:] = original
+    assert ran == [name for name, _ in original[3:]]
+    assert {r["step"] for r in ledger.collect()} == {name for name, _ in original}
+    assert {r["refresh_id"] for r in ledger.collect()} == {"stopped"}
