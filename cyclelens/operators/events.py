@@ -202,3 +202,18 @@ def event_study_average_path(diff_study: DataFrame) -> DataFrame:
         F.min(diff).alias("min_diff"),
         F.max(diff).alias("max_diff"),
     )
+
+
+def market_event_average_path(study: DataFrame) -> DataFrame:
+    """Typical rebased path of each index around recession starts, per area, ticker and day offset.
+
+    Averages the normalised price (100 at the start) over the events that have
+    a bar at that offset, with the event count and the lowest and highest path.
+    """
+    price = F.col("normalized_price").cast("double")
+    return study.groupBy("area", "ticker", "days_from_event").agg(
+        F.count_distinct("episode_number").cast("bigint").alias("events"),
+        F.avg(price).alias("mean_normalized"),
+        F.min(price).alias("min_normalized"),
+        F.max(price).alias("max_normalized"),
+    )

@@ -171,6 +171,11 @@ def event_study_by_theme(
     return events.event_study_by_theme(diff, wh.themes, theme)
 
 
+def market_event_average_path(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
+    """Average rebased index path around an area's recession starts, per ticker and day offset."""
+    return events.market_event_average_path(Warehouse(spark, landing_dir, as_of).market_study)
+
+
 def event_study_average_path(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Average difference-from-start path of each themed indicator around an area's recession starts."""
     wh = Warehouse(spark, landing_dir, as_of)

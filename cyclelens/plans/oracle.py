@@ -517,6 +517,22 @@ FROM study_rows GROUP BY area, indicator_code, months_from_event
 """
 
 
+def _market_average_path_sql() -> str:
+    # Built from the market study SQL: average the rebased closes per ticker and day offset.
+    inner = MARKET_EVENT_STUDY_SQL.strip()
+    return f"""
+WITH study AS ({inner})
+SELECT area, ticker, days_from_event, CAST(count(DISTINCT episode_number) AS BIGINT) AS events,
+       avg(CAST(normalized_price AS DOUBLE)) AS mean_normalized,
+       min(CAST(normalized_price AS DOUBLE)) AS min_normalized,
+       max(CAST(normalized_price AS DOUBLE)) AS max_normalized
+FROM study GROUP BY area, ticker, days_from_event
+"""
+
+
+MARKET_EVENT_AVERAGE_PATH_SQL = _market_average_path_sql()
+
+
 def _side_by_side_sql() -> str:
     # Built from the market study SQL: rank tickers per area and kind, keep the smallest symbol.
     inner = MARKET_EVENT_STUDY_SQL.strip()
