@@ -16,8 +16,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED_CHUNKS = 150_000
-CACHED_CHARS = 64
+CACHED = 400_000  # chunks, and words, that a process remembers
+CACHED_CHARS = 64  # the longest of them
 NEVER = 1 << 60
 
 
@@ -114,6 +114,7 @@ class Tokenizer:
         self.tokens = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         self._between = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._known: dict[str, tuple[str, str]] = {}
+        self._known_words: dict[str, tuple[str, str]] = {}
 
     def _tokens(self, word: str) -> Iterable[str]:
         """Tokens of one word: its bytes as letters, the last one with the end-of-word mark, merged."""
@@ -123,22 +124,33 @@ class Tokenizer:
             return self.merges.apply(symbols)
         return self.merges.stream(symbols)
 
-    def _chunk(self, chunk: str) -> list[str]:
-        """Tokens of a stretch of text without white space."""
-        if not chunk.isascii():
-            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")  # lower() would make some a final sigma
-        chunk = chunk.lower()
-        words = [chunk] if chunk.isalpha() else self.words.findall(chunk)
-        return [token for word in words for token in self._tokens(word) if token in self.vocab]
-
-    def _written(self, chunk: str) -> tuple[str, str]:
-        """The chunk's ids and tokens, each joined by spaces. Short chunks are remembered, in bounded number."""
-        tokens = self._chunk(chunk)
+    def _word(self, word: str) -> tuple[str, str]:
+        """A word's ids and tokens, each joined by spaces."""
+        tokens = [t for t in self._tokens(word) if t in self.vocab]
         found = " ".join([str(self.vocab[t]) for t in tokens]), " ".join(tokens)
-        if len(chunk) <= CACHED_CHARS:
-            if len(self._known) >= CACHED_CHUNKS:
-                self._known.clear()
-            self._known[chunk] = found
+        return self._remember(self._known_words, word, found)
+
+    def _chunk(self, chunk: str) -> tuple[str, str]:
+        """The same for a stretch of text without white space, which may hold several words."""
+        plain = chunk
+        if not plain.isascii():
+            plain = unicodedata.normalize("NFC", plain).replace("Σ", "σ")  # lower() would make some a final sigma
+        plain = plain.lower()
+        known = self._known_words.get
+        words = [plain] if plain.isalpha() else self.words.findall(plain)
+        parts = [known(word) or self._word(word) for word in words]
+        if len(parts) != 1:
+            parts = [p for p in parts if p[0]]
+            parts = [(" ".join([i for i, _ in parts]), " ".join([t for _, t in parts]))]
+        return self._remember(self._known, chunk, parts[0])
+
+    @staticmethod
+    def _remember(known: dict, text: str, found: tuple[str, str]) -> tuple[str, str]:
+        """Keep the result for a short text, in bounded number."""
+        if len(text) <= CACHED_CHARS:
+            if len(known) >= CACHED:
+                known.clear()
+            known[text] = found
         return found
 
     def encode(self, text: str | None) -> tuple[str, str]:
@@ -153,7 +165,7 @@ class Tokenizer:
                 tokens.append(part)
                 continue
             for chunk in _chunks(part):
-                i, t = known(chunk) or self._written(chunk)
+                i, t = known(chunk) or self._chunk(chunk)
                 if i:
                     ids.append(i)
                     tokens.append(t)

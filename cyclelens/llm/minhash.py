@@ -22,6 +22,7 @@ from cyclelens.llm.components import connected_components
 from cyclelens.session import materialize
 
 CACHED_WORDS = 300_000
+BLOCK = 1024  # rows of a band in one block, on average
 BROADCAST_IDS = 2_000_000  # 16 MB of ids
 
 
@@ -133,28 +134,75 @@ def signatures(docs: DataFrame, scheme: Scheme, key: str, text: str) -> DataFram
     return docs.select(F.col(key).alias("key"), F.pandas_udf(sign, kind)(text).alias("s")).select("key", "s.*")
 
 
-def _matches(scheme: Scheme, a: Column, b: Column) -> Column:
-    """Matching hashes of two signatures, or null as soon as a batch rules a link out."""
+def _steps(scheme: Scheme) -> list[tuple[int, int, int]]:
+    """(begin, end, least matches up to there) of every batch of hashes."""
     total = scheme.rows * scheme.bands
     ends = [*range(scheme.batch, total, scheme.batch), total]
-    least = [scheme.least_matches(n) for n in ends]
+    return [(begin, end, scheme.least_matches(end)) for begin, end in zip([0, *ends], ends)]
+
+
+def compare_signatures(x: np.ndarray, y: np.ndarray, steps: list[tuple[int, int, int]]) -> np.ndarray:
+    """Matching hashes of each row of x (or of its only row) and y; -1 once a batch rules a link out."""
+    found = np.full(len(y), -1)
+    open_, matches = np.arange(len(y)), np.zeros(len(y), int)
+    for begin, end, least in steps:
+        own = x[:, begin:end] if len(x) == 1 else x[open_, begin:end]
+        matches = matches + (own == y[open_, begin:end]).sum(1)
+        stays = matches >= least
+        open_, matches = open_[stays], matches[stays]
+    found[open_] = matches
+    return found
+
+
+def _rows_of(signatures: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+
+
+def _matches(scheme: Scheme, a: Column, b: Column) -> Column:
+    """Matching hashes of two signatures, or null if a link is ruled out."""
+    steps = _steps(scheme)
 
     @F.pandas_udf("int")
     def compare(xs: pd.Series, ys: pd.Series) -> pd.Series:
-        found = np.full(len(xs), -1)
-        if len(xs):
-            x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), total) for s in (xs, ys))
-            open_, matches, begin = np.arange(len(xs)), np.zeros(len(xs), int), 0
-            for end, bound in zip(ends, least):
-                matches = matches + (x[open_, begin:end] == y[open_, begin:end]).sum(1)
-                stays = matches >= bound
-                open_, matches, begin = open_[stays], matches[stays], end
-            found[open_] = matches
+        found = compare_signatures(_rows_of(xs), _rows_of(ys), steps) if len(xs) else np.empty(0, int)
         return pd.Series(found).astype("Int32").mask(found < 0)
 
     return compare(a, b)
 
 
+def _between_groups(mixed: DataFrame, signed: DataFrame, scheme: Scheme) -> DataFrame:
+    """Likely links (a, b) between rows that share a band but not a group.
+
+    A band is cut into blocks, and each task compares two of them in place; only what survives
+    the comparison becomes a row.
+    """
+    steps, percent = _steps(scheme), scheme.percent
+    blocks = materialize(mixed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
+    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "own").alias("low"), F.greatest(i, "own").alias("high")))
+    rows = mixed.join(signed, "key").join(blocks, "band").withColumn("own", own).select("band", "key", "size", "group", "signature", "own", F.inline(meets))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        marks = _rows_of(rows["signature"])
+        key, size, group, own = (rows[c].to_numpy() for c in ("key", "size", "group", "own"))
+        across = rows["low"].iloc[0] != rows["high"].iloc[0]
+        found = [np.empty((0, 2), key.dtype)]
+        for i in range(len(rows)):
+            later = slice(i + 1, None)
+            fits = (group[later] != group[i]) & (np.minimum(size[later], size[i]) * 100 >= np.maximum(size[later], size[i]) * percent)
+            if across:
+                fits &= own[later] != own[i]
+            others = np.flatnonzero(fits) + i + 1
+            if len(others):
+                others = others[compare_signatures(marks[i : i + 1], marks[others], steps) >= 0]
+                found.append(np.stack([np.full(len(others), key[i]), key[others]], axis=1))
+        pairs = np.concatenate(found)
+        return pd.DataFrame({"a": pairs.min(1), "b": pairs.max(1)})
+
+    kind = mixed.schema["key"].dataType.simpleString()
+    return rows.groupBy("band", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+
+
 class _Links:
     """Confirms candidate pairs on the texts of the rows that have any."""
 
@@ -224,14 +272,9 @@ def near_duplicates(docs: DataFrame, scheme: Scheme = Scheme(), key: str = "doc_
             likely = found.likely(pairs.select(F.col("key").alias("a"), "b").distinct())
             likely = likely.groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
         else:
-            per_group = now.groupBy("band", "group").count()
-            home = per_group.groupBy("band").agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
-            home = materialize(home.select("band", F.col("most.group").alias("home")), "home")
-            mixed = materialize(now.join(home, "band"), "mixed")
-            guests = mixed.where(F.col("group") != F.col("home")).select("band", F.col("key").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
-            once = (F.col("group") == F.col("home")) | (F.col("a") < F.col("key"))
-            pairs = guests.join(mixed, "band").where((F.col("a_group") != F.col("group")) & once & fits(F.col("a_size"), F.col("size")))
-            likely = found.likely(pairs.select("a", F.col("key").alias("b")).distinct())
+            open_ = now.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+            mixed = materialize(now.join(materialize(open_.select("band"), "open"), "band", "left_semi"), "mixed")
+            likely = _between_groups(mixed, found.signed, scheme)
         new = materialize(found.confirmed(likely), "confirmed")
         links = new if links is None else links.union(new)
         groups = connected_components(links)
