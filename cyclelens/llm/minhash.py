@@ -22,7 +22,9 @@ from cyclelens.llm.components import connected_components
 from cyclelens.session import materialize
 
 CACHED_WORDS = 300_000
-BLOCK = 1024  # rows of a band in one block, on average
+# What one block of a band holds, on average.
+BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 2_000_000
 BROADCAST_IDS = 2_000_000  # 16 MB of ids
 
 
@@ -170,23 +172,34 @@ def _matches(scheme: Scheme, a: Column, b: Column) -> Column:
     return compare(a, b)
 
 
-def _between_groups(mixed: DataFrame, signed: DataFrame, scheme: Scheme) -> DataFrame:
-    """Likely links (a, b) between rows that share a band but not a group.
+def _between_groups(mixed: DataFrame, members: DataFrame, scheme: Scheme) -> DataFrame:
+    """Confirmed links (a, b) that join all groups which links between rows of a band can join.
 
-    A band is cut into blocks, and each task compares two of them in place; only what survives
-    the comparison becomes a row.
+    A band is cut into blocks of bounded text, and each task compares two of them in place. A pair
+    is compared in the first band it shares, and only while its groups are apart, so a task returns
+    fewer links than it has rows.
     """
-    steps, percent = _steps(scheme), scheme.percent
-    blocks = materialize(mixed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
+    steps, percent, words = _steps(scheme), scheme.percent, scheme.words
+    heavy = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_SHINGLES)
+    blocks = materialize(mixed.groupBy("band").agg(F.ceil(heavy).cast("int").alias("blocks")), "blocks")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "own").alias("low"), F.greatest(i, "own").alias("high")))
-    rows = mixed.join(signed, "key").join(blocks, "band").withColumn("own", own).select("band", "key", "size", "group", "signature", "own", F.inline(meets))
+    rows = mixed.join(blocks, "band").withColumn("own", own).select("band", "key", "size", "group", "own", F.inline(meets)).join(members, "key")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        marks = _rows_of(rows["signature"])
-        key, size, group, own = (rows[c].to_numpy() for c in ("key", "size", "group", "own"))
+        marks, bands = _rows_of(rows["signature"]), np.stack(rows["bands"].to_list())
+        key, size, own = (rows[c].to_numpy() for c in ("key", "size", "own"))
+        group = np.unique(rows["group"], return_inverse=True)[1]
+        texts, sets = rows["text"].to_list(), {}
+        place = int((bands[0] == rows["band"].iloc[0]).argmax())
         across = rows["low"].iloc[0] != rows["high"].iloc[0]
-        found = [np.empty((0, 2), key.dtype)]
+
+        def own_set(i: int) -> np.ndarray:
+            if i not in sets:
+                sets[i] = shingles(texts[i], words)
+            return sets[i]
+
+        found = []
         for i in range(len(rows)):
             later = slice(i + 1, None)
             fits = (group[later] != group[i]) & (np.minimum(size[later], size[i]) * 100 >= np.maximum(size[later], size[i]) * percent)
@@ -194,13 +207,17 @@ def _between_groups(mixed: DataFrame, signed: DataFrame, scheme: Scheme) -> Data
                 fits &= own[later] != own[i]
             others = np.flatnonzero(fits) + i + 1
             if len(others):
-                others = others[compare_signatures(marks[i : i + 1], marks[others], steps) >= 0]
-                found.append(np.stack([np.full(len(others), key[i]), key[others]], axis=1))
-        pairs = np.concatenate(found)
-        return pd.DataFrame({"a": pairs.min(1), "b": pairs.max(1)})
+                others = others[(bands[others] == bands[i]).argmax(1) == place]
+            if len(others):
+                matches = compare_signatures(marks[i : i + 1], marks[others], steps)
+                for j in others[np.argsort(-matches, kind="stable")[: (matches >= 0).sum()]]:
+                    if group[j] != group[i] and scheme.linked(own_set(i), own_set(j)):
+                        found.append((key[i], key[j]))
+                        group[group == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["a", "b"])
 
     kind = mixed.schema["key"].dataType.simpleString()
-    return rows.groupBy("band", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+    return rows.groupBy("band", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 class _Links:
@@ -243,7 +260,7 @@ def near_duplicates(docs: DataFrame, scheme: Scheme = Scheme(), key: str = "doc_
     Large groups are never compared pair by pair. Equal sets count as one member. In each round,
     every band picks a member by chance, the others are compared with it, and groups grow by the
     best confirmed link of each row. What then still lies in different groups of the same band is
-    compared in full, so no link between groups is lost to the shortcut.
+    compared in full, in blocks, so no link between groups is lost to the shortcut.
     """
     signed = materialize(signatures(docs, scheme, key, text), "signatures")
     classes = materialize(signed.where("size > 0").groupBy("content").agg(F.min("key").alias("first")), "classes")
@@ -255,7 +272,7 @@ def near_duplicates(docs: DataFrame, scheme: Scheme = Scheme(), key: str = "doc_
     ids = materialize(banded.select("key").distinct(), "candidates")
     near = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     texts = materialize(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(near, "key", "left_semi").dropDuplicates(["key"]), "texts")
-    found = _Links(scheme, signed.join(near, "key", "left_semi").select("key", "signature").dropDuplicates(["key"]), texts)
+    found = _Links(scheme, signed.join(near, "key", "left_semi").select("key", "signature", "bands").dropDuplicates(["key"]), texts)
 
     links = None
     groups = ids.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
@@ -271,12 +288,12 @@ def near_duplicates(docs: DataFrame, scheme: Scheme = Scheme(), key: str = "doc_
             pairs = now.join(picked, "band").where((F.col("group") != F.col("b_group")) & fits(F.col("size"), F.col("b_size")))
             likely = found.likely(pairs.select(F.col("key").alias("a"), "b").distinct())
             likely = likely.groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+            new = materialize(found.confirmed(likely), "confirmed")
+            links = new if links is None else links.union(new)
         else:
             open_ = now.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
             mixed = materialize(now.join(materialize(open_.select("band"), "open"), "band", "left_semi"), "mixed")
-            likely = _between_groups(mixed, found.signed, scheme)
-        new = materialize(found.confirmed(likely), "confirmed")
-        links = new if links is None else links.union(new)
+            links = links.union(materialize(_between_groups(mixed, found.signed.join(texts, "key"), scheme), "confirmed"))
         groups = connected_components(links)
     group = F.coalesce("component", "first", "key")
     return (
