@@ -108,6 +108,7 @@ def compare_texts(text: Column, *others: Column) -> Column:
     @F.pandas_udf(kind)
     def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for columns in batches:
+            columns = (columns,) if isinstance(columns, pd.Series) else columns
             columns = [[t or "" for t in column] for column in columns]
             distinct = list(dict.fromkeys(t for column in columns for t in column))
             known = dict(zip(distinct, fingerprints(distinct)))

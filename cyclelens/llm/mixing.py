@@ -14,15 +14,15 @@ from pyspark.sql.window import Window
 NO_SOURCE = "(none)"
 
 
-def frame_of_slots(shares: DataFrame, slots: int) -> DataFrame:
-    """Earliest-deadline-first schedule of one frame: (slot, source, turn), ``slots`` rows.
+def frame_of_slots(shares: DataFrame) -> DataFrame:
+    """Earliest-deadline-first schedule of one frame: (slot, source, turn), one row per slot.
 
-    ``shares`` holds one row per source with its whole number of slots in a frame (``quota``,
-    summing to ``slots``). The pattern repeats after each frame, so its size does not depend
+    ``shares`` holds one row per source with its whole number of slots in a frame, ``quota``. The pattern repeats after each frame, so its size does not depend
     on the data. Ties go to the smaller deadline, then the smaller source name.
     """
     sources = F.array_sort(F.collect_list(F.struct("source", "quota"))).alias("sources")
     begun = F.transform("sources", lambda s: F.lit(0))
+    slots = F.aggregate("sources", F.lit(0), lambda n, s: n + s["quota"])
 
     def fill(state, t):
         # Integer arithmetic: release floor(done * slots / quota), deadline ceil((done + 1) * slots / quota).
@@ -45,15 +45,16 @@ def frame_of_slots(shares: DataFrame, slots: int) -> DataFrame:
 
     empty = F.array().cast("array<struct<slot:int,source:string,turn:int>>")
     order = F.aggregate(
-        F.sequence(F.lit(0), F.lit(slots - 1)), F.struct(begun.alias("done"), empty.alias("order")), fill, lambda s: s["order"]
+        F.sequence(F.lit(0), slots - 1), F.struct(begun.alias("done"), empty.alias("order")), fill, lambda s: s["order"]
     )
     return shares.agg(sources).where(F.size("sources") > 0).select(F.inline(order))
 
 
 def target_shares(counts: DataFrame, slots: int, temperature: float, weights: dict[str, float] | None) -> DataFrame:
-    """Whole slots per source: given ``weights``, or document counts to the power 1 / temperature.
+    """(source, quota, slots): whole slots per source, and the length of a frame that they add up to.
 
-    Every source gets one slot at least; the rest goes by largest remainder.
+    Targets are the given ``weights``, or document counts to the power 1 / temperature, in units of
+    1 / ``slots``. Every source gets one slot at least, so a frame may be a little longer or shorter.
     """
     if weights is None:
         weight = F.pow("n", F.lit(1.0 / temperature))
@@ -61,12 +62,10 @@ def target_shares(counts: DataFrame, slots: int, temperature: float, weights: di
         named = [F.when(F.col("source") == s, F.lit(float(w))) for s, w in weights.items()]
         weight = F.coalesce(*named, F.lit(0.0))
     whole = Window.partitionBy()
-    ideal = counts.withColumn("weight", weight).withColumn(
-        "ideal", F.col("weight") / F.sum("weight").over(whole) * (F.lit(slots) - F.count("*").over(whole))
-    )
-    by_rest = Window.orderBy(F.desc(F.col("ideal") - F.floor("ideal")), "source")
-    spare = F.lit(slots) - F.count("*").over(whole) - F.sum(F.floor("ideal")).over(whole)
-    return ideal.select("source", "n", (1 + F.floor("ideal") + (F.row_number().over(by_rest) <= spare).cast("int")).alias("quota"))
+    weighed = counts.withColumn("weight", weight)
+    share = F.coalesce(F.try_divide("weight", F.sum("weight").over(whole)), F.lit(0.0))
+    quotas = weighed.withColumn("quota", F.greatest(F.lit(1), F.round(share * slots)).cast("int"))
+    return quotas.select("source", "quota", F.sum("quota").over(whole).cast("int").alias("slots"))
 
 
 def mix_sources(
@@ -98,23 +97,23 @@ def mix_sources(
     offsets = parts.select("source", "bin", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
     shares = target_shares(parts.groupBy("source").agg(F.sum("rows").alias("n")), slots, temperature, weights)
     turns = (
-        frame_of_slots(shares, slots)
-        .join(shares.select("source", "quota"), "source")
-        .groupBy("source", "quota")
+        frame_of_slots(shares)
+        .join(shares, "source")
+        .groupBy("source", "quota", "slots")
         .agg(F.array_sort(F.collect_list(F.struct("turn", "slot"))).alias("turns"))
     )
     # One row per source and bin: small, so each is found by a broadcast wherever the sources allow it.
-    places = offsets.join(turns, "source").select(F.col("source").alias("_source"), F.col("bin").alias("_bin"), "offset", "quota", "turns")
+    places = offsets.join(turns, "source").select(F.col("source").alias("_source"), F.col("bin").alias("_bin"), F.col("offset").alias("_offset"), F.col("quota").alias("_quota"), F.col("slots").alias("_slots"), F.col("turns").alias("_turns"))
     rank = F.row_number().over(Window.partitionBy("_source", "_bin").orderBy("_order", "doc_id")) - 1
-    number = F.col("offset") + F.col("_rank")
+    number = F.col("_offset") + F.col("_rank")
     block = F.floor(number / block_rows)
-    slot = F.get("turns", (F.col("_block") % F.col("quota")).cast("int"))["slot"]
+    slot = F.get("_turns", (F.col("_block") % F.col("_quota")).cast("int"))["slot"]
     return (
         keyed.withColumn("_rank", rank)
         .join(places, ["_source", "_bin"])
         .withColumn("_block", block)
         .withColumns({
-            "mix_block": (F.floor(F.col("_block") / F.col("quota")) * slots + slot).cast("long"),
+            "mix_block": (F.floor(F.col("_block") / F.col("_quota")) * F.col("_slots") + slot).cast("long"),
             "mix_row": (number % block_rows).cast("int"),
         })
         .select(*docs.columns, "mix_block", "mix_row")
