@@ -194,9 +194,10 @@ def table_violations(
         )
     for cols, parent in fks:
         cols = list(cols)
-        orphans = df.join(parent.select(*cols).distinct(), on=cols, how="left_anti")
+        # Rows are counted per key before the join, so a key with very many rows moves as one.
+        orphans = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).join(parent.select(*cols).distinct(), on=cols, how="left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            orphans.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("violations")).select(
                 F.lit("+".join(cols)).alias("column_name"), F.lit("fk").alias("rule"), "violations"
             )
         )

@@ -146,7 +146,8 @@ def fit_logistic(
 ) -> DataFrame:
     """Fit L2-penalised weighted logistic regression per group on the given (already scaled) columns.
 
-    Returns (by..., beta) with beta = [intercept, coefficient per feature].
+    Returns (by..., beta) with beta = [intercept, coefficient per feature]. Raises an
+    error that names groups whose fit has not converged after ``max_iter`` steps.
     """
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
@@ -204,6 +205,9 @@ def fit_logistic(
         state = materialize(state.where(F.col("done")).unionByName(updated), "newton-state")
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
+    else:
+        open_groups = state.where(~F.col("done")).select(*keys).limit(5).collect()
+        raise RuntimeError(f"the fit did not converge in {max_iter} steps for {[tuple(r) for r in open_groups]} and maybe others")
     rows.unpersist()
     return state.select(*[F.col(by_alias[b]).alias(b) for b in by], "beta")
 

@@ -46,15 +46,21 @@ def resample_month_end(loaded: DataFrame) -> DataFrame:
     return month_end_grid(last_value_per_month(loaded))
 
 
-def month_end_grid(monthly: DataFrame) -> DataFrame:
+def month_end_grid(monthly: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """Place per-month values (area, indicator_code, month_end, value) on each area's full month grid.
 
+    ``codes`` limits the rows to these series. The grid still spans all series of an
+    area, and every area keeps the months of the first code, so none drops out.
     ``monthly`` is read three times (area spans, series list, values), so pass a
     materialised table when it comes from an expensive plan.
     """
     spark = monthly.sparkSession
     span = monthly.groupBy("area").agg(F.min("month_end").alias("_first"), F.max("month_end").alias("_last"))
     series = monthly.select(*SERIES).distinct()
+    if codes is not None:
+        monthly = monthly.where(F.col("indicator_code").isin(list(codes)))
+        every_area = span.select("area", F.lit(codes[0]).alias("indicator_code"))
+        series = series.where(F.col("indicator_code").isin(list(codes))).union(every_area).distinct()
     # The series list is small but each row explodes into one row per grid month:
     # spread it by series first so the explode runs in parallel and the later
     # per-series window finds its rows already clustered.

@@ -89,17 +89,17 @@ def pulls_with_offers(macro_obs: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def replay_guarded_appends(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY, max_rounds: int = 1000) -> DataFrame:
+def replay_guarded_appends(macro_obs: DataFrame, key: Sequence[str] = OBS_KEY) -> DataFrame:
     """Decide, for pulls appended in (pulled_at, batch_id) order to a keyed table, which are accepted.
 
     Returns (batch_id, pulled_at, rows_offered, accepted); see ``decide_guarded_appends``.
     """
     pulls, offers = pull_offers(macro_obs, key)
-    return decide_guarded_appends(pulls, offers, key, max_rounds)
+    return decide_guarded_appends(pulls, offers, key)
 
 
 def decide_guarded_appends(
-    pulls: DataFrame, offers: DataFrame, key: Sequence[str] = OBS_KEY, max_rounds: int = 1000
+    pulls: DataFrame, offers: DataFrame, key: Sequence[str] = OBS_KEY
 ) -> DataFrame:
     """Accept a pull when none of its keys was added by an earlier accepted pull.
 
@@ -120,9 +120,11 @@ def decide_guarded_appends(
     # status: 0 undecided, 1 accepted, 2 rejected
     status = materialize(pulls.select("batch_id", F.lit(0).alias("status")), "append-status")
     before = Window.partitionBy(*key).orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == 0).limit(1).count() == 0:
-            break
+    undecided = None
+    while (left := status.where(F.col("status") == 0).count()) > 0:
+        if left == undecided:
+            raise RuntimeError(f"{left} pulls cannot be decided: their delivery order is ambiguous")
+        undecided = left
         s = contested.join(status, on="batch_id", how="inner")
         s = s.withColumn("_undecided_before", F.max(F.when(F.col("status") == 0, 1).otherwise(0)).over(before))
         s = s.withColumn("_accepted_before", F.max(F.when(F.col("status") == 1, 1).otherwise(0)).over(before))

@@ -238,7 +238,7 @@ def forward_labels_partial(spark: SparkSession, landing_dir: str) -> DataFrame:
 def feature_label_pairs(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every candidate indicator with every label horizon, where both are known."""
     wh = Warehouse(spark, landing_dir)
-    return panel.feature_label_pairs(wh.panel, wh.labels)
+    return panel.feature_label_pairs(wh.panel_of(presets.SCREENING_CANDIDATES), wh.labels)
 
 
 def model_input(spark: SparkSession, landing_dir: str, csv_path: str | None = None) -> DataFrame:

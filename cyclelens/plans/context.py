@@ -27,6 +27,7 @@ class Warehouse:
         self.landing_dir = landing_dir
         self.landing = Landing(spark, landing_dir)
         self.as_of = as_of
+        self._panels: dict[tuple[str, ...], DataFrame] = {}
 
     def location(self, table: str) -> str:
         """Storage folder of a published table built from this landing folder."""
@@ -105,9 +106,23 @@ class Warehouse:
         ensure_checkpoint_dir(self.spark)
         return materialize(panel.monthly_panel(self.month_values, presets.PANEL_START), "monthly-panel")
 
+    def panel_of(self, codes: tuple[str, ...]) -> DataFrame:
+        """The filled monthly panel of these series only, written once; every area keeps all its months."""
+        if codes not in self._panels:
+            ensure_checkpoint_dir(self.spark)
+            grid = panel.month_end_grid(self.monthly, codes)
+            self._panels[codes] = materialize(panel.monthly_panel(grid, presets.PANEL_START), "series-panel")
+        return self._panels[codes]
+
+    @property
+    def model_panel(self) -> DataFrame:
+        """Panel of the series behind the flags, the labels and the model's features."""
+        series = {presets.SPREAD_CODE, *presets.MODEL_INPUT_SERIES.values(), *presets.PIVOT_FEATURES.values()}
+        return self.panel_of((presets.TRIGGER_CODE, *sorted(series - {presets.TRIGGER_CODE})))
+
     @property
     def flags(self) -> DataFrame:
-        return panel.threshold_flags(self.panel)
+        return panel.threshold_flags(self.model_panel)
 
     @property
     def labels(self) -> DataFrame:
@@ -115,7 +130,7 @@ class Warehouse:
 
     @property
     def model_input(self) -> DataFrame:
-        return panel.model_input(self.panel, self.flags, self.labels)
+        return panel.model_input(self.model_panel, self.flags, self.labels)
 
     @cached_property
     def themes(self) -> DataFrame:

@@ -13,13 +13,11 @@ from cyclelens.operators import ingest, pulls
 from cyclelens.plans.context import Warehouse
 from cyclelens.session import ensure_checkpoint_dir, materialize
 from cyclelens.sources.state import BucketedTable
-from cyclelens.sources.warehouse import read_table, replace_table
+from cyclelens.sources.warehouse import replace_table
 
 
 def _publish(wh: Warehouse, df: DataFrame, table: str, sort_within: list[str] | None = None) -> DataFrame:
-    location = wh.location(table)
-    replace_table(df, location, sort_within)
-    return read_table(wh.spark, location)
+    return replace_table(df, wh.location(table), sort_within)
 
 
 def ingest_indicator_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from cyclelens.functions import to_decimal_half_up
 from cyclelens.operators import metrics, model, panel, regimes, screening, validation
 from cyclelens.plans.context import Warehouse
 from cyclelens.session import ensure_checkpoint_dir, materialize
-from cyclelens.sources.warehouse import read_table, replace_table, write_csv
+from cyclelens.sources.warehouse import read_table, replace_table, table_exists, write_csv
 
 SCORED_COLUMNS = ["area", "month_end", "role", "label", "margin", "probability", "prediction"]
 
@@ -57,6 +57,11 @@ class RiskModel:
         replace_table(self.params, location)
         return load_model(self.wh.spark, location)
 
+    def saved_params(self, location: str | None = None) -> DataFrame | None:
+        """Parameters of the model saved by an earlier fit, or None if there is none."""
+        location = location or self.wh.location("risk_model")
+        return load_model(self.wh.spark, location) if table_exists(self.wh.spark, location) else None
+
 
 def load_model(spark: SparkSession, location: str) -> DataFrame:
     """Read a saved parameter table: one row per (area, term)."""
@@ -119,7 +124,7 @@ def target_rate_by_inversion(spark: SparkSession, landing_dir: str) -> DataFrame
 
 def _screening_pairs(wh: Warehouse) -> DataFrame:
     """Candidate-label pairs, written once: the folds are read by both the training means and the test scoring."""
-    return materialize(panel.feature_label_pairs(wh.panel, wh.labels), "screening-pairs")
+    return materialize(panel.feature_label_pairs(wh.panel_of(presets.SCREENING_CANDIDATES), wh.labels), "screening-pairs")
 
 
 def cross_validate_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -242,13 +247,15 @@ def model_roundtrip(spark: SparkSession, landing_dir: str, location: str | None
 def score_history(spark: SparkSession, landing_dir: str, location: str | None = None) -> DataFrame:
     """Score every panel month since 1990 with complete features using the saved model.
 
-    The model is fitted and saved, then read back (no refit when scoring). The
-    probability table is published with the probability as DECIMAL(5,4).
+    A model is fitted and saved only if none has been saved yet. The probability
+    table is published with the probability as DECIMAL(5,4).
     """
     rm = _risk(spark, landing_dir)
     wh = rm.wh
-    saved = rm.save(location or wh.location("risk_model"))
-    scores = score_panel(wh.panel, saved, rm.features)
+    saved = rm.saved_params(location)
+    if saved is None:
+        saved = rm.save(location or wh.location("risk_model"))
+    scores = materialize(score_panel(wh.model_panel, saved, rm.features), "risk-history")
     published = scores.select("area", "obs_date", to_decimal_half_up("predicted_probability", 5, 4).alias("predicted_probability"))
     replace_table(published, wh.location("fact_recession_probability"))
     return scores
@@ -262,17 +269,24 @@ def score_panel(panel_df: DataFrame, params: DataFrame, features: Sequence[str])
     return scored.select("area", F.col("month_end").alias("obs_date"), F.col("probability").alias("predicted_probability"))
 
 
+def _risk_readings(wh: Warehouse) -> DataFrame:
+    """The rows of ``score_history``, without writing a model or a published table."""
+    rm = RiskModel(wh, presets.FINAL_FEATURES)
+    saved = rm.saved_params()
+    return score_panel(wh.model_panel, rm.params if saved is None else saved, rm.features)
+
+
 def current_risk(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The newest risk reading of each area."""
-    hist = score_history(spark, landing_dir)
+    hist = _risk_readings(Warehouse(spark, landing_dir))
     newest = hist.groupBy("area").agg(F.max_by(F.struct("obs_date", "predicted_probability"), "obs_date").alias("_n"))
     return newest.select("area", "_n.obs_date", "_n.predicted_probability")
 
 
 def risk_overlay(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Monthly risk readings tagged with their area's episode, for shading."""
-    hist = score_history(spark, landing_dir)
     wh = Warehouse(spark, landing_dir, as_of)
+    hist = _risk_readings(wh)
     tagged = regimes.regime_overlay(hist, wh.episodes, "obs_date")
     return tagged.select("area", "obs_date", "predicted_probability", "episode_number", "state")
 

@@ -61,6 +61,8 @@ def warehouse_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     for step, job in STEPS:
         if step in done:
+            if job is views.publish_views:  # views last as long as a session: a resumed refresh needs them again
+                views.register_views(spark, landing_dir)
             continue
         rows = job(spark, landing_dir).count()
         spark.createDataFrame([(refresh_id, step, int(rows), True)], LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)

@@ -1,6 +1,7 @@
 """Warehouse tables and file exchange: replace, guarded append, CSV in and out.
 
-Tables are Parquet folders. ``replace_table`` gives rerun-safe publication;
+Tables are Parquet folders. ``replace_table`` publishes each version in a folder of
+its own, so reruns add no duplicates and results already read stay readable;
 ``append_with_key_guard`` reproduces a keyed table's all-or-nothing insert of
 a batch. Every write is done by Spark's parallel writers; nothing passes
 through the driver.
@@ -9,6 +10,8 @@ through the driver.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from pyspark.sql import types as T
 from cyclelens.session import warehouse_root
 
 
+VERSION_PREFIX = "version-"
+
+
 def dataset_root(spark: SparkSession, landing_dir: str) -> str:
     """Warehouse folder for the tables built from one landing folder."""
     tag = hashlib.sha1(landing_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -31,22 +37,43 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
-def replace_table(df: DataFrame, location: str, sort_within: list[str] | None = None) -> None:
-    """Create the table if absent and replace its contents, so a rerun adds no duplicates.
+def _newest_version(spark: SparkSession, location: str) -> str | None:
+    """The newest completely written version of a published table, or None if it has none."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [str(s.getPath().getName()) for s in fs.listStatus(path) if s.isDirectory()]
+    for name in sorted((n for n in names if n.startswith(VERSION_PREFIX)), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{location}/{name}/_SUCCESS")):
+            return f"{location}/{name}"
+    return None
+
+
+def replace_table(df: DataFrame, location: str, sort_within: list[str] | None = None) -> DataFrame:
+    """Publish ``df`` as the table's new contents and return the table as written.
+
+    Every publication is a new version folder, which readers see once it is complete. Results
+    read from an earlier version stay valid, and jobs that publish the same table side by side
+    do not disturb each other; the last to start writing wins.
 
     ``sort_within`` orders rows inside each written file (no shuffle), so the
     Parquet row-group statistics let readers skip data on those columns.
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    df.write.mode("overwrite").parquet(location)
+    version = f"{location.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def read_table(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest version of a published table, or a plain Parquet folder."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(location)
+    return reader.parquet(_newest_version(spark, location) or location)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -71,10 +98,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-class KeyConflict(Exception):
-    """A batch carried a key that the keyed table already holds."""
-
-
 def append_with_key_guard(spark: SparkSession, batch: DataFrame, location: str, key: list[str]) -> bool:
     """Append ``batch`` to the table at ``location`` unless one of its keys is present.
 
