@@ -5,12 +5,14 @@ Reads tokenizer files with lower-casing, white-space-free words and an end-of-wo
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -179,22 +181,43 @@ class Tokenizer:
         be text become the replacement character.
         """
         decoder = _utf8_decoder()
+        waiting = False
+        whole = self._whole
         for i in ids:
+            text = whole[i]
+            if text is not None and not waiting:
+                yield text
+                continue
             token = self.tokens[i]
             if token in self.special:
                 yield decoder.decode(b"", final=True) + token + " "
                 decoder.reset()
+                waiting = False
                 continue
-            ends = bool(self.suffix) and token.endswith(self.suffix)
-            yield decoder.decode(bytes(map(_byte_of().__getitem__, token.removesuffix(self.suffix) if ends else token)), final=ends)
-            if ends:
-                yield " "
+            data, ends = self._bytes(token)
+            yield decoder.decode(data, final=ends) + (" " if ends else "")
+            waiting = not ends and bool(decoder.getstate()[0])
         yield decoder.decode(b"", final=True)
 
+    def _bytes(self, token: str) -> tuple[bytes, bool]:
+        """The bytes that a token stands for, and whether it ends a word."""
+        ends = bool(self.suffix) and token.endswith(self.suffix)
+        return bytes(map(_byte_of().__getitem__, token.removesuffix(self.suffix) if ends else token)), ends
+
+    @cached_property
+    def _whole(self) -> dict[int, str | None]:
+        """The text of every token whose bytes are complete characters; None for the others."""
+        found: dict[int, str | None] = {}
+        for i, token in self.tokens.items():
+            data, ends = (token.encode(), True) if token in self.special else self._bytes(token)
+            try:
+                found[i] = data.decode() + (" " if ends else "")
+            except UnicodeDecodeError:
+                found[i] = None
+        return found
 
-def _utf8_decoder():
-    import codecs
 
+def _utf8_decoder() -> codecs.IncrementalDecoder:
     return codecs.getincrementaldecoder("utf-8")("replace")
 
 
@@ -237,8 +260,12 @@ def encode_text(text: Column, path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(path)
         for texts in batches:
-            ids = [[int(i) for i in tokenizer.encode(t)[0].split()] for t in texts]
-            yield pd.DataFrame({"ids": ids, "text": ["".join(tokenizer.decode(i)).rstrip(" ") for i in ids]})
+            ids, decoded = [], []
+            for t in texts:
+                own = np.array(tokenizer.encode(t)[0].split(), dtype=np.int32)
+                ids.append(own)
+                decoded.append("".join(tokenizer.decode(own.tolist())).rstrip(" "))
+            yield pd.DataFrame({"ids": ids, "text": decoded})
 
     return encode(text)
 
