@@ -45,7 +45,7 @@ def test_a_fit_that_does_not_converge_is_an_error(spark):
 
 def test_scoring_uses_the_saved_model(spark, monkeypatch):
     """With a saved model, no scoring job fits again, and the newest reading is the last one published."""
-    landing = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    landing = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     modelling.fit_risk_model(spark, landing)
 
     def refuse(*args, **kwargs):
