@@ -2,72 +2,109 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LONG_LINE = 100
+
 
 def _line_keys(text: Column) -> Column:
     """A hash of every line's trimmed text, in order."""
     return F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(F.trim(line)))
 
 
-def line_uses(docs: DataFrame, text: str, site: str, min_chars: int) -> DataFrame:
-    """One row per line of at least ``min_chars`` characters: its hash, site and surroundings."""
-    lines = F.transform(F.split(F.col(text), "\n", -1), F.trim)
-    # get() gives null before the first and after the last line.
-    around = lambda keys, i: F.xxhash64(F.get(keys, i - 1), F.get(keys, i + 1))
-    keys = F.col("keys")
+def _text_key(text: str) -> Column:
+    return F.xxhash64(text, F.length(text))
+
+
+def shared_lines(docs: DataFrame, text: str, site: str, min_sites: int) -> DataFrame:
+    """Hashes of the lines, blank ones aside, that ``min_sites`` sites or more print."""
+    lines = F.transform(F.filter(F.split(F.col(text), "\n", -1), lambda x: x.rlike(r"\S")), lambda x: F.xxhash64(F.trim(x)))
     return (
-        docs.select(F.col(site).cast("string").alias("site"), lines.alias("lines"))
-        .withColumn("keys", F.transform("lines", lambda x: F.xxhash64(x)))
-        .select(
-            "site",
-            F.explode(
-                F.filter(
-                    F.transform("lines", lambda x, i: F.when(F.length(x) >= min_chars, F.struct(F.get(keys, i).alias("line"), around(keys, i).alias("around")))),
-                    lambda x: x.isNotNull(),
-                )
-            ).alias("use"),
-        )
-        .select("site", "use.line", "use.around")
+        docs.where(F.col(site).isNotNull())
+        .select(F.xxhash64(F.col(site).cast("string")).alias("site"), F.explode(F.array_distinct(lines)).alias("line"))
+        .distinct()
+        .groupBy("line")
+        .count()
+        .where(F.col("count") >= min_sites)
+        .select("line")
     )
 
 
+def _lines_found(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """(_text_key, _found): for each text with any of the ``wanted`` lines, those that it has."""
+    return (
+        docs.where(F.col(text).isNotNull())
+        .select(_text_key(text).alias("_text_key"), F.explode(F.array_distinct(_line_keys(F.col(text)))).alias("line"))
+        .join(wanted, "line", "left_semi")
+        .groupBy("_text_key")
+        .agg(F.collect_set("line").alias("_found"))
+    )
+
+
+def _likeness_key(line: str) -> str:
+    """Equal for most edited copies of a long line: its longest word. A short line stands for itself."""
+    return line if len(line) < LONG_LINE else max(line.split(), key=lambda word: (len(word), word))
+
+
+def line_settings(text: str, keys: list[int], shared: set[int], min_own: float) -> dict[int, str]:
+    """For each shared line of a text, what stands around it: the nearest lines that are not shared.
+
+    ``keys`` holds the hash of every line. Where less than ``min_own`` of the text is its own, it is
+    a copy of another text, and all its lines get one setting, which most such copies have in common.
+    """
+    lines = [(key, line.strip()) for key, line in zip(keys, text.split("\n")) if line.strip()]
+    own = sum(len(line) for key, line in lines if key not in shared)
+    if own == 0 or own < min_own * sum(len(line) for _, line in lines):
+        return dict.fromkeys(shared, f"copy {min(shared)}")
+    before: dict[int, str] = {}
+    waiting: list[int] = []
+    settings: dict[int, str] = {}
+    last = ""
+    for key, line in [*lines, (None, "")]:
+        if key in shared:
+            if key not in before:
+                before[key] = last
+                waiting.append(key)
+            continue
+        last = _likeness_key(line) if line else ""
+        for key in waiting:
+            settings[key] = f"{before[key]}\n{last}"
+        waiting.clear()
+    return settings
+
+
 def boilerplate_lines(
-    docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = 8, min_chars: int = 16, min_variety: float = 0.5, lg_k: int = 10
+    docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = 8, min_variety: float = 0.5, min_own: float = 0.2
 ) -> DataFrame:
-    """Hashes of lines found on ``min_sites`` sites or more, each time among different neighbours.
+    """Hashes of lines found on ``min_sites`` sites or more, in as many different settings at least.
 
-    HyperLogLog sketches of the sites and of the surroundings are built per line and merged by
-    the aggregation, so a line on every page costs no more than its sketch. A line whose estimate
-    lies near a threshold is counted exactly. ``min_variety`` is the share of a line's uses with
-    surroundings of their own: copies of a whole document repeat the surroundings too, and their
-    lines are left to document deduplication.
+    A line's setting is the nearest text around it that is not itself shared by many sites, so all
+    lines of a longer notice count alike. ``min_variety`` is the least share of settings among the
+    different texts with the line. Copies of a text count once, and edited copies mostly have their
+    setting in common: lines of copied documents are left to document deduplication.
     """
-    uses = line_uses(docs, text, site, min_chars)
-    sketched = (
-        uses.groupBy("line")
-        .agg(
-            F.count("*").alias("uses"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("around", lg_k)).alias("settings"),
-        )
-        .where(F.col("uses") >= min_sites)
-    )
-    # Four standard errors of a sketch with 2^lg_k registers, and one for rounding.
-    slack = 4 * 1.04 / 2 ** (lg_k / 2)
-    variety = F.col("settings") / F.col("uses")
-    far_above = (F.col("sites") * (1 - slack) - 1 >= min_sites) & (variety * (1 - slack) >= min_variety)
-    far_below = (F.col("sites") * (1 + slack) + 1 < min_sites) | (variety * (1 + slack) < min_variety)
-    sketched = sketched.select("line", F.when(far_above, True).when(far_below, False).alias("clear"))
-    near = sketched.where(F.col("clear").isNull()).select("line")
-    exact = (
-        uses.join(near, "line", "left_semi")
+
+    @F.pandas_udf("array<struct<line:bigint,around:string>>")
+    def settings(texts: pd.Series, keys: pd.Series, shared: pd.Series) -> pd.Series:
+        found = (line_settings(t, k.tolist(), set(s.tolist()), min_own) for t, k, s in zip(texts, keys, shared))
+        return pd.Series([[{"line": line, "around": around} for line, around in f.items()] for f in found])
+
+    found = _lines_found(docs, text, shared_lines(docs, text, site, min_sites))
+    return (
+        docs.select(F.col(text).alias("_text"), _text_key(text).alias("_text_key"))
+        .join(found, "_text_key")
+        .select("_text_key", F.explode(settings("_text", _line_keys(F.col("_text")), "_found")).alias("use"))
+        .select("_text_key", "use.line", F.xxhash64("use.around").alias("around"))
+        .distinct()
+        .groupBy("line", "around")
+        .count()
         .groupBy("line")
-        .agg(F.count("*").alias("uses"), F.countDistinct("site").alias("sites"), F.countDistinct("around").alias("settings"))
-        .where((F.col("sites") >= min_sites) & (F.col("settings") >= F.col("uses") * min_variety))
+        .agg(F.sum("count").alias("texts"), F.count("*").alias("settings"))
+        .where((F.col("settings") >= min_sites) & (F.col("settings") >= F.col("texts") * min_variety))
+        .select("line")
     )
-    return sketched.where("clear").select("line").union(exact.select("line"))
 
 
 def drop_boilerplate_lines(docs: DataFrame, boilerplate: DataFrame, text: str = "text") -> DataFrame:
@@ -77,18 +114,11 @@ def drop_boilerplate_lines(docs: DataFrame, boilerplate: DataFrame, text: str =
     boilerplate only becomes empty; no row is dropped. Rows are matched by their text, so rows
     with equal or missing ids are handled alike.
     """
-    own = F.xxhash64(text, F.length(text))
-    found = (
-        docs.where(F.col(text).isNotNull())
-        .select(own.alias("_text_key"), F.explode(F.array_distinct(_line_keys(F.col(text)))).alias("line"))
-        .join(boilerplate, "line", "left_semi")
-        .groupBy("_text_key")
-        .agg(F.collect_set("line").alias("_found"))
-    )
+    found = _lines_found(docs, text, boilerplate)
     lines = F.split(F.col(text), "\n", -1)
     kept = F.filter(lines, lambda x: ~F.array_contains("_found", F.xxhash64(F.trim(x))))
     return (
-        docs.withColumn("_text_key", own)
+        docs.withColumn("_text_key", _text_key(text))
         .join(found, "_text_key", "left")
         .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
         .withColumn("lines_removed", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("int"))

@@ -50,6 +50,21 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert len(got) == len(docs)
 
 
+def test_whole_notices_go_beside_a_large_group_of_copies(spark):
+    # Made-up texts: a notice of two lines, one of them short, at the start or the end.
+    notice = "Read on.\nAll rights are reserved here."
+    own = lambda i: f"own line of text number {i}\nthe last line of number {i}"
+    docs = [(i, f"{notice}\n{own(i)}" if i % 2 else f"{own(i)}\n{notice}", f"s{i % 12}") for i in range(24)]
+    docs += [(100 + i, f"a copied first line of text\na copied last line\n{notice}", f"s{i % 12}") for i in range(200)]
+    # Edited copies: each has one long line that differs by a word.
+    docs += [(400 + i, f"this line is in all edited copies\n{'many words of an extraordinary line ' * 4} w{i}\nand so is this", f"s{i % 12}") for i in range(24)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r for r in lines.drop_boilerplate_lines(df, lines.boilerplate_lines(df)).collect()}
+    assert all(got[i]["text"] == own(i) and got[i]["lines_removed"] == 2 for i in range(24))
+    assert got[150]["text"] == "a copied first line of text\na copied last line"
+    assert all(got[400 + i]["lines_removed"] == 0 for i in range(24))
+
+
 def test_mixture_stays_within_one_block_of_its_targets(spark):
     weights = {"a": 0.6, "b": 0.3, "c": 0.1}
     rows = [(i, s) for i, s in enumerate("a" * 600 + "b" * 300 + "c" * 100)]
