@@ -1,71 +1,68 @@
 """Interleave sources so that every stretch of the corpus holds them in their target weights.
 
-Each source is cut into blocks of documents. Block j of a source with weight w may not start
-before slot floor((j - 1) / w) and is due by slot ceil(j / w). Filling each slot with the
-released block that is due first keeps every source less than one block from its ideal share.
+Each source is cut into blocks of documents, and every block gets a slot in the corpus. A binary
+tree joins the two lightest sources or groups again and again. At each node, slots are dealt to its
+two sides in proportion to their weights, rounded on the running total, so no rounding adds up. A
+block's slot follows from its number alone, by exact integer arithmetic on its way up the tree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import heapq
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 NO_SOURCE = "(none)"
+UNITS = 1 << 30  # all weights together, in whole units
+PATH = "array<struct<whole:bigint,part:bigint,early:int>>"
 
 
-def frame_of_slots(shares: DataFrame) -> DataFrame:
-    """Earliest-deadline-first schedule of one frame: (slot, source, turn), one row per slot.
+def target_shares(counts: dict[str, int], slots: int, temperature: float, weights: dict[str, float] | None) -> dict[str, float]:
+    """Each source's share of the corpus: the given ``weights``, or document counts to the power 1 / ``temperature``.
 
-    ``shares`` holds one row per source with its whole number of slots in a frame, ``quota``. The pattern repeats after each frame, so its size does not depend
-    on the data. Ties go to the smaller deadline, then the smaller source name.
+    Sources without a weight share one slot in ``slots`` between them, so that their rows have a place.
+    """
+    weight = {s: float(n ** (1.0 / temperature) if weights is None else weights.get(s, 0.0)) for s, n in counts.items()}
+    total = sum(weight.values()) or 1.0
+    left_out = sum(not w for w in weight.values())
+    return {s: w / total if w else 1.0 / slots / left_out for s, w in weight.items()}
+
+
+def tree_paths(shares: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """Each source's way from its leaf to the root: (weight of the node, weight of the side below, whether that is dealt first)."""
+    whole = sum(shares.values())
+    # A number after the weight settles ties, by name among the sources.
+    groups = [(max(1, round(shares[s] / whole * UNITS)), i, s) for i, s in enumerate(sorted(shares))]
+    heapq.heapify(groups)
+    above: dict = {}
+    for joined in range(len(groups), 2 * len(groups) - 1):
+        light, heavy = heapq.heappop(groups), heapq.heappop(groups)
+        weight = light[0] + heavy[0]
+        above[light[1]], above[heavy[1]] = (joined, (weight, light[0], 0)), (joined, (weight, heavy[0], 1))
+        heapq.heappush(groups, (weight, joined, None))
+    paths = {}
+    for node, source in enumerate(sorted(shares)):
+        steps = paths[source] = []
+        while node in above:
+            node, step = above[node]
+            steps.append(step)
+    return paths
+
+
+def slot_of(block: Column, path: Column) -> Column:
+    """The slot of a source's block, from the block's number and the source's path.
+
+    Of a node's first t slots, the side dealt first has t * part / whole, rounded, and the other
+    side the rest. Block j of a side is where that count reaches j + 1.
     """
-    sources = F.array_sort(F.collect_list(F.struct("source", "quota"))).alias("sources")
-    begun = F.transform("sources", lambda s: F.lit(0))
-    slots = F.aggregate("sources", F.lit(0), lambda n, s: n + s["quota"])
-
-    def fill(state, t):
-        # Integer arithmetic: release floor(done * slots / quota), deadline ceil((done + 1) * slots / quota).
-        due = F.transform(
-            F.arrays_zip(F.col("sources").alias("s"), state["done"].alias("done")),
-            lambda x, i: F.struct(
-                F.ceil((x["done"] + 1) * slots / x["s"]["quota"]).alias("deadline"),
-                i.alias("i"),
-                F.floor(x["done"] * slots / x["s"]["quota"]).alias("release"),
-            ),
-        )
-        chosen = F.array_min(F.filter(due, lambda x: x["release"] <= t))["i"]
-        return F.struct(
-            F.transform(state["done"], lambda n, i: n + (i == chosen).cast("int")).alias("done"),
-            F.array_append(
-                state["order"],
-                F.struct(t.alias("slot"), F.get(F.col("sources"), chosen)["source"].alias("source"), F.get(state["done"], chosen).alias("turn")),
-            ).alias("order"),
-        )
-
-    empty = F.array().cast("array<struct<slot:int,source:string,turn:int>>")
-    order = F.aggregate(
-        F.sequence(F.lit(0), slots - 1), F.struct(begun.alias("done"), empty.alias("order")), fill, lambda s: s["order"]
-    )
-    return shares.agg(sources).where(F.size("sources") > 0).select(F.inline(order))
-
 
-def target_shares(counts: DataFrame, slots: int, temperature: float, weights: dict[str, float] | None) -> DataFrame:
-    """(source, quota, slots): whole slots per source, and the length of a frame that they add up to.
+    def up(j: Column, x: Column) -> Column:
+        ahead = (2 * j + 1).cast("decimal(20,0)") * x["whole"].cast("decimal(12,0)") - x["early"]
+        return F.call_function("div", ahead, (2 * x["part"]).cast("decimal(12,0)"))
 
-    Targets are the given ``weights``, or document counts to the power 1 / temperature, in units of
-    1 / ``slots``. Every source gets one slot at least, so a frame may be a little longer or shorter.
-    """
-    if weights is None:
-        weight = F.pow("n", F.lit(1.0 / temperature))
-    else:
-        named = [F.when(F.col("source") == s, F.lit(float(w))) for s, w in weights.items()]
-        weight = F.coalesce(*named, F.lit(0.0))
-    whole = Window.partitionBy()
-    weighed = counts.withColumn("weight", weight)
-    share = F.coalesce(F.try_divide("weight", F.sum("weight").over(whole)), F.lit(0.0))
-    quotas = weighed.withColumn("quota", F.greatest(F.lit(1), F.round(share * slots)).cast("int"))
-    return quotas.select("source", "quota", F.sum("quota").over(whole).cast("int").alias("slots"))
+    return F.aggregate(path, block.cast("bigint"), up)
 
 
 def mix_sources(
@@ -79,10 +76,11 @@ def mix_sources(
 ) -> DataFrame:
     """Add ``mix_block`` (the slot of the row's block) and ``mix_row`` (its place in the block).
 
-    Read in that order, the corpus holds each source in its target weight to within one block,
-    as long as no source has run out; later stretches hold what is left, and no row is dropped
-    or repeated. ``weights`` names the targets; without it, shares follow document counts to the
-    power 1 / ``temperature``. Rows without a source form a source of their own. Rows of a source
+    Read in that order, any first part of the corpus, however long, holds each source in its target
+    weight to within two blocks (within one for most weights), as long as no source has run out;
+    later stretches hold what is left, and no row is dropped or repeated. ``weights`` names the
+    targets; without it, shares follow document counts to the power 1 / ``temperature``. Sources
+    that ``weights`` leaves out share one slot in ``slots``. Rows without a source form a source of their own. Rows of a source
     are shuffled by a hash of their id; equal rows tie and take neighbouring places.
 
     A source of any size is numbered in ``bins`` parts side by side: rows rank within their part,
@@ -95,25 +93,18 @@ def mix_sources(
     parts = keyed.groupBy(F.col("_source").alias("source"), F.col("_bin").alias("bin")).agg(F.count("*").alias("rows"))
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("source", "bin", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
-    shares = target_shares(parts.groupBy("source").agg(F.sum("rows").alias("n")), slots, temperature, weights)
-    turns = (
-        frame_of_slots(shares)
-        .join(shares, "source")
-        .groupBy("source", "quota", "slots")
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "slot"))).alias("turns"))
-    )
+    counts = {r["source"]: r["n"] for r in keyed.groupBy(F.col("_source").alias("source")).agg(F.count("*").alias("n")).collect()}
+    paths = tree_paths(target_shares(counts, slots, temperature, weights))
+    ways = docs.sparkSession.createDataFrame(list(paths.items()), f"_source string, _path {PATH}")
     # One row per source and bin: small, so each is found by a broadcast wherever the sources allow it.
-    places = offsets.join(turns, "source").select(F.col("source").alias("_source"), F.col("bin").alias("_bin"), F.col("offset").alias("_offset"), F.col("quota").alias("_quota"), F.col("slots").alias("_slots"), F.col("turns").alias("_turns"))
+    places = offsets.select(F.col("source").alias("_source"), F.col("bin").alias("_bin"), F.col("offset").alias("_offset")).join(ways, "_source")
     rank = F.row_number().over(Window.partitionBy("_source", "_bin").orderBy("_order", "doc_id")) - 1
     number = F.col("_offset") + F.col("_rank")
-    block = F.floor(number / block_rows)
-    slot = F.get("_turns", (F.col("_block") % F.col("_quota")).cast("int"))["slot"]
     return (
         keyed.withColumn("_rank", rank)
         .join(places, ["_source", "_bin"])
-        .withColumn("_block", block)
         .withColumns({
-            "mix_block": (F.floor(F.col("_block") / F.col("_quota")) * F.col("_slots") + slot).cast("long"),
+            "mix_block": slot_of(F.floor(number / block_rows), F.col("_path")),
             "mix_row": (number % block_rows).cast("int"),
         })
         .select(*docs.columns, "mix_block", "mix_row")

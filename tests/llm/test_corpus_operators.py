@@ -79,6 +79,20 @@ def test_mixture_stays_within_one_block_of_its_targets(spark):
         assert all(abs(seen[s] - quota[s] * (slot + 1)) < 1 for s in weights)
 
 
+def test_mixture_keeps_to_the_given_weights_however_long(spark):
+    # One source as large as half of the 19 others together, with the weights that follow from it.
+    sizes = {"big": 9500, **{f"s{i:02}": 1000 for i in range(19)}}
+    df = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
+    order = {r["mix_block"]: r["source"] for r in mixing.mix_sources(df, block_rows=1, slots=100, bins=4).collect()}
+    assert len(order) == sum(sizes.values())
+    total = sum(n**0.5 for n in sizes.values())
+    seen = defaultdict(int)
+    # Until the first source runs out, every slot is taken.
+    for slot in range(20000):
+        seen[order[slot]] += 1
+        assert all(abs(seen[s] - n**0.5 / total * (slot + 1)) < 1 for s, n in sizes.items())
+
+
 def test_mixture_handles_missing_sources_and_no_rows(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "a")], "doc_id long, source string")
     assert mixing.in_mixed_order(df).count() == 3
