@@ -62,6 +62,21 @@ def test_page_keeps_the_article_only(spark):
     assert (got[20], got[21], got[22]) == ("", "", "plain < text")
 
 
+def test_what_articles_of_a_large_site_share_stays(spark):
+    # Made-up recipes: some share an ingredient, a table cell or a heading, and all of them a notice.
+    notice = "<div><p>Buy our book today</p></div>"
+    marked = lambda i: f"{notice}<div><article><h2>Dish {i}</h2><ul><li>Salt</li><li>Item {i}</li></ul><table><tr><td>0</td><td>{i}</td></tr></table></article></div>"
+    plain = lambda i: f"{notice}<h2>{'Method' if i % 5 == 0 else f'Way {i}'}</h2><p>Stir {i} times</p>"
+    again = lambda i: f"<div><article><p>The same story</p></article></div><div><p>Seen {i} times</p></div>"
+    rows = [(i, "http://a.example/", marked(i)) for i in range(60)] + [(100 + i, "http://b.example/", plain(i)) for i in range(60)]
+    rows += [(200 + i, "http://c.example/", again(i)) for i in range(12)]
+    df = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.main_text(df, pages.site_templates(df)).collect()}
+    assert got[7] == "Dish 7\n\nSalt\n\nItem 7\n\n0\n\n7"
+    assert got[105] == "Method\n\nStir 5 times"
+    assert got[203] == "The same story"
+
+
 def test_quality_is_learned_and_defined_for_odd_texts(spark):
     good = [(i, "the quick fox reads a long book " * (1 + i % 3), 1) for i in range(40)]
     bad = [(100 + i, "WIN$$$ now!!! " * (1 + i % 4), 0) for i in range(40)]
