@@ -14,17 +14,21 @@ KINDS = (
     ("access", r"(AKIA[A-Z0-9]+)", 20, 1),
     ("hex", r"((?<![0-9a-f])[0-9a-f]{24,})", 24, 1),
 )
-# Runs long enough to hold a key; a lookahead leaves out plain words, which have no digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Words of placeholders, and rows of the alphabet or digits: they end a run, and what stands beside them counts alone.
+PLACEHOLDER = "(?i:example|placeholder|xxxx|abcdefgh|01234567)"
+# Runs long enough to hold a key. An equals sign is padding at the end; elsewhere it parts a name from its value.
+CANDIDATE = (
+    rf"(?:(?<![A-Za-z0-9+/_-])|(?=[A-Za-z0-9+/_-]{{20}})(?<={PLACEHOLDER}))"
+    rf"(?:(?!{PLACEHOLDER})[A-Za-z0-9+/_-]){{20,}}={{0,2}}"
+)
 WINDOW = 20
-# Bits per character a window must reach, by the characters its run is made of.
-MIN_ENTROPY = (("^[0-9]+$", 4.0), ("^[0-9a-fA-F-]+$", 3.0), ("^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.6), ("", 3.8))
-# Harmless runs: UUIDs, dates and times, placeholders, alphabets, paths of words.
+# Bits per character a window must reach, by the characters its run is made of. Twenty random digits have about 3.
+MIN_ENTROPY = (("^[0-9]+$", 2.8), ("^[0-9a-fA-F-]+$", 3.0), ("^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.6), ("", 3.8))
+# Runs that are harmless as a whole: UUIDs, dates and times, words joined by signs.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"|(?i:example|placeholder|xxxx|abcdefgh|01234567)"
-    r"|^/?([A-Za-z]+[/_=-])+[0-9]{0,4}$"
+    r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-]?[0-9]{2}){0,3}([+-][0-9]{2,4}|[_-]?[0-9]{1,9})?Z?$"
+    r"|^[/_+-]*([A-Z]?[a-z]+|[A-Z]+)([/_+-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))+[/_+-]*$"
 )
 
 

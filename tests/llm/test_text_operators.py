@@ -135,6 +135,26 @@ def test_secrets_match_plain_patterns_and_entropy(spark):
     assert got[7] == ["entropy:4:31"] and got[8] == []
 
 
+def test_entropy_finds_keys_of_any_characters_beside_harmless_words(spark):
+    # Credentials made up for the test.
+    key = "q7Zp0LkR3vXw9TnB5yHc2"
+    texts = {
+        f"example_key={key}": f"entropy:12:{12 + len(key)}",
+        f"example{key}": f"entropy:7:{7 + len(key)}",
+        f"2024-01-02-{key}": None,
+        "qhZpgLkRbvXwfTnBsyHc": "entropy:0:20",
+        "83920174650291837465": "entropy:0:20",
+        "2024-01-02-10-11-12-123": "",
+        "/home/reader/books/about-typography/2024": "",
+        "internationalisations": "",
+        "00000000000000000000": "",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r["text"]: r["s"] for r in secrets.find_secrets(df).select("text", secrets.span_list(F.col("secrets")).alias("s")).collect()}
+    assert got.pop(f"2024-01-02-{key}").endswith(f":{11 + len(key)}")
+    assert got == {t: s for t, s in texts.items() if s is not None}
+
+
 def test_sliding_entropy_equals_counting_anew(spark):
     run = "aaaaabbbbbcccccdddddq7Zp0LkR3vXw9TnB5yHc2aaaaaaaaaaaaaaaaaaaa"
     entropy = lambda w: -sum(w.count(c) / len(w) * math.log2(w.count(c) / len(w)) for c in set(w))
