@@ -119,34 +119,71 @@ def compare_texts(text: Column, *others: Column) -> Column:
     return compare(text, *others)
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", min_likeness: float = 0.8, bands: int = 24, width: int = 8) -> DataFrame:
+def _best_in_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """For each text on the left, the most alike one on the right with a smaller key."""
+    others = list(zip(right["key"], right["print"]))
+    found = []
+    for key, own in zip(left["key"], left["print"]):
+        best = max(((likeness(own, other), -k) for k, other in others if k < key), default=None)
+        if best:
+            found.append((key, -best[1], best[0]))
+    return pd.DataFrame(found, columns=["key", "copy_of", "likeness"])
+
+
+def near_copies(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", min_likeness: float = 0.8, bands: int = 24, width: int = 8, block_rows: int = 200
+) -> DataFrame:
     """(key, copy_of, likeness): texts that are near copies of another text with a smaller key.
 
-    Each band samples ``width`` places of the two longest stretches; texts that agree on a band are
-    compared with the smallest key of that band only, so a group of any size costs one comparison
-    per text and band. Each text is listed once, with its best match. Texts without a match, and
+    Each band samples ``width`` places of two neighbouring stretches: the two longest ones, and the
+    two before the last, which a slightly shorter text has as its longest. Texts that agree on a band
+    are compared with the band's smallest key first, which settles a group of copies at one comparison
+    per text. A text that is unlike it is compared with all others of the band, in blocks of about
+    ``block_rows`` texts. Each text is listed once, with its best match. Texts without a match, and
     null or empty texts, are not listed.
     """
-    own = docs.select(F.col(key), compare_texts(F.col(text))["fingerprint"].alias("print")).where("print != ''")
-    # The band's places lie relative to the fingerprint's end; texts of like length share its size.
+    own = docs.select(F.col(key).alias("key"), compare_texts(F.col(text))["fingerprint"].alias("print")).where("print != ''")
     rng = np.random.default_rng(21)
     last = 2 * SAMPLES
-    letters = lambda places: F.concat(*[F.substr("print", F.greatest(F.lit(1), F.length("print") - last + int(p)), F.lit(1)) for p in places])
-    keys = F.array(*[F.xxhash64(F.lit(b), F.length("print"), letters(rng.integers(1, last + 1, width))) for b in range(bands)])
-    banded = own.select(key, F.explode(keys).alias("band"))
-    first = banded.groupBy("band").agg(F.min(key).alias("copy_of"))
-    pairs = banded.join(first, "band").where(F.col(key) > F.col("copy_of")).select(key, "copy_of").distinct()
+    places = [rng.integers(1, last + 1, width) for _ in range(bands)]
+
+    def keys(end):
+        letters = lambda b: F.concat(*[F.substr("print", F.greatest(F.lit(1), end - last + int(p)), F.lit(1)) for p in places[b]])
+        return [F.when(end > 0, F.xxhash64(F.lit(b), end, letters(b))) for b in range(bands)]
+
+    ends = F.length("print"), F.length("print") - SAMPLES
+    banded = own.select("key", F.explode(F.array_distinct(F.array_compact(F.array(*keys(ends[0]), *keys(ends[1]))))).alias("band"))
+    sizes = banded.groupBy("band").agg(F.min("key").alias("copy_of"), F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"), F.count("*").alias("texts")).where("texts > 1")
+    pairs = banded.join(sizes, "band").where(F.col("key") > F.col("copy_of")).select("key", "copy_of").distinct()
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype=float)
 
-    return (
-        pairs.join(own, key)
-        .join(own.select(F.col(key).alias("copy_of"), F.col("print").alias("first_print")), "copy_of")
-        .select(key, "copy_of", alike("print", "first_print").alias("likeness"))
+    with_first = (
+        pairs.join(own, "key")
+        .join(own.select(F.col("key").alias("copy_of"), F.col("print").alias("first_print")), "copy_of")
+        .select("key", "copy_of", alike("print", "first_print").alias("likeness"))
         .where(F.col("likeness") >= min_likeness)
-        .groupBy(key)
+    )
+    # In a band of two, the first comparison was the only one.
+    open_rows = banded.join(sizes.where("texts > 2"), "band").where(F.col("key") > F.col("copy_of")).join(with_first.select("key"), "key", "left_anti")
+    block = F.pmod(F.xxhash64("key"), "blocks").cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = open_rows.select("key", "band", block.alias("mine"), every.alias("other")).join(own, "key")
+    right = (
+        banded.join(sizes, "band")
+        .join(open_rows.select("band"), "band", "left_semi")
+        .select("key", "band", every.alias("mine"), block.alias("other"))
+        .join(own, "key")
+    )
+    kind = own.schema["key"].dataType.simpleString()
+    by = ["band", "mine", "other"]
+    # Both sides come from the same rows; toDF gives the columns of one of them an identity of their own.
+    in_blocks = left.groupBy(*by).cogroup(right.toDF(*right.columns).groupBy(*by)).applyInPandas(_best_in_block, f"key {kind}, copy_of {kind}, likeness double")
+    return (
+        with_first.union(in_blocks.where(F.col("likeness") >= min_likeness))
+        .groupBy("key")
         .agg(F.max_by(F.struct("copy_of", "likeness"), F.struct("likeness", -F.col("copy_of"))).alias("best"))
-        .select(key, "best.copy_of", "best.likeness")
+        .select(F.col("key").alias(key), "best.copy_of", "best.likeness")
     )

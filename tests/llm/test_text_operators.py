@@ -114,6 +114,20 @@ def test_near_copies_are_listed_once(spark):
     assert got == {2: 1, 5: 1}
 
 
+def test_near_copies_are_found_in_crowded_bands_and_across_lengths(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("abcdefghijklmnop ") for _ in range(600)) for _ in range(30)]
+    # With bands of one letter, many unlike texts share a band with each pair of copies.
+    crowded = spark.createDataFrame([*enumerate(texts), *((100 + i, t) for i, t in enumerate(texts))], "doc_id int, text string")
+    got = {r["doc_id"]: r["copy_of"] for r in fingerprints.near_copies(crowded, bands=2, width=1, block_rows=5).collect()}
+    assert got == {100 + i: i for i in range(30)}
+    # The shortest start of a text that reaches into a further stretch, and the same without its last letter.
+    sizes = [len(f) for f in fingerprints.fingerprints([texts[0][:n] for n in range(300, 600)])]
+    n = 300 + next(i for i in range(1, 300) if sizes[i] > sizes[i - 1])
+    df = spark.createDataFrame([(1, texts[0][:n]), (2, texts[0][: n - 1])], "doc_id int, text string")
+    assert [(r["doc_id"], r["copy_of"]) for r in fingerprints.near_copies(df).collect()] == [(2, 1)]
+
+
 # Credentials made up for the test.
 SECRET_TEXTS = [
     'x password = "hunter22" y', "token=token:abcdef1", "api_key:abc", "é😀 AKIA" + "Q" * 16, "f" * 23 + " " + "0a" * 12, None, "",
