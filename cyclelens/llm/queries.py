@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelens.llm import bpe, language, lines, minhash, mixing, pages, quality, secrets, vectors
+from cyclelens.llm import bpe, divergence, language, lines, minhash, mixing, neighbours, pages, quality, secrets, vectors
 from cyclelens.session import materialize
 
 TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +96,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.span_list(known).cast("binary"), 256).alias("base_sha256"),
         secrets.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def vocabulary_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their vocabulary, and by which terms."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    return neighbours.nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
