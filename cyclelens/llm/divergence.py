@@ -8,11 +8,12 @@ integer arithmetic.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,103 +23,124 @@ from cyclelens.session import materialize
 # Letters stay, A to Z in lower case, and so do all bytes of other alphabets; anything else parts terms.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 SCALE = 1_000_000_000  # shares are whole billionths
-HELD_ENTRIES = 300_000  # counts that a task holds before it hands them on
+CHUNK_BYTES = 1 << 24  # text that a task counts at once
 SENT_PREFIXES = 500_000  # most prefixes that are sent to every task
 CELLS = 1 << 20  # sources times terms in one comparison
 SOURCES = 256  # sources that one comparison sets against all others
 
 
-def terms(text: bytes | None) -> list[bytes]:
-    """The terms of a text in UTF-8, in order."""
-    return (text or b"").translate(LETTERS).split()
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-    return docs.select(named("lang"), named("source"), F.col("text").cast("binary").alias("text"))
-
-
-def _prefixes_of(width: int, passes: Callable[[str, bytes], bool]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts, per language, the documents that hold each prefix of ``width`` bytes."""
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.DataFrame]]:
+    """Rows of one language each, with a bounded amount of text unless a single text is longer."""
+    for batch in batches:
+        batch["text"] = [t or b"" for t in batch["text"]]
+        for lang, rows in batch.groupby("lang"):
+            for _, part in rows.groupby(rows["text"].map(len).cumsum() // CHUNK_BYTES):
+                yield lang, part
+
+
+def _words(texts: pd.Series) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All texts in a row with terms parted by blanks, the start of every term, and the number of its text."""
+    joined = b" ".join(texts).translate(LETTERS)
+    letters = np.frombuffer(b" " + joined, np.uint8) != 32
+    starts = np.flatnonzero(letters[1:] & ~letters[:-1])
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return joined, starts, np.searchsorted(ends, starts, side="right")
+
+
+def _terms(joined: bytes) -> pa.LargeBinaryArray:
+    """The terms of a text in which blanks part them, in order."""
+    data = np.frombuffer(joined, np.uint8)
+    letters = data != 32
+    edges = np.diff(np.concatenate([[False], letters, [False]]).astype(np.int8))
+    lengths = np.flatnonzero(edges < 0) - np.flatnonzero(edges > 0)
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data[letters])])
+
+
+def _first_bytes(joined: bytes, starts: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` bytes of every term, eight at most, as the high bytes of a number; shorter terms end in zeros."""
+    data = np.frombuffer(joined + b" " * 8, np.uint8)
+    number, inside = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
+    for i in range(width):
+        own = data[starts + i]
+        inside &= own != 32
+        number |= (own * inside).astype(np.uint64) << np.uint64(56 - 8 * i)
+    return number
+
+
+def _tally(group: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every distinct group: one of its members, the documents with any, and the members. ``doc`` ascends."""
+    if not len(group):
+        return (np.empty(0, np.int64),) * 3
+    order = np.argsort(group, kind="stable")
+    group, doc = group[order], doc[order]
+    other = np.concatenate([[True], group[1:] != group[:-1]])
+    at = np.flatnonzero(other)
+    docs = np.add.reduceat((other | np.concatenate([[True], doc[1:] != doc[:-1]])).astype(np.int64), at)
+    return order[at], docs, np.diff(at, append=len(group))
+
+
+def _counting(width: int | None, before: int, alive: Broadcast | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Counts the documents with each prefix of ``width`` bytes, or those with each whole term and its uses, by source.
+
+    Terms count if their first ``before`` bytes are in ``alive``; all do if nothing was sent.
+    ``shorter`` holds those bytes.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, Counter] = defaultdict(Counter)
-
-        def hand_on() -> pd.DataFrame:
-            rows = [(lang, prefix, n) for lang, found in held.items() for prefix, n in found.items()]
-            held.clear()
-            return pd.DataFrame(rows, columns=["lang", "prefix", "docs"])
-
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                held[lang].update({t[:width] for t in set(terms(text)) if passes(lang, t)})
-                if len(held[lang]) > HELD_ENTRIES:
-                    yield hand_on()
-        yield hand_on()
+        for lang, rows in _chunks(batches):
+            joined, starts, doc = _words(rows["text"])
+            shorter = _first_bytes(joined, starts, before)
+            stays = np.ones(len(starts), bool) if alive is None else np.isin(shorter, alive.value.get(lang, np.empty(0, np.uint64)))
+            starts, doc, shorter = starts[stays], doc[stays], shorter[stays]
+            if width is not None:
+                prefix = _first_bytes(joined, starts, width)
+                one, docs, _ = _tally(prefix, doc)
+                yield pd.DataFrame({"lang": lang, "shorter": shorter[one].view(np.int64), "prefix": prefix[one].view(np.int64), "docs": docs})
+                continue
+            term = _terms(joined).filter(pa.array(stays)).dictionary_encode()
+            number, known = term.indices.to_numpy().astype(np.int64), np.array([*term.dictionary.to_pylist(), None], object)
+            source, names = pd.factorize(rows["source"])
+            one, docs, uses = _tally(source[doc] * len(known) + number, doc)
+            yield pd.DataFrame({
+                "lang": lang, "shorter": shorter[one].view(np.int64), "source": names.to_numpy()[source[doc[one]]],
+                "term": known[number[one]], "docs": docs, "uses": uses,
+            })
 
     return count
 
 
-def _terms_of(passes: Callable[[str, bytes], bool]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts, per language and source, the documents that hold each term, and its uses."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-        entries = 0
-
-        def hand_on() -> pd.DataFrame:
-            rows = [(*group, term, n, uses[term]) for group, (docs, uses) in held.items() for term, n in docs.items()]
-            held.clear()
-            return pd.DataFrame(rows, columns=["lang", "source", "prefix", "docs", "uses"])
-
-        for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                found = terms(text)
-                wanted = {t for t in set(found) if passes(lang, t)}
-                docs, uses = held[lang, source]
-                entries -= len(docs)
-                docs.update(wanted)
-                uses.update(filter(wanted.__contains__, found))
-                entries += len(docs)
-                if entries > HELD_ENTRIES:
-                    yield hand_on()
-                    entries = 0
-        yield hand_on()
-
-    return count
+def _texts(docs: DataFrame) -> DataFrame:
+    named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+    return docs.select(named("lang"), named("source"), F.col("text").cast("binary").alias("text"))
 
 
-def frequent_terms(docs: DataFrame, min_docs: int = 10, levels: tuple[int, ...] = (2, 4, 8)) -> DataFrame:
+def frequent_terms(docs: DataFrame, min_docs: int = 10, levels: tuple[int, ...] = (4, 8)) -> DataFrame:
     """(lang, source, term, uses): uses of the terms that ``min_docs`` documents of their language hold.
 
-    ``levels`` are the prefix lengths in bytes, shortest first. Prefixes that survive a level are
-    sent to the tasks that count the next one, where they are few enough for that; otherwise the
-    next level's counts are joined with them.
+    ``levels`` are the prefix lengths in bytes, shortest first, eight at most. Prefixes that survive
+    a level are sent to the tasks that count the next one, where they are few enough for that;
+    otherwise the next level's counts are joined with them.
     """
     texts = _texts(docs)
+    enough = F.col("docs") >= min_docs
     known, before = None, 0
     for width in [*levels, None]:
-        passes = lambda lang, term: True
         few = known is not None and known.count() <= SENT_PREFIXES
+        alive = None
         if few:
-            alive: dict[str, set[bytes]] = defaultdict(set)
-            for row in known.toLocalIterator():
-                alive[row["lang"]].add(bytes(row["prefix"]))
-            sent = docs.sparkSession.sparkContext.broadcast(dict(alive))
-            passes = lambda lang, term, sent=sent, before=before: term[:before] in sent.value.get(lang, ())
-        if width is None:
-            counts = texts.mapInPandas(_terms_of(passes), "lang string, source string, prefix binary, docs bigint, uses bigint")
-        else:
-            counts = texts.select("lang", "text").mapInPandas(_prefixes_of(width, passes), "lang string, prefix binary, docs bigint")
+            found = known.toPandas().groupby("lang")["prefix"]
+            alive = docs.sparkSession.sparkContext.broadcast({lang: part.to_numpy(np.int64).view(np.uint64) for lang, part in found})
+        columns = "source string, term binary, docs bigint, uses bigint" if width is None else "prefix bigint, docs bigint"
+        counts = texts.mapInPandas(_counting(width, before, alive), f"lang string, shorter bigint, {columns}")
         if known is not None and not few:
-            shorter = known.select("lang", F.col("prefix").alias("_shorter"))
-            counts = counts.withColumn("_shorter", F.substring("prefix", 1, before)).join(shorter, ["lang", "_shorter"], "left_semi").drop("_shorter")
+            counts = counts.join(known.select("lang", F.col("prefix").alias("shorter")), ["lang", "shorter"], "left_semi")
         if width is not None:
-            known = materialize(counts.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs), "prefixes")
+            known = materialize(counts.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(enough).select("lang", "prefix"), "prefixes")
             before = width
-    counts = materialize(counts.groupBy("lang", "source", "prefix").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")), "terms")
-    kept = counts.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    return counts.join(kept.select("lang", "prefix"), ["lang", "prefix"], "left_semi").select("lang", "source", F.col("prefix").cast("string").alias("term"), "uses")
+    counts = materialize(counts.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")), "terms")
+    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(enough)
+    return counts.join(kept.select("lang", "term"), ["lang", "term"], "left_semi").select("lang", "source", F.col("term").cast("string"), "uses")
 
 
 def _share(uses: Column) -> Column:

@@ -39,9 +39,10 @@ def plain_divergence(docs, min_docs, top):
     return rows
 
 
-@pytest.mark.parametrize("limit, cells, sources", [(500_000, 1 << 20, 256), (3, 8, 2)])
-def test_divergence_equals_plain_counts(spark, monkeypatch, limit, cells, sources):
+@pytest.mark.parametrize("limit, chunk, cells, sources", [(500_000, 1 << 24, 1 << 20, 256), (3, 50, 8, 2)])
+def test_divergence_equals_plain_counts(spark, monkeypatch, limit, chunk, cells, sources):
     monkeypatch.setattr(divergence, "SENT_PREFIXES", limit)
+    monkeypatch.setattr(divergence, "CHUNK_BYTES", chunk)
     monkeypatch.setattr(divergence, "CELLS", cells)
     monkeypatch.setattr(divergence, "SOURCES", sources)
     rng = random.Random(11)
