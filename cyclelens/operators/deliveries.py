@@ -83,3 +83,25 @@ def regime_rows(loaded: DataFrame, regime_code: str) -> DataFrame:
     return loaded.where(F.col("indicator_code") == regime_code).select(
         "area", "obs_date", F.round("value").cast("int").alias("state")
     )
+
+
+def revision_report(macro_obs: DataFrame) -> DataFrame:
+    """Per series: loaded observations, and how far they moved from the value first delivered.
+
+    The first usable and the newest delivery of a key come from one aggregation. An observation is
+    revised if these two differ, whatever lay between; one whose newest value is missing is not loaded.
+    """
+    delivery = F.struct("pulled_at", "batch_id", "value")
+    keyed = macro_obs.groupBy(*OBS_KEY).agg(
+        F.max(delivery).alias("newest"), F.min(F.when(~is_missing("value"), delivery)).alias("first")
+    )
+    loaded = keyed.where(~is_missing("newest.value"))
+    moved = F.abs(F.col("newest.value") - F.col("first.value"))
+    change = F.when(F.col("newest.value") != F.col("first.value"), moved)
+    return loaded.select(*OBS_KEY, change.alias("change")).groupBy(*SERIES_KEY).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count("change").alias("revised"),
+        F.avg("change").alias("mean_abs_revision"),
+        F.max("change").alias("max_abs_revision"),
+        F.max(F.when(F.col("change").isNotNull(), F.col("obs_date"))).alias("last_revised_date"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions import month_index, to_decimal_half_up
-from cyclelens.operators.joins import asof_lookup, band_join
+from cyclelens.operators.joins import asof_lookup, asof_lookup_sliced, band_join
 
 
 def series_event_probes(series: DataFrame, events: DataFrame, key: str, by: str = "area") -> DataFrame:
@@ -116,6 +116,63 @@ def market_event_study(bars: DataFrame, events: DataFrame, days: int = 365) -> D
     )
 
 
+def calendar_event_study(bars: DataFrame, calendar: DataFrame, days: int = 365) -> DataFrame:
+    """Closes around every dated event of a calendar, rebased to 100 at the last close on or before it.
+
+    ``calendar``: event_id, area, event_date. Events of an area on the same day have the same
+    anchors and paths, so these are worked out once per day and then handed to each event. An
+    undated event, and a ticker without an earlier close, give no rows.
+    """
+    priced = bars.select("area", "ticker", "trade_date", to_decimal_half_up("close", 12, 4).alias("price"))
+    dated = calendar.where(F.col("event_date").isNotNull()).select("event_id", "area", "event_date")
+    probes = priced.select("area", "ticker").distinct().join(dated.select("area", "event_date").distinct(), on="area")
+    key = ["area", "ticker"]
+    anchors = asof_lookup_sliced(priced, probes, key, "trade_date", "event_date", ["price"])
+    # Aliases tell the anchors' columns from those of the closes that they were found in.
+    anchors = anchors.select(*[F.col(c).alias(c) for c in (*key, "event_date")], F.col("anchor_price").alias("price_at_event"))
+    path = band_join(priced, anchors, key, "trade_date", "event_date", days)
+    ratio = F.try_divide(F.col("price"), F.col("price_at_event")) * F.lit(100)
+    return dated.join(path, on=["area", "event_date"]).select(
+        "event_id",
+        "area",
+        "event_date",
+        "ticker",
+        "trade_date",
+        F.datediff("trade_date", "event_date").cast("int").alias("days_from_event"),
+        "price",
+        "price_at_event",
+        F.round(ratio, 2).try_cast("decimal(12,2)").alias("normalized_price"),
+    )
+
+
+def recession_drawdowns(study: DataFrame, days: int = 365) -> DataFrame:
+    """Lowest and highest point of each index in the ``days`` after a recession start, and when it recovered.
+
+    Works on rows of ``market_event_study``. Of equal extremes the first counts. The recovery is the
+    first day after the low on which the index is back at 100; an index that never fell below has none.
+    A path has one point a day, so it is gathered whole.
+    """
+    price, day = F.col("normalized_price"), F.col("days_from_event")
+    rows = study.where(day.between(0, days) & price.isNotNull())
+    paths = rows.groupBy("area", "episode_number", "event_date", "ticker").agg(
+        F.min(F.struct(price, day)).alias("lowest"),
+        F.max(F.struct(price, (-day).alias("sooner"))).alias("highest"),
+        F.collect_list(F.when(price >= 100, day)).alias("above"),
+    )
+    recovered = F.array_min(F.filter("above", lambda d: d > F.col("lowest.days_from_event")))
+    return paths.select(
+        "area",
+        "episode_number",
+        "event_date",
+        "ticker",
+        F.col("lowest.normalized_price").alias("low"),
+        F.col("lowest.days_from_event").alias("low_day"),
+        F.col("highest.normalized_price").alias("high"),
+        (-F.col("highest.sooner")).alias("high_day"),
+        F.when(F.col("lowest.normalized_price") < 100, recovered).alias("recovery_day"),
+    )
+
+
 def _indicator_study_rows(
     loaded: DataFrame, events: DataFrame, themes: DataFrame, days: int, months: int, series: DataFrame | None = None
 ) -> DataFrame:

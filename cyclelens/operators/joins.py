@@ -6,6 +6,8 @@ equality part carries the work:
 * ``asof_lookup``: the last row on or before each probe, by a union of probes
   and rows sorted per series, so cost grows with rows + probes, never with
   rows x probes.
+* ``asof_lookup_sliced``: the same answer with every series cut into calendar
+  years, so that one long or much-asked series spreads over many tasks.
 * ``band_join``: rows within +-``days`` of an event, by bucketing dates into
   calendar years and equi-joining on (key, year); a row meets each event once.
 * ``interval_lookup``: the half-open interval that holds each point, with the
@@ -76,6 +78,37 @@ def asof_lookup(
     )
 
 
+def asof_lookup_sliced(
+    rows: DataFrame,
+    probes: DataFrame,
+    key: Sequence[str],
+    row_date: str,
+    probe_date: str,
+    values: Sequence[str],
+) -> DataFrame:
+    """``asof_lookup`` over calendar years: each year of a series is searched on its own.
+
+    A year without a row before the probe needs the last row of an earlier year. Those last rows,
+    one per series and year, are carried forward and join each year as its first row, so a probe
+    finds rows of any age.
+    """
+    key = list(key)
+    year = lambda date: F.year(F.col(date)).alias("_year")
+    last = F.max_by(F.struct(row_date, *values), F.col(row_date)).alias("_last")
+    ends = rows.groupBy(*key, year(row_date)).agg(last)
+    asked = probes.select(*key, year(probe_date)).distinct()
+    before = Window.partitionBy(*key).orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ends.join(asked, on=[*key, "_year"], how="full")
+        .withColumn("_last", F.last("_last", ignorenulls=True).over(before))
+        .where(F.col("_last").isNotNull())
+        .select(*key, "_year", "_last.*")
+    )
+    sliced = rows.select(*key, year(row_date), row_date, *values).unionByName(carried)
+    found = asof_lookup(sliced, probes.withColumn("_year", year(probe_date)), [*key, "_year"], row_date, probe_date, values)
+    return found.drop("_year")
+
+
 def band_join(
     rows: DataFrame,
     events: DataFrame,

@@ -1,17 +1,8 @@
 """Per-group logistic risk model: scaling, class weights, fitting, scoring, diagnostics.
 
 The fit minimises ``0.5 * |beta|^2 + sum_i w_i * logloss_i`` (intercept not
-penalised) for every group at once with damped Newton steps:
-
-1. one distributed pass computes, per group, the objective, gradient and
-   Hessian at the trial point as plain ``groupBy`` sums;
-2. the small (k+1) x (k+1) systems of all groups in a batch are solved with
-   one vectorised ``numpy.linalg.solve`` inside ``mapInPandas``;
-3. a step that raises the objective is halved; the state (one row per group)
-   is written to the checkpoint folder to cut the lineage before the next pass.
-
-Only the group state moves between passes; training rows never leave the
-executors, and a group of any size is reduced map-side.
+penalised) by damped Newton steps. Groups are areas, or areas and folds, with one
+row a month; Spark deals them out, and each is solved by one task in one pass.
 """
 
 from __future__ import annotations
@@ -25,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclelens.functions import sigmoid
-from cyclelens.session import ensure_checkpoint_dir, materialize
+from cyclelens.session import materialize
 
 MODEL_INPUT_SCHEMA = T.StructType(
     [
@@ -90,49 +81,31 @@ def balanced_weights(train: DataFrame, by: Sequence[str] = ("area",), label: str
 # --- fitting ---------------------------------------------------------------------
 
 
-def _newton_update(k: int, tol: float):
-    """mapInPandas body: accept or halve the trial step of every group, then solve for the next direction."""
-    size = k + 1
-    iu = [(a, b) for a in range(size) for b in range(a, size)]
+def newton_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_iter: int, tol: float) -> tuple[np.ndarray, bool]:
+    """Coefficients, intercept first, and whether the last Newton step was smaller than ``tol``."""
+    x = np.column_stack([np.ones(len(x)), x])
+    penalty = np.ones(x.shape[1])
+    penalty[0] = 0.0
 
-    def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf
-                continue
-            m = len(pdf)
-            beta = np.stack(pdf["beta"].map(np.asarray).to_numpy()).reshape(m, size)
-            direction = np.stack(pdf["dir"].map(np.asarray).to_numpy()).reshape(m, size)
-            step = pdf["step"].to_numpy(dtype=float)
-            obj = pdf["obj"].to_numpy(dtype=float)
-            trial = beta - step[:, None] * direction
-            t_obj = pdf["t_obj"].to_numpy(dtype=float)
-            grad = np.stack([pdf[f"g{j}"].to_numpy(dtype=float) for j in range(size)], axis=1)
-            hess = np.zeros((m, size, size))
-            for n, (a, b) in enumerate(iu):
-                v = pdf[f"h{n}"].to_numpy(dtype=float)
-                hess[:, a, b] = v
-                hess[:, b, a] = v
-            # The slope penalty adds beta to the gradient and the identity to the Hessian.
-            grad[:, 1:] += trial[:, 1:]
-            hess[:, range(1, size), range(1, size)] += 1.0
-            t_obj = t_obj + 0.5 * np.sum(trial[:, 1:] ** 2, axis=1)
-            accept = ~np.isfinite(obj) | (t_obj <= obj + 1e-12 * np.maximum(1.0, np.abs(obj)))
-            new_dir = np.linalg.solve(hess, grad[:, :, None])[:, :, 0]
-            out_beta = np.where(accept[:, None], trial, beta)
-            out_obj = np.where(accept, t_obj, obj)
-            out_dir = np.where(accept[:, None], new_dir, direction)
-            out_step = np.where(accept, 1.0, step / 2.0)
-            done = np.where(accept, np.max(np.abs(new_dir), axis=1) < tol, step / 2.0 < 1e-12)
-            res = pdf[[c for c in pdf.columns if c.startswith("_by_")]].copy()
-            res["beta"] = list(out_beta)
-            res["obj"] = out_obj
-            res["dir"] = list(out_dir)
-            res["step"] = out_step
-            res["done"] = done
-            yield res
-
-    return update
+    def objective(beta: np.ndarray) -> float:
+        margin = x @ beta
+        return float(w @ (np.logaddexp(0.0, margin) - y * margin) + 0.5 * penalty @ beta**2)
+
+    beta = np.zeros(x.shape[1])
+    value = objective(beta)
+    for _ in range(max_iter):
+        p = np.exp(-np.logaddexp(0.0, -(x @ beta)))
+        gradient = x.T @ (w * (p - y)) + penalty * beta
+        hessian = (x * (w * p * (1.0 - p))[:, None]).T @ x + np.diag(penalty)
+        step = np.linalg.solve(hessian, gradient)
+        if np.abs(step).max() < tol:
+            return beta, True
+        size = 1.0
+        while size > 1e-12 and objective(beta - size * step) > value + 1e-12 * max(1.0, abs(value)):
+            size /= 2.0
+        beta = beta - size * step
+        value = objective(beta)
+    return beta, False
 
 
 def fit_logistic(
@@ -146,70 +119,31 @@ def fit_logistic(
 ) -> DataFrame:
     """Fit L2-penalised weighted logistic regression per group on the given (already scaled) columns.
 
-    Returns (by..., beta) with beta = [intercept, coefficient per feature]. Raises an
+    Each group is fitted whole by one task, all groups side by side: a group has at most one row
+    a month. Returns (by..., beta) with beta = [intercept, coefficient per feature]. Raises an
     error that names groups whose fit has not converged after ``max_iter`` steps.
     """
-    spark = train.sparkSession
-    ensure_checkpoint_dir(spark)
-    k = len(features)
-    size = k + 1
     by = list(by)
-    by_alias = {b: f"_by_{b}" for b in by}
+    columns = [f"_x{j}" for j in range(len(features))]
     rows = train.select(
-        *[F.col(b).alias(by_alias[b]) for b in by],
-        *[F.col(f).cast("double").alias(f"_x{j + 1}") for j, f in enumerate(features)],
+        *by,
+        *[F.col(f).cast("double").alias(c) for f, c in zip(features, columns)],
         F.col(label).cast("double").alias("_y"),
         F.col(weight).cast("double").alias("_w"),
-    ).persist()
-    keys = list(by_alias.values())
-    zeros = F.array(*[F.lit(0.0) for _ in range(size)])
-    state = rows.select(*keys).distinct().select(
-        *keys,
-        zeros.alias("beta"),
-        F.lit(float("inf")).alias("obj"),
-        zeros.alias("dir"),
-        F.lit(1.0).alias("step"),
-        F.lit(False).alias("done"),
-    )
-    state = materialize(state, "newton-state")
-
-    xs: list[Column] = [F.lit(1.0)] + [F.col(f"_x{j}") for j in range(1, size)]
-    iu = [(a, b) for a in range(size) for b in range(a, size)]
-    state_schema = state.schema
-    update = _newton_update(k, tol)
-    agg_schema = T.StructType(
-        list(state_schema.fields)
-        + [T.StructField("t_obj", T.DoubleType())]
-        + [T.StructField(f"g{j}", T.DoubleType()) for j in range(size)]
-        + [T.StructField(f"h{n}", T.DoubleType()) for n in range(len(iu))]
     )
-    for _ in range(max_iter):
-        active = state.where(~F.col("done"))
-        trial = active.select(
-            *keys, F.zip_with("beta", "dir", lambda b, d: b - F.col("step") * d).alias("_t")
-        )
-        joined = rows.join(trial, on=keys, how="inner")
-        margin = xs[0] * F.col("_t")[0]
-        for j in range(1, size):
-            margin = margin + xs[j] * F.col("_t")[j]
-        joined = joined.withColumn("_m", margin).withColumn("_p", sigmoid("_m"))
-        m, p, y, w = F.col("_m"), F.col("_p"), F.col("_y"), F.col("_w")
-        logloss = F.log1p(F.exp(-F.abs(m))) + F.greatest(m, F.lit(0.0)) - y * m
-        s = w * p * (F.lit(1.0) - p)
-        aggs = [F.sum(w * logloss).alias("t_obj")]
-        aggs += [F.sum(w * (p - y) * xs[j]).alias(f"g{j}") for j in range(size)]
-        aggs += [F.sum(s * xs[a] * xs[b]).alias(f"h{n}") for n, (a, b) in enumerate(iu)]
-        sums = joined.groupBy(*keys).agg(*aggs)
-        stepped = active.join(sums, on=keys, how="inner").select(*[f.name for f in agg_schema.fields])
-        updated = stepped.mapInPandas(update, state_schema)
-        state = materialize(state.where(F.col("done")).unionByName(updated), "newton-state")
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
-    else:
-        open_groups = state.where(~F.col("done")).select(*keys).limit(5).collect()
+
+    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        # In a fixed order, sums and so the coefficients are the same on every run.
+        group = group.sort_values([*columns, "_y", "_w"])
+        beta, done = newton_fit(group[columns].to_numpy(), group["_y"].to_numpy(), group["_w"].to_numpy(), max_iter, tol)
+        return pd.DataFrame([[*key, beta, done]], columns=[*by, "beta", "done"])
+
+    schema = T.StructType([train.schema[b] for b in by]).add("beta", T.ArrayType(T.DoubleType())).add("done", T.BooleanType())
+    fitted = materialize(rows.groupBy(*by).applyInPandas(fit, schema), "fits")
+    open_groups = fitted.where(~F.col("done")).select(*by).limit(5).collect()
+    if open_groups:
         raise RuntimeError(f"the fit did not converge in {max_iter} steps for {[tuple(r) for r in open_groups]} and maybe others")
-    rows.unpersist()
-    return state.select(*[F.col(by_alias[b]).alias(b) for b in by], "beta")
+    return fitted.select(*by, "beta")
 
 
 def model_params(beta: DataFrame, stats: DataFrame, features: Sequence[str], by: Sequence[str] = ("area",)) -> DataFrame:

@@ -110,3 +110,37 @@ def recession_starts(episodes: DataFrame, by: Sequence[str] = ("area",), state:
     return episodes.where(F.col("state") == state).select(
         *by, "episode_number", F.col("start_date").alias("event_date")
     )
+
+
+def recession_breadth(episodes: DataFrame, national: str) -> DataFrame:
+    """Share of areas in recession in every month, beside the state of the ``national`` aggregate.
+
+    A month counts by its first day. An episode adds to the months it covers from its first to its
+    last; running totals of these starts and ends give the areas of each month, without listing the
+    months of every episode. The totals have one row per month, however many areas there are.
+    """
+    # The first month whose first day is on or after the date.
+    month = lambda date: F.when(F.dayofmonth(date) == 1, F.col(date)).otherwise(F.trunc(F.add_months(date, 1), "month"))
+    edge = lambda date, step: F.struct(month(date).alias("month_date"), F.lit(step).alias("step"))
+    is_national = F.col("area") == national
+    edges = episodes.select("area", "state", F.inline(F.array(edge("start_date", 1), edge("end_date", -1))))
+    total = lambda which, what: F.sum(F.when(which, what).otherwise(0))
+    changes = edges.groupBy("month_date").agg(
+        total(~is_national, F.col("step")).alias("areas"),
+        total(~is_national, F.col("step") * F.col("state")).alias("in_recession"),
+        total(is_national, F.col("step")).alias("national"),
+        total(is_national, F.col("step") * F.col("state")).alias("national_state"),
+    )
+    order = Window.orderBy("month_date")
+    until = F.add_months(F.lead("month_date").over(order), -1)
+    running = changes.select(
+        "month_date", until.alias("until"), *[F.sum(c).over(order).alias(c) for c in ("areas", "in_recession", "national", "national_state")]
+    )
+    months = F.explode(F.sequence("month_date", "until", F.expr("INTERVAL 1 MONTH")))
+    return running.where((F.col("areas") > 0) & F.col("until").isNotNull()).select(
+        months.alias("month_date"),
+        F.col("areas").cast("bigint").alias("areas"),
+        F.col("in_recession").cast("bigint").alias("in_recession"),
+        (F.col("in_recession") / F.col("areas")).alias("share"),
+        F.when(F.col("national") > 0, F.col("national_state")).cast("int").alias("national_state"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cyclelens import presets
 from cyclelens.functions import parse_partial_date_end, parse_partial_date_start
-from cyclelens.operators import events, panel, profile, regimes, snapshots
+from cyclelens.operators import deliveries, events, panel, profile, regimes, snapshots
 from cyclelens.operators.deliveries import loaded_observations
 from cyclelens.plans.context import Warehouse
 from cyclelens.sources.warehouse import read_csv, write_csv
@@ -143,6 +143,27 @@ def market_event_study(spark: SparkSession, landing_dir: str, as_of: dt.date = p
     return Warehouse(spark, landing_dir, as_of).market_study
 
 
+def market_event_study_many_events(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Index closes around every dated event of the market calendar, rebased to 100 at the event."""
+    wh = Warehouse(spark, landing_dir)
+    return events.calendar_event_study(wh.priced_bars, wh.landing.market_events, presets.EVENT_WINDOW_DAYS)
+
+
+def recession_drawdowns(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
+    """Depth, speed and recovery of each index's fall in the year after every recession start."""
+    return events.recession_drawdowns(Warehouse(spark, landing_dir, as_of).market_study, presets.EVENT_WINDOW_DAYS)
+
+
+def recession_breadth(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
+    """Share of areas in recession in each month, beside the national state."""
+    return regimes.recession_breadth(Warehouse(spark, landing_dir, as_of).episodes, presets.NATIONAL_AREA)
+
+
+def revision_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far later deliveries moved the values of each series that were first published."""
+    return deliveries.revision_report(Warehouse(spark, landing_dir).landing.macro_obs)
+
+
 def indicator_event_study(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Themed indicators around each recession start as a percentage of their value at the start."""
     wh = Warehouse(spark, landing_dir, as_of)

@@ -21,11 +21,17 @@ from cyclelens.sources.warehouse import dataset_root
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_dir: str,
+        as_of: dt.date = presets.DEFAULT_AS_OF,
+        delivered_before: dt.datetime | None = None,
+    ):
         ensure_utc(spark)
         self.spark = spark
         self.landing_dir = landing_dir
-        self.landing = Landing(spark, landing_dir)
+        self.landing = Landing(spark, landing_dir, delivered_before)
         self.as_of = as_of
         self._panels: dict[tuple[str, ...], DataFrame] = {}
 

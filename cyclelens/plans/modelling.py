@@ -19,7 +19,7 @@ from cyclelens.functions import to_decimal_half_up
 from cyclelens.operators import metrics, model, panel, regimes, screening, validation
 from cyclelens.plans.context import Warehouse
 from cyclelens.session import ensure_checkpoint_dir, materialize
-from cyclelens.sources.warehouse import read_table, replace_table, table_exists, write_csv
+from cyclelens.sources.warehouse import is_published, read_table, replace_table, write_csv
 
 SCORED_COLUMNS = ["area", "month_end", "role", "label", "margin", "probability", "prediction"]
 
@@ -60,7 +60,7 @@ class RiskModel:
     def saved_params(self, location: str | None = None) -> DataFrame | None:
         """Parameters of the model saved by an earlier fit, or None if there is none."""
         location = location or self.wh.location("risk_model")
-        return load_model(self.wh.spark, location) if table_exists(self.wh.spark, location) else None
+        return load_model(self.wh.spark, location) if is_published(self.wh.spark, location) else None
 
 
 def load_model(spark: SparkSession, location: str) -> DataFrame:
@@ -244,18 +244,60 @@ def model_roundtrip(spark: SparkSession, landing_dir: str, location: str | None
     return again
 
 
+def walk_forward_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Probability of every tested month from a model trained on the months before its fold only.
+
+    Scales, class weights and coefficients come from each fold's own training rows. Folds that
+    were trained on one class give no rows. The average precision of each area and fold is
+    published as ``backtest_average_precision``.
+    """
+    wh = Warehouse(spark, landing_dir)
+    features, by = list(presets.FINAL_FEATURES), ["area", "fold"]
+    rows = materialize(validation.walk_forward_splits(wh.model_input), "backtest-rows")
+    params = model.fit_scaled_logistic(rows.where(F.col("role") == "train"), features, by)
+    scored = materialize(model.predict(rows.where(F.col("role") == "test"), params, features, by), "backtest-scores")
+    replace_table(metrics.average_precision(scored, by), wh.location("backtest_average_precision"))
+    return scored.select("area", "month_end", "fold", "label", "probability")
+
+
+def monthly_risk_update(
+    spark: SparkSession, landing_dir: str, cutoff: dt.datetime = presets.UPDATE_CUTOFF, location: str | None = None
+) -> DataFrame:
+    """Score the newest deliveries with the model of the previous load, beside that load's own scores.
+
+    The model is fitted and saved on what had been delivered before ``cutoff``; ``score_update`` then
+    loads it and fits nothing. Areas without a model then are left out.
+    """
+    previous = RiskModel(Warehouse(spark, landing_dir, delivered_before=cutoff))
+    location = location or previous.wh.location("previous_risk_model")
+    previous.save(location)
+    return score_update(spark, landing_dir, location, cutoff)
+
+
+def score_update(spark: SparkSession, landing_dir: str, model_location: str, cutoff: dt.datetime) -> DataFrame:
+    """Readings of a saved model on all deliveries and on those before ``cutoff``; published as ``risk_update``."""
+    params = load_model(spark, model_location)
+    readings = lambda wh: score_panel(wh.model_panel, params, presets.FINAL_FEATURES)
+    new = Warehouse(spark, landing_dir)
+    before = readings(Warehouse(spark, landing_dir, delivered_before=cutoff))
+    before = before.withColumnRenamed("predicted_probability", "previous_probability")
+    update = readings(new).join(before, on=["area", "obs_date"], how="left")
+    return replace_table(update.select("area", "obs_date", "predicted_probability", "previous_probability"), new.location("risk_update"))
+
+
 def score_history(spark: SparkSession, landing_dir: str, location: str | None = None) -> DataFrame:
     """Score every panel month since 1990 with complete features using the saved model.
 
     A model is fitted and saved only if none has been saved yet. The probability
-    table is published with the probability as DECIMAL(5,4).
+    table is published with the probability as DECIMAL(5,4), and in full precision as
+    ``risk_readings``.
     """
     rm = _risk(spark, landing_dir)
     wh = rm.wh
     saved = rm.saved_params(location)
     if saved is None:
         saved = rm.save(location or wh.location("risk_model"))
-    scores = materialize(score_panel(wh.model_panel, saved, rm.features), "risk-history")
+    scores = replace_table(score_panel(wh.model_panel, saved, rm.features), wh.location("risk_readings"))
     published = scores.select("area", "obs_date", to_decimal_half_up("predicted_probability", 5, 4).alias("predicted_probability"))
     replace_table(published, wh.location("fact_recession_probability"))
     return scores

@@ -811,6 +811,75 @@ FROM pull_log GROUP BY run_id
 """
 
 
+# --- event calendar, breadth, drawdowns, revisions ---------------------------------------------------
+
+MARKET_EVENT_STUDY_MANY_EVENTS_SQL = f"""
+WITH {_BARS.strip()},
+px AS (SELECT area, ticker, trade_date, TRY_CAST(close AS DECIMAL(12,4)) AS price FROM priced),
+probes AS (
+  SELECT e.event_id, e.area, e.event_date, t.ticker
+  FROM market_events e JOIN (SELECT DISTINCT area, ticker FROM px) t USING (area) WHERE e.event_date IS NOT NULL
+),
+rows AS (
+  SELECT p.event_id, p.area, p.event_date, p.ticker, x.trade_date, x.price, a.price AS price_at_event,
+         CAST(x.price * 10000 AS HUGEINT) AS pn, CAST(a.price * 10000 AS HUGEINT) AS an
+  FROM probes p
+  ASOF JOIN px a ON p.area = a.area AND p.ticker = a.ticker AND p.event_date >= a.trade_date
+  JOIN px x ON x.area = p.area AND x.ticker = p.ticker AND x.trade_date BETWEEN p.event_date - 365 AND p.event_date + 365
+)
+SELECT event_id, area, event_date, ticker, trade_date, CAST(trade_date - event_date AS INTEGER) AS days_from_event,
+       price, price_at_event,
+       CASE WHEN an = 0 THEN NULL ELSE
+         TRY_CAST(CAST(sign(pn) * sign(an) * ((abs(pn) * 20000 + abs(an)) // (2 * abs(an))) AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2)) END
+         AS normalized_price
+FROM rows
+"""
+
+RECESSION_BREADTH_SQL = f"""
+WITH {_EPISODES.strip()},
+months AS (
+  SELECT CAST(m AS DATE) AS month_date
+  FROM generate_series((SELECT date_trunc('month', min(start_date)) FROM episodes), DATE '2026-12-01', INTERVAL 1 MONTH) AS g(m)
+)
+SELECT m.month_date, count(*) FILTER (WHERE e.area <> 'NATL') AS areas,
+       CAST(coalesce(sum(e.state) FILTER (WHERE e.area <> 'NATL'), 0) AS BIGINT) AS in_recession,
+       CAST(in_recession AS DOUBLE) / areas AS share, max(e.state) FILTER (WHERE e.area = 'NATL') AS national_state
+FROM months m JOIN episodes e ON e.start_date <= m.month_date AND m.month_date < e.end_date
+GROUP BY m.month_date HAVING count(*) FILTER (WHERE e.area <> 'NATL') > 0
+"""
+
+RECESSION_DRAWDOWNS_SQL = f"""
+WITH study AS ({MARKET_EVENT_STUDY_SQL.strip()}),
+path AS (SELECT * FROM study WHERE days_from_event BETWEEN 0 AND 365 AND normalized_price IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area, episode_number, ticker ORDER BY normalized_price, days_from_event) AS lowest,
+         row_number() OVER (PARTITION BY area, episode_number, ticker ORDER BY normalized_price DESC, days_from_event) AS highest
+  FROM path
+)
+SELECT l.area, l.episode_number, l.event_date, l.ticker, l.normalized_price AS low, l.days_from_event AS low_day,
+       h.normalized_price AS high, h.days_from_event AS high_day,
+       CASE WHEN l.normalized_price < 100 THEN
+         (SELECT min(p.days_from_event) FROM path p
+          WHERE p.area = l.area AND p.episode_number = l.episode_number AND p.ticker = l.ticker
+            AND p.days_from_event > l.days_from_event AND p.normalized_price >= 100) END AS recovery_day
+FROM ranked l JOIN ranked h ON l.area = h.area AND l.episode_number = h.episode_number AND l.ticker = h.ticker
+WHERE l.lowest = 1 AND h.highest = 1
+"""
+
+REVISION_REPORT_SQL = f"""
+WITH {_LOADED.strip()},
+firsts AS (
+  SELECT area, indicator_code, obs_date, value AS first_value FROM macro_obs WHERE value IS NOT NULL AND NOT isnan(value)
+  QUALIFY row_number() OVER (PARTITION BY area, indicator_code, obs_date ORDER BY pulled_at, batch_id) = 1
+),
+both_values AS (SELECT *, value <> first_value AS changed, abs(value - first_value) AS moved FROM loaded JOIN firsts USING (area, indicator_code, obs_date))
+SELECT area, indicator_code, count(*) AS observations, count(*) FILTER (WHERE changed) AS revised,
+       avg(moved) FILTER (WHERE changed) AS mean_abs_revision, max(moved) FILTER (WHERE changed) AS max_abs_revision,
+       max(obs_date) FILTER (WHERE changed) AS last_revised_date
+FROM both_values GROUP BY area, indicator_code
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every job whose result SQL can state exactly."""
     out = {}

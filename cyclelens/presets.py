@@ -31,6 +31,7 @@ CORE_STEMS = (
 REGIME_CODE = "RECFLG"  # 1 = recession, 0 = expansion
 TRIGGER_CODE = "TRIGRT"  # recession trigger indicator
 SPREAD_CODE = "CURV2S"  # yield-curve spread used for the inversion flag
+NATIONAL_AREA = "NATL"  # the national aggregate, not an area of its own
 TRIGGER_THRESHOLD = 0.5  # the trigger signals at this value or above
 INVERSION_THRESHOLD = 0.0  # the curve is inverted below this value
 
@@ -81,3 +82,5 @@ DEFAULT_INDICATOR_SOURCE = "FRED"
 DEFAULT_TICKER_SOURCE = "Yahoo Finance"
 # Theme selected by default in the themed event study.
 DEFAULT_THEME = "Credit Conditions"
+# Deliveries from this time on count as new in the monthly risk update.
+UPDATE_CUTOFF = dt.datetime(2026, 12, 10, tzinfo=dt.timezone.utc)

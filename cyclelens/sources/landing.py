@@ -7,7 +7,10 @@ the returned DataFrame reach the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MACRO_OBS_SCHEMA = T.StructType(
@@ -82,6 +85,15 @@ INDICATOR_THEMES_SCHEMA = T.StructType(
     ]
 )
 
+MARKET_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
 LANDING_SCHEMAS = {
     "macro_obs": MACRO_OBS_SCHEMA,
     "indicator_meta": INDICATOR_META_SCHEMA,
@@ -89,6 +101,7 @@ LANDING_SCHEMAS = {
     "ticker_ref": TICKER_REF_SCHEMA,
     "pull_log": PULL_LOG_SCHEMA,
     "indicator_themes": INDICATOR_THEMES_SCHEMA,
+    "market_events": MARKET_EVENTS_SCHEMA,
 }
 
 
@@ -102,13 +115,20 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
 
 
 class Landing:
-    """The six landed tables of one landing folder, read lazily by name."""
+    """The landed tables of one landing folder, read lazily by name.
+
+    With ``delivered_before``, tables of deliveries hold what had been pulled before that time.
+    """
 
-    def __init__(self, spark: SparkSession, landing_dir: str):
+    def __init__(self, spark: SparkSession, landing_dir: str, delivered_before: dt.datetime | None = None):
         self.spark = spark
         self.landing_dir = landing_dir
+        self.delivered_before = delivered_before
 
     def __getattr__(self, table: str) -> DataFrame:
         if table in LANDING_SCHEMAS:
-            return read_landing(self.spark, self.landing_dir, table)
+            rows = read_landing(self.spark, self.landing_dir, table)
+            if self.delivered_before is not None and "pulled_at" in rows.columns:
+                rows = rows.where(F.col("pulled_at") < F.lit(self.delivered_before))
+            return rows
         raise AttributeError(table)

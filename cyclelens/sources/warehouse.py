@@ -37,7 +37,7 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
-def _newest_version(spark: SparkSession, location: str) -> str | None:
+def newest_version(spark: SparkSession, location: str) -> str | None:
     """The newest completely written version of a published table, or None if it has none."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
@@ -51,6 +51,11 @@ def _newest_version(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def is_published(spark: SparkSession, location: str) -> bool:
+    """Whether a table has a complete version; one that a stopped job left half-written does not count."""
+    return newest_version(spark, location) is not None
+
+
 def replace_table(df: DataFrame, location: str, sort_within: list[str] | None = None) -> DataFrame:
     """Publish ``df`` as the table's new contents and return the table as written.
 
@@ -73,7 +78,7 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType | None =
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(_newest_version(spark, location) or location)
+    return reader.parquet(newest_version(spark, location) or location)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

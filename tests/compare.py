@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("macro_obs", "indicator_meta", "price_bars", "ticker_ref", "pull_log", "indicator_themes")
+TABLES = ("macro_obs", "indicator_meta", "price_bars", "ticker_ref", "pull_log", "indicator_themes", "market_events")
 
 
 def data_dir(scale: str) -> str:
