@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED = 400_000  # chunks, and words, that a process remembers
+CACHED = 150_000  # chunks, and words, that a process remembers
 CACHED_CHARS = 64  # the longest of them
 NEVER = 1 << 60
 
@@ -284,8 +284,9 @@ def encoding_digests(text: Column, path: str) -> Column:
         for texts in batches:
             rows = []
             for t in texts:
-                ids, tokens = tokenizer.encode(t)
-                rows.append((ids.count(" ") + 1 if ids else 0, sha(ids), sha(tokens)))
+                ids = tokenizer.encode(t)[0]
+                own = ids.split()
+                rows.append((len(own), sha(ids), sha(" ".join([tokenizer.tokens[int(i)] for i in own]))))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digest(text)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cyclelens.llm.components import connected_components
 from cyclelens.session import materialize
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 # What one block of a band holds, on average.
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 2_000_000
@@ -29,7 +29,7 @@ BROADCAST_IDS = 2_000_000  # 16 MB of ids
 
 
 class _WordHashes(dict):
-    """Word -> 64-bit hash; bounded in size."""
+    """Word -> 64-bit hash; bounded in size, and emptied at the end of a task that signs texts."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
@@ -100,7 +100,7 @@ class Scheme:
 
         With a uniform prior, the posterior chance of a similarity above s after m of n matches
         equals that of at most m successes in n + 1 trials with chance s. One in 256 hashes
-        matches by accident, since one byte of each is kept.
+        matches by accident, since the lowest byte of each is kept; the highest is 0 for long texts.
         """
         s = self.percent / 100
         s += (1 - s) / 256
@@ -119,7 +119,11 @@ class Scheme:
 def signatures(docs: DataFrame, scheme: Scheme, key: str, text: str) -> DataFrame:
     """(key, size, content, signature, bands): set size, digest of the set, one byte per hash, band keys."""
 
-    def sign(texts: pd.Series) -> pd.DataFrame:
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from map(sign_all, batches)
+        _hashes.clear()
+
+    def sign_all(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             own = shingles(t, scheme.words)
@@ -129,7 +133,7 @@ def signatures(docs: DataFrame, scheme: Scheme, key: str, text: str) -> DataFram
             least = scheme.signature(own)
             parts = least.reshape(scheme.bands, scheme.rows)
             bands = [xxhash.xxh64_intdigest(part.tobytes(), i) - (1 << 63) for i, part in enumerate(parts)]
-            rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), (least >> np.uint32(24)).astype(np.uint8).tobytes(), bands))
+            rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), least.astype(np.uint8).tobytes(), bands))
         return pd.DataFrame(rows, columns=["size", "content", "signature", "bands"])
 
     kind = "size bigint, content binary, signature binary, bands array<bigint>"

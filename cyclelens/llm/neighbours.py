@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cyclelens.llm.vectors import usable
 from cyclelens.session import materialize
 
 BYTE_BITS = np.bitwise_count(np.arange(256, dtype=np.uint8))
@@ -94,10 +95,6 @@ class SubstringIndex:
         return rows[np.bitwise_count(self.codes[rows] ^ code).sum(1, dtype=int) <= radius]
 
 
-def _usable(vector: Column) -> Column:
-    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-
-
 def nearest_vectors(
     vectors: DataFrame, asks: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding", sample_rows: int = 10_000
 ) -> DataFrame:
@@ -113,7 +110,7 @@ def nearest_vectors(
     vectors are indexed once, with their ``k`` + 1 smallest keys, so that copies cost nothing.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"), F.coalesce(asks, F.lit(False)).alias("asks"))
-    rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & _usable(F.col("v"))).withColumn("dim", F.size("v"))
+    rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & usable(F.col("v"))).withColumn("dim", F.size("v"))
     same = Window.partitionBy("v").orderBy("id")
     first = rows.select("id", "v", "dim").withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
     held = materialize(first.groupBy("v", "dim").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("id", F.get("ids", F.lit(0))), "vectors")

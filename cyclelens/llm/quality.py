@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 REPEAT = "\n"  # stands for a pair of equal words; no word can hold a line break
 
 

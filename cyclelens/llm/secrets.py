@@ -5,6 +5,8 @@ Everything is column expressions, so the scan runs inside Spark without Python w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ CANDIDATE = (
     rf"(?:(?!{PLACEHOLDER})[A-Za-z0-9+/_-]){{20,}}={{0,2}}"
 )
 WINDOW = 20
+PIECE = 200  # windows that start in one piece of a run
 # Bits per character a window must reach, by the characters its run is made of. Twenty random digits have about 3.
 MIN_ENTROPY = (("^[0-9]+$", 2.8), ("^[0-9a-fA-F-]+$", 3.0), ("^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.6), ("", 3.8))
 # Runs that are harmless as a whole: UUIDs, dates and times, words joined by signs.
@@ -67,10 +70,29 @@ def _weight(n: Column) -> Column:
 def hot_part(run: Column, least: Column, window: int = WINDOW) -> Column:
     """(first, last): offsets of the first and last window whose entropy reaches ``least``; nulls if none does.
 
-    The window slides by one character. Only the counts of the character that leaves and the
+    A long run is scanned in pieces, so time grows with its length. The window slides by one character. Only the counts of the character that leaves and the
     one that enters change, so each step updates the sum of n log2 n instead of counting anew.
     """
-    chars = F.split(run, "")
+
+    def scan(pieces: Column, least: Column) -> Column:
+        """Every piece with the start of the next one, so that each window lies whole in one of them."""
+        beyond = lambda i: F.coalesce(F.substring(F.get(pieces, i + 1), 1, window - 1), F.lit(""))
+        return F.transform(pieces, lambda piece, i: F.struct(
+            (i * PIECE).alias("start"), _once(F.split(F.concat(piece, beyond(i)), ""), lambda chars: _hot_part(chars, least, window)).alias("hot")
+        ))
+
+    edge = lambda pick, found, name: pick(F.transform(found, lambda x: x["start"] + x["hot"][name])).alias(name)
+    pieces = F.regexp_extract_all(run, F.lit(f"(.{{1,{PIECE}}})"), F.lit(1))
+    scanned = _once(least, lambda bits: _once(pieces, lambda p: scan(p, bits)))
+    return _once(scanned, lambda found: F.struct(edge(F.array_min, found, "first"), edge(F.array_max, found, "last")))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _hot_part(chars: Column, least: Column, window: int) -> Column:
     copies = lambda part, c: F.size(F.filter(part, lambda x: x == c))
     first = F.slice(chars, 1, window)
     start = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda s, c: s + _weight(copies(first, c)))
@@ -87,10 +109,10 @@ def hot_part(run: Column, least: Column, window: int = WINDOW) -> Column:
             F.when(is_hot(total), i).otherwise(state["last"]).alias("last"),
         )
 
-    steps = F.when(F.length(run) > window, F.sequence(F.lit(1), F.length(run) - window)).otherwise(
+    steps = F.when(F.size(chars) > window, F.sequence(F.lit(1), F.size(chars) - window)).otherwise(
         F.array().cast("array<int>")
     )
-    opening = F.when(is_hot(start), F.lit(0)).otherwise(none)
+    opening = F.when((F.size(chars) >= window) & is_hot(start), F.lit(0)).otherwise(none)
     return F.aggregate(
         steps,
         F.struct(start.alias("sum"), opening.alias("first"), opening.alias("last")),

@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.llm.components import connected_components
 from cyclelens.session import materialize
 
 BLOCK = 2048  # most rows of a list on either side of one comparison task, on average
+LIST_ROWS = 5000  # vectors of a list, above which there are more lists
 SLACK = 1e-5  # for rounding in single precision
 
 
@@ -44,6 +45,11 @@ class Index:
     coarse: np.ndarray
     books: list[np.ndarray]
 
+    @classmethod
+    def whole(cls, dim: int) -> Index:
+        """One list and one code, for vectors of a length that no sample shows."""
+        return cls(np.zeros((1, dim)), [np.zeros((1, dim))])
+
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, parts: int, codes: int, seed: int = 8) -> Index:
         rng = np.random.default_rng(seed)
@@ -68,9 +74,11 @@ class Index:
         Such a vector lies beyond the plane half-way between two centroids, so the plane itself
         must be within the radius.
         """
-        squares = ((x[:, None] - self.coarse[None]) ** 2).sum(2)
+        sizes = (self.coarse**2).sum(1)
+        squares = sizes - 2 * x @ self.coarse.T  # less the square of x, which drops out below
         own = squares[np.arange(len(x)), home][:, None]
-        gaps = np.sqrt(((self.coarse[home][:, None] - self.coarse[None]) ** 2).sum(2))
+        between = sizes[:, None] + sizes - 2 * self.coarse @ self.coarse.T
+        gaps = np.sqrt(np.maximum(between, 0))[home]
         return [np.flatnonzero(row) for row in squares - own <= 2 * (radius + SLACK) * gaps]
 
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
@@ -83,7 +91,14 @@ class Index:
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
-    return np.stack(column.to_list()).astype(np.float64)
+    """One row per vector, scaled by a power of two, which leaves cosines as they are and squares in range."""
+    x = np.stack(column.to_list()).astype(np.float64)
+    return np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, initial=0))[1][:, None])
+
+
+def usable(vector: Column) -> Column:
+    """Whether a vector has components, all finite and not all zero."""
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
 
 
 def _smallest_reached(ids_a: np.ndarray, ids_b: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,33 +132,37 @@ def linked_vectors(
     Two vectors are linked if the cosine, in double precision, is ``min_cosine`` or more.
     ``n_links`` counts the others linked directly, ``component_id`` is the smallest key that links
     reach, and ``kept`` marks that row. Rows without a label, and vectors that are null, empty,
-    all zero or hold a null or non-finite component, are linked with nothing. So are vectors of
-    another dimension than the first of the sample. The index is fitted on up to ``sample_rows``
-    vectors, picked by a hash of their key; every vector is indexed and searched.
+    all zero or hold a null or non-finite component, are linked with nothing. Vectors are compared
+    with those of their own length, each length with an index of its own. The indexes are fitted on
+    up to ``sample_rows`` vectors, picked by a hash of their key; every vector is indexed and
+    searched. There are ``lists`` lists, and more of them for more than ``lists`` * ``LIST_ROWS`` rows.
     """
-    sizes = F.aggregate(F.col(vector), F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    usable = vectors.select(F.col(key).alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("v")).where(
-        F.col(label).isNotNull() & (sizes > 0) & (sizes < float("inf")) & ~F.isnan(sizes)
-    )
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toPandas()["v"]
+    rows = vectors.select(F.col(key).alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("v"))
+    rows = rows.where(F.col("label").isNotNull() & F.col("v").isNotNull() & usable(F.col("v")))
+    # Only vectors with the same label and length meet.
+    rows = rows.withColumn("label", F.concat_ws(":", F.size("v").cast("string"), "label"))
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toPandas()["v"]
     every = vectors.select(F.col(key).alias("id"))
     if not len(sample):
         return every.select(F.col("id").alias(key), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    dim = len(sample.iloc[0])
-    x = _matrix(sample[sample.map(len) == dim])
-    index = Index.fit(x / np.linalg.norm(x, axis=1, keepdims=True), lists, parts, codes)
+    lists = max(lists, min(rows.count() // LIST_ROWS, len(sample) // 20))
+    indexes: dict[int, Index] = {}
+    for dim, part in sample.groupby(sample.map(len)):
+        x = _matrix(part)
+        indexes[dim] = Index.fit(x / np.linalg.norm(x, axis=1, keepdims=True), lists, parts, codes)
+    index_of = lambda dim: indexes.get(dim) or Index.whole(dim)
     radius = math.sqrt(2 - 2 * min_cosine)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
-                own = _matrix(rows["v"])
+        for batch in batches:
+            for dim, rows in batch.groupby(batch["v"].map(len)):
+                own, index = _matrix(rows["v"]), index_of(dim)
                 unit = own / np.linalg.norm(own, axis=1, keepdims=True)
                 home, code, error = index.encode(unit)
                 yield rows.assign(home=home, codes=list(code), error=error, probes=index.probes(unit, home, radius))
 
     placed = materialize(
-        usable.where(F.size("v") == dim).mapInPandas(place, "id bigint, label string, v array<double>, home int, codes array<int>, error double, probes array<int>"),
+        rows.mapInPandas(place, "id bigint, label string, v array<double>, home int, codes array<int>, error double, probes array<int>"),
         "placed",
     )
     asking = placed.select("id", "label", "v", F.explode("probes").alias("home"))
@@ -168,7 +187,7 @@ def linked_vectors(
         a, b = _matrix(asks["v"]), _matrix(held["v"])
         norm_a, norm_b = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
         ids_a, ids_b = asks["id"].to_numpy(), held["id"].to_numpy()
-        near = index.distances(a / norm_a[:, None], int(held["home"].iloc[0]), np.stack(held["codes"].to_list()))
+        near = index_of(a.shape[1]).distances(a / norm_a[:, None], int(held["home"].iloc[0]), np.stack(held["codes"].to_list()))
         i, j = np.nonzero(near <= radius + held["error"].to_numpy() + 1e-3)
         kept = []
         for begin in range(0, len(i), 1 << 17):

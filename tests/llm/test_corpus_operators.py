@@ -38,6 +38,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {i: (len(s), low[i], low[i] == i) for i, s in enumerate(sets)}
 
 
+def test_unrelated_long_texts_are_ruled_out():
+    scheme, rng = minhash.Scheme(words=3, percent=85), np.random.default_rng(1)
+    signed = [scheme.signature(rng.integers(0, 1 << 63, 3000, np.uint64)).astype(np.uint8) for _ in range(20)]
+    steps = minhash._steps(scheme)
+    assert (minhash.compare_signatures(np.stack(signed[:1]), np.stack(signed[1:]), steps) == -1).all()
+    assert (minhash.compare_signatures(np.stack(signed[:1]), np.stack(signed[:1]), steps) == scheme.rows * scheme.bands).all()
+
+
 def test_boilerplate_goes_and_copied_documents_stay(spark):
     notice = "All rights are reserved here."
     docs = [(i, f"own line of text number {i}\n{notice}\nthe last line of number {i}", f"s{i % 12}") for i in range(24)]
@@ -116,3 +124,12 @@ def test_linked_vectors_equal_all_pairs(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vectors.linked_vectors(df, lists=8, codes=8).collect()}
     assert links and got == {i: (count[i], low[i], low[i] == i) for i, *_ in rows}
     assert vectors.linked_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_of_any_length_and_size_are_linked(spark):
+    rows = [(i, [1.0, float(i % 2), 2.0], 1) for i in range(6)] + [(10, [3.0, 4.0], 1), (11, [3.0, 4.0], 1), (12, [3.0, 4.0], 2)]
+    rows += [(20, [1e200, 1e200, 0.0], 1), (21, [1e-200, 1e-200, 0.0], 1), (22, [5.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    for sample in (20_000, 1):
+        got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.linked_vectors(df, sample_rows=sample, lists=2, codes=2).collect()}
+        assert got == {0: (2, 0), 2: (2, 0), 4: (2, 0), 1: (2, 1), 3: (2, 1), 5: (2, 1), 10: (1, 10), 11: (1, 10), 12: (0, 12), 20: (1, 20), 21: (1, 20), 22: (0, 22)}

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,19 @@ def test_what_articles_of_a_large_site_share_stays(spark):
     assert got[203] == "The same story"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<div class="content no-sidebar"><p>All of it</p></div>', "All of it"),
+        ('<body class="has-sidebar"><div class="page with-sidebar"><p>Read on</p></div><div class="sidebar">Links</div>', "Read on"),
+        ('<div class="header"><p>The Site</p></div><p>News</p>', "News"),
+        ('<article><div class="header"><h1>Title</h1></div><div class="related-work"><p>Others</p></div><div class="related-posts">More</div></article>', "Title\n\nOthers"),
+    ],
+)
+def test_names_of_a_layout_do_not_hide_the_text(page, text):
+    assert "\n\n".join(pages.page_blocks(page)[0]) == text
+
+
 def test_quality_is_learned_and_defined_for_odd_texts(spark):
     good = [(i, "the quick fox reads a long book " * (1 + i % 3), 1) for i in range(40)]
     bad = [(100 + i, "WIN$$$ now!!! " * (1 + i % 4), 0) for i in range(40)]
@@ -175,3 +189,13 @@ def test_sliding_entropy_equals_counting_anew(spark):
     hot = [i for i in range(len(run) - 19) if entropy(run[i : i + 20]) >= 3.8]
     got = spark.createDataFrame([(run,)], "run string").select(secrets.hot_part(F.col("run"), F.lit(3.8)).alias("h")).first()["h"]
     assert (got["first"], got["last"]) == (hot[0], hot[-1])
+
+
+def test_a_very_long_random_string_is_scanned_in_time(spark):
+    # A made-up string as long as an embedded image.
+    rng = random.Random(8)
+    run = "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWYZabcdefghijkmnopqrstuvwyz0123456789") for _ in range(100_000))
+    begin = time.time()
+    got = spark.createDataFrame([(f"see {run} end",)], "text string").select("*").transform(secrets.find_secrets).first()["secrets"]
+    assert [s["kind"] for s in got] == ["entropy"] and got[0]["start"] < 24 and got[0]["end"] > 99_984
+    assert time.time() - begin < 60
