@@ -13,8 +13,17 @@ from cyclelens.llm import bpe, lines, minhash, mixing, quality, queries
 from cyclelens.session import materialize
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send Python workers a tenth of the usual rows at once: whole texts, and their tokens, are large."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    keep_batches_small(spark)
     return quality.keep_good(docs, queries.quality_model(spark, data_dir, docs))
 
 
@@ -28,6 +37,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: 80 % of five-word shingles in common."""
+    keep_batches_small(spark)
     return minhash.drop_near_duplicates(docs)
 
 
@@ -38,6 +48,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
+    keep_batches_small(spark)
     encoded = bpe.encode_text(F.col("text"), queries.tokenizer_file())
     return docs.select("doc_id", "source", encoded.alias("e")).select("doc_id", "source", "e.ids", F.col("e.text").alias("decoded"))
 

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED = 150_000  # chunks, and words, that a process remembers
+CACHED = 50_000  # chunks, and words, that a process remembers
 CACHED_CHARS = 64  # the longest of them
 NEVER = 1 << 60
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cyclelens.llm import lines, minhash, mixing, vectors
 from cyclelens.llm.components import connected_components
 
@@ -133,3 +134,17 @@ def test_vectors_of_any_length_and_size_are_linked(spark):
     for sample in (20_000, 1):
         got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.linked_vectors(df, sample_rows=sample, lists=2, codes=2).collect()}
         assert got == {0: (2, 0), 2: (2, 0), 4: (2, 0), 1: (2, 1), 3: (2, 1), 5: (2, 1), 10: (1, 10), 11: (1, 10), 12: (0, 12), 20: (1, 20), 21: (1, 20), 22: (0, 22)}
+
+
+def test_pipeline_keeps_one_of_each_good_document(spark, tmp_path):
+    # Made-up documents: prose, a near copy, and spam that the labels reject.
+    rng = random.Random(9)
+    prose = lambda: " ".join(rng.choice("the quick fox reads a long book in the green garden by the old river".split()) + rng.choice(["", "s"]) for _ in range(80))
+    good = {i: prose() for i in range(40)}
+    docs = {**good, 50: good[3] + " end", 51: good[4], **{100 + i: "WIN$$$ now!!! " * (20 + i) for i in range(40)}}
+    rows = [(i, t, "en", f"s{i % 3}", len(t)) for i, t in docs.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i < 100), 0) for i in docs], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(got) == set(good) and all(len(r["ids"]) > 0 for r in got.values())
+    assert got[7]["decoded"].split() == good[7].split()
