@@ -1,7 +1,9 @@
 """Operators that relate rows to each other: near-duplicates, lines, mixing, vectors."""
 
+import heapq
 import random
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -102,6 +104,34 @@ def test_mixture_keeps_to_the_given_weights_however_long(spark):
         assert all(abs(seen[s] - n**0.5 / total * (slot + 1)) < 1 for s, n in sizes.items())
 
 
+def test_slots_dealt_side_by_side_equal_one_sequential_pass(spark):
+    # Several slices long; sources run out one after another, and one share is rare.
+    blocks = {"big": 3000, "rare": 2, "late": 900, **{f"s{i}": 40 * i + 1 for i in range(9)}}
+    units = {"big": 40, "rare": 1, "late": 9, **{f"s{i}": 10 + i for i in range(9)}}
+    scale = mixing.UNITS / sum(units.values())
+    exact = {s: round(u * scale) for s, u in units.items()}
+    flow = lambda s, block: sum(min(Fraction(n), Fraction(exact[k] * block, exact[s])) for k, n in blocks.items())
+    place = {s: i for i, s in enumerate(sorted(blocks, key=lambda s: (Fraction(blocks[s], exact[s]), s)))}
+    edges = {s: [flow(s, b) for b in range(n + 1)] for s, n in blocks.items()}
+    jobs = sorted((int(edges[s][b]), -int(-edges[s][b + 1] // 1), place[s], b, s) for s, n in blocks.items() for b in range(n))
+    waiting, expected = [], {}
+    for slot in range(len(jobs)):
+        while jobs and jobs[0][0] <= slot:
+            heapq.heappush(waiting, jobs.pop(0)[1:])
+        deadline, _, block, source = heapq.heappop(waiting)
+        assert slot < deadline
+        expected[slot] = (source, block)
+    dealt = mixing.deal_slots(spark, blocks, {s: float(u) for s, u in units.items()}).collect()
+    assert len(dealt) == len(expected) and {r["slot"]: (r["source"], r["block"]) for r in dealt} == expected
+
+
+def test_mixture_replaces_columns_with_its_names(spark):
+    df = spark.createDataFrame([(1, "a", 7, 7, 7), (None, "b", 7, 7, 7)], "doc_id long, source string, mix_block int, bin int, slot int")
+    mixed = mixing.mix_sources(df)
+    assert mixed.columns == ["doc_id", "source", "bin", "slot", "mix_block", "mix_row"]
+    assert sorted((r["mix_block"], r["bin"], r["slot"]) for r in mixed.collect()) == [(0, 7, 7), (1, 7, 7)]
+
+
 def test_mixture_handles_missing_sources_and_no_rows(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "a")], "doc_id long, source string")
     assert mixing.in_mixed_order(df).count() == 3
