@@ -6,7 +6,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclelens.session import materialize
+
 LONG_LINE = 100
+SKETCH_ERROR = 0.1  # relative standard error of a sketch of sites
 
 
 def _line_keys(text: Column) -> Column:
@@ -18,18 +21,42 @@ def _text_key(text: str) -> Column:
     return F.xxhash64(text, F.length(text))
 
 
-def shared_lines(docs: DataFrame, text: str, site: str, min_sites: int) -> DataFrame:
-    """Hashes of the lines, blank ones aside, that ``min_sites`` sites or more print."""
+def widely_printed(docs: DataFrame, text: str, site: str, min_sites: int) -> DataFrame:
+    """(line, clear): lines, blank ones aside, that may be on ``min_sites`` sites; ``clear`` if they surely are.
+
+    Each line has a HyperLogLog sketch of its sites, which the aggregation merges, so a line on every
+    page costs no more than its sketch. Estimates are off by a tenth as a rule. A line is left out
+    below half of ``min_sites`` and clear from twice as many: five times that error or more.
+    """
     lines = F.transform(F.filter(F.split(F.col(text), "\n", -1), lambda x: x.rlike(r"\S")), lambda x: F.xxhash64(F.trim(x)))
     return (
         docs.where(F.col(site).isNotNull())
         .select(F.xxhash64(F.col(site).cast("string")).alias("site"), F.explode(F.array_distinct(lines)).alias("line"))
-        .distinct()
         .groupBy("line")
-        .count()
-        .where(F.col("count") >= min_sites)
-        .select("line")
+        .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
+        .where(F.col("sites") >= min_sites / 2)
+        .select("line", (F.col("sites") >= 2 * min_sites).alias("clear"))
+    )
+
+
+def shared_lines_found(docs: DataFrame, text: str, site: str, min_sites: int) -> DataFrame:
+    """(_text_key, _found): for each text, those of its lines that ``min_sites`` sites or more print.
+
+    Lines whose sketch is near the threshold are decided by an exact count of their sites.
+    """
+    uses = (
+        docs.where(F.col(text).isNotNull())
+        .select(
+            _text_key(text).alias("_text_key"),
+            F.when(F.col(site).isNotNull(), F.xxhash64(F.col(site).cast("string"))).alias("site"),
+            F.explode(F.array_distinct(_line_keys(F.col(text)))).alias("line"),
+        )
+        .join(widely_printed(docs, text, site, min_sites), "line")
     )
+    uses = materialize(uses, "line-uses")
+    counted = uses.where(~F.col("clear")).groupBy("line").agg(F.countDistinct("site").alias("sites"))
+    too_few = counted.where(F.col("sites") < min_sites)
+    return uses.join(too_few, "line", "left_anti").groupBy("_text_key").agg(F.collect_set("line").alias("_found"))
 
 
 def _lines_found(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
@@ -91,7 +118,7 @@ def boilerplate_lines(
         found = (line_settings(t, k.tolist(), set(s.tolist()), min_own) for t, k, s in zip(texts, keys, shared))
         return pd.Series([[{"line": line, "around": around} for line, around in f.items()] for f in found])
 
-    found = _lines_found(docs, text, shared_lines(docs, text, site, min_sites))
+    found = shared_lines_found(docs, text, site, min_sites)
     return (
         docs.select(F.col(text).alias("_text"), _text_key(text).alias("_text_key"))
         .join(found, "_text_key")
@@ -112,7 +139,7 @@ def drop_boilerplate_lines(docs: DataFrame, boilerplate: DataFrame, text: str =
 
     The other lines keep their order and spelling. A null text stays null, and a text made of
     boilerplate only becomes empty; no row is dropped. Rows are matched by their text, so rows
-    with equal or missing ids are handled alike.
+    with equal or missing ids are handled alike. An input column named ``lines_removed`` is replaced.
     """
     found = _lines_found(docs, text, boilerplate)
     lines = F.split(F.col(text), "\n", -1)
@@ -123,5 +150,5 @@ def drop_boilerplate_lines(docs: DataFrame, boilerplate: DataFrame, text: str =
         .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
         .withColumn("lines_removed", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("int"))
         .withColumn(text, F.coalesce(F.array_join("_kept", "\n"), F.col(text)))
-        .select(*docs.columns, "lines_removed")
+        .select(*[c for c in docs.columns if c.lower() != "lines_removed"], "lines_removed")
     )

@@ -61,6 +61,24 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert len(got) == len(docs)
 
 
+def test_shared_lines_equal_an_exact_count_of_sites(spark):
+    # Line k stands on k sites, several times on each, so many lines lie at or beside the threshold.
+    rng = random.Random(5)
+    pages = [(f"s{site}", f"line {k}") for k in range(1, 41) for site in rng.sample(range(60), k) for _ in range(2)]
+    rng.shuffle(pages)
+    texts = [(site, f"{line}\n \nonly here {i}") for i, (site, line) in enumerate(pages)] + [(None, f"line 7\nno site {i}") for i in range(9)]
+    df = spark.createDataFrame([*texts, ("s1", None), ("s2", "")], "source string, text string")
+    for min_sites in (3, 8, 20):
+        found = lines.shared_lines_found(df, "text", "source", min_sites).select(F.explode("_found").alias("line")).distinct()
+        wanted = spark.createDataFrame([(f"line {k}",) for k in range(min_sites, 41)], "line string").select(F.xxhash64("line").alias("line"))
+        assert {r["line"] for r in found.collect()} == {r["line"] for r in wanted.collect()}
+
+
+def test_line_dedup_replaces_a_column_with_its_name(spark):
+    df = spark.createDataFrame([(1, "a text", "s", 5)], "doc_id long, text string, source string, lines_removed int")
+    assert lines.drop_boilerplate_lines(df, lines.boilerplate_lines(df)).collect() == [(1, "a text", "s", 0)]
+
+
 def test_whole_notices_go_beside_a_large_group_of_copies(spark):
     # Made-up texts: a notice of two lines, one of them short, at the start or the end.
     notice = "Read on.\nAll rights are reserved here."
