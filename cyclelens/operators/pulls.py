@@ -11,16 +11,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclelens.functions import delivery_rank, is_missing
+from cyclelens.operators.components import connected_components
 from cyclelens.session import materialize
 
 OBS_KEY = ["area", "indicator_code", "obs_date"]
+REPLAY_ROWS = 10_000  # decisions sent back at once
 
 
 def restart_plan(pull_log: DataFrame) -> DataFrame:
@@ -103,54 +108,60 @@ def decide_guarded_appends(
 ) -> DataFrame:
     """Accept a pull when none of its keys was added by an earlier accepted pull.
 
-    Decisions proceed in rounds: a pull is decided once every earlier pull
-    sharing one of its keys is decided. Each round is one windowed pass over
-    the keys that several pulls offer (the only ones that can conflict), and
-    the number of rounds is the longest chain of conflicting pulls, not the
-    number of pulls. A pull that offers no rows is accepted.
+    Pulls that cannot conflict, even through others, are replayed side by side; those that can are
+    replayed in order in one pass, however long their chain. Keys that the same pulls offer stand or
+    fall together, so the replay sees each such set of keys once. A pull that offers no rows is accepted.
     """
-    key = list(key)
-    # Only keys offered by two or more pulls can block or reject a pull; every
-    # other key is appended by its single offerer. Rounds run over those keys only.
-    shared = offers.groupBy(*key).agg(F.count_distinct("batch_id").alias("_offerers")).where(F.col("_offerers") > 1)
-    contested = materialize(
-        offers.select(*key, "batch_id", "_rank").distinct().join(shared.select(*key), on=key, how="left_semi"),
-        "append-contested",
-    )
-    # status: 0 undecided, 1 accepted, 2 rejected
-    status = materialize(pulls.select("batch_id", F.lit(0).alias("status")), "append-status")
-    before = Window.partitionBy(*key).orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
-    undecided = None
-    while (left := status.where(F.col("status") == 0).count()) > 0:
-        if left == undecided:
-            raise RuntimeError(f"{left} pulls cannot be decided: their delivery order is ambiguous")
-        undecided = left
-        s = contested.join(status, on="batch_id", how="inner")
-        s = s.withColumn("_undecided_before", F.max(F.when(F.col("status") == 0, 1).otherwise(0)).over(before))
-        s = s.withColumn("_accepted_before", F.max(F.when(F.col("status") == 1, 1).otherwise(0)).over(before))
-        verdict = s.where(F.col("status") == 0).groupBy("batch_id").agg(
-            F.max(F.coalesce(F.col("_undecided_before"), F.lit(0))).alias("_blocked"),
-            F.max(F.coalesce(F.col("_accepted_before"), F.lit(0))).alias("_clash"),
-        )
-        new_status = (
-            status.join(verdict, on="batch_id", how="left")
-            .select(
-                "batch_id",
-                F.when(F.col("status") != 0, F.col("status"))
-                # a pull with no contested key has no verdict row and is accepted
-                .when(F.col("_blocked").isNull(), F.lit(1))
-                .when(F.col("_blocked") == 1, F.lit(0))
-                .when(F.col("_clash") == 1, F.lit(2))
-                .otherwise(F.lit(1))
-                .alias("status"),
-            )
-        )
-        status = materialize(new_status, "append-status")
-    return pulls.join(status, on="batch_id", how="inner").select(
-        "batch_id", "pulled_at", "rows_offered", (F.col("status") == 1).alias("accepted")
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Decide the pulls of each group in the order in which their rows arrive."""
+        rows = (row for batch in batches for row in zip(*(batch[c].tolist() for c in batch.columns)))
+        decided = []
+        for _, group in groupby(rows, itemgetter(0)):
+            taken = set()
+            for batch_id, claims in groupby(group, itemgetter(1)):
+                wanted = {claim[2:] for claim in claims}
+                accepted = taken.isdisjoint(wanted)
+                if accepted:
+                    taken |= wanted
+                decided.append((batch_id, accepted))
+                if len(decided) == REPLAY_ROWS:
+                    yield pd.DataFrame(decided, columns=["batch_id", "accepted"])
+                    decided = []
+        if decided:
+            yield pd.DataFrame(decided, columns=["batch_id", "accepted"])
+
+    claims = contested_keys(pulls, offers, list(key))
+    ordered = claims.repartition("group").sortWithinPartitions("group", "_rank", "batch_id")
+    decided = ordered.select("group", "batch_id", "set_1", "set_2").mapInPandas(replay, "batch_id bigint, accepted boolean")
+    return pulls.where(F.col("batch_id").isNotNull()).join(decided, on="batch_id", how="left").select(
+        "batch_id", "pulled_at", "rows_offered", F.coalesce("accepted", F.lit(True)).alias("accepted")
     )
 
 
+def contested_keys(pulls: DataFrame, offers: DataFrame, key: list[str]) -> DataFrame:
+    """(group, batch_id, _rank, set_1, set_2): the sets of keys that each pull shares with others.
+
+    A set holds the keys of a series that exactly the same pulls offer; a 128-bit hash of those pulls
+    names it. Pulls of a series form a group, and a pull with several series joins their groups.
+    """
+    offered = offers.select(*key, "batch_id").distinct()
+    shared = offered.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_offerers"),
+        F.bit_xor(F.xxhash64("batch_id")).alias("set_1"),
+        F.bit_xor(F.xxhash64("batch_id", F.lit(1))).alias("set_2"),
+    ).where(F.col("_offerers") > 1)
+    series = F.xxhash64(*(key[:-1] or key))  # the last column is the date
+    claims = offered.join(shared, on=key).select("batch_id", series.alias("series"), "set_1", "set_2").distinct()
+    claims = materialize(claims.join(pulls.select("batch_id", "_rank"), on="batch_id"), "append-contested")
+    first = claims.groupBy("batch_id").agg(F.min("series").alias("first"), F.max("series").alias("last")).where("first < last")
+    links = claims.join(first, on="batch_id").where("first < series").select("first", "series").distinct()
+    if links.isEmpty():
+        return claims.withColumnRenamed("series", "group")
+    joined = connected_components(links, "first", "series").withColumnRenamed("node", "series")
+    return claims.join(joined, on="series", how="left").withColumn("group", F.coalesce("component", "series"))
+
+
 def accepted_rows(offers: DataFrame, decisions: DataFrame, key: Sequence[str] = OBS_KEY) -> DataFrame:
     """The offered rows of accepted pulls: the keyed table after the replay."""
     ok = decisions.where(F.col("accepted")).select("batch_id")
