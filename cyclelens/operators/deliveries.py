@@ -11,12 +11,13 @@ ships one row per map task, not a million rows to one reducer.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclelens.functions import is_missing
+from cyclelens.functions import is_missing, to_decimal_half_up
 
 OBS_KEY = ("area", "indicator_code", "obs_date")
 SERIES_KEY = ("area", "indicator_code")
@@ -105,3 +106,29 @@ def revision_report(macro_obs: DataFrame) -> DataFrame:
         F.max("change").alias("max_abs_revision"),
         F.max(F.when(F.col("change").isNotNull(), F.col("obs_date"))).alias("last_revised_date"),
     )
+
+
+def observation_changes(macro_obs: DataFrame, indicator_meta: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Observations that deliveries from ``cutoff`` on added to the fact table, changed in it or removed from it.
+
+    One aggregation finds the newest delivery of a key both at the cutoff and now. A series enters the fact
+    table with its first metadata, and a delivery without a value takes its key out. Values are compared as
+    the fact table stores them.
+    """
+    delivery, early = F.struct("pulled_at", "batch_id", "value"), F.col("pulled_at") < F.lit(cutoff)
+    keyed = macro_obs.groupBy(*OBS_KEY).agg(F.max(F.when(early, delivery)).alias("old"), F.max(delivery).alias("new"))
+    described = indicator_meta.groupBy(*SERIES_KEY).agg(F.min("pulled_at").alias("described_at"))
+    both = keyed.join(described, on=list(SERIES_KEY)).select(
+        *OBS_KEY,
+        ((F.col("described_at") < F.lit(cutoff)) & ~is_missing("old.value")).alias("was"),
+        (~is_missing("new.value")).alias("is"),
+        to_decimal_half_up("old.value", 14, 4).alias("old"),
+        to_decimal_half_up("new.value", 14, 4).alias("new"),
+    )
+    was, now = F.coalesce("was", F.lit(False)), F.col("is")
+    change = (
+        F.when(now & ~was, "added").when(was & ~now, "removed").when(was & now & ~F.col("old").eqNullSafe(F.col("new")), "changed")
+    )
+    return both.select(
+        *OBS_KEY, change.alias("change"), F.when(was, F.col("old")).alias("old_value"), F.when(now, F.col("new")).alias("new_value")
+    ).where(F.col("change").isNotNull())

@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,6 +198,49 @@ def predict(rows: DataFrame, params: DataFrame, features: Sequence[str], by: Seq
     return out.drop(*[c for c in wide.columns if c not in by])
 
 
+def contributions(values: DataFrame, params: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Split the log-odds of each area and month into the intercept and what each feature adds.
+
+    ``values``: area, month_end, term, value, age_months with one row per feature; months that lack a
+    feature have no reading and are left out. The contributions of a reading add up to its margin.
+    """
+    amount = F.col("coefficient") * ((F.col("value") - F.col("mean")) / F.col("scale"))
+    known = values.where(F.col("value").isNotNull() & F.col("term").isin(list(features)))
+    terms = known.join(params, on=["area", "term"]).groupBy("area", "month_end").agg(
+        F.collect_list(F.struct("term", "value", amount.alias("contribution"), "age_months")).alias("terms")
+    ).where(F.size("terms") == len(features))
+    intercept = params.where(F.col("term") == "intercept").select("area", "coefficient")
+    constant = F.struct(
+        F.lit("intercept").alias("term"), F.lit(None).cast("double").alias("value"),
+        F.col("coefficient").alias("contribution"), F.lit(None).cast("int").alias("age_months"),
+    )
+    return terms.join(intercept, on="area").select("area", "month_end", F.inline(F.concat("terms", F.array(constant))))
+
+
+def fit_pooled_logistic(train: DataFrame, features: Sequence[str], max_iter: int = 500) -> DataFrame | None:
+    """One set of coefficients for all areas, each area's features scaled by its own training rows.
+
+    Minimises the objective of ``fit_scaled_logistic`` over all rows together. MLlib adds up the loss of
+    every step where the rows lie, so no task holds them all. Its objective is that one divided by the sum
+    of the weights, so its penalty is too. Returns a parameter table per area, with shared coefficients, or None if all
+    labels are equal.
+    """
+    stats = scaler_stats(train, features)
+    n, positives = train.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
+    if positives in (0, n):
+        return None
+    weight = F.when(F.col("label") == 1, n / (2.0 * positives)).otherwise(n / (2.0 * (n - positives)))
+    weighted = train.withColumn("weight", weight)
+    z = [f"z_{f}" for f in features]
+    rows = VectorAssembler(inputCols=z, outputCol="features").transform(standardize(weighted, stats, features))
+    rows = materialize(rows.select("features", F.col("label").cast("double"), "weight"), "pooled-rows")
+    # The weights add up to n.
+    solver = LogisticRegression(weightCol="weight", regParam=1.0 / n, standardization=False, maxIter=max_iter, tol=1e-14)
+    fitted = solver.fit(rows)
+    beta = F.array(*[F.lit(float(b)) for b in (fitted.intercept, *fitted.coefficients)])
+    return model_params(stats.select("area", beta.alias("beta")), stats, features)
+
+
 def rank_coefficients(params: DataFrame, by: Sequence[str] = ("area",)) -> DataFrame:
     """Feature coefficients ranked ascending per group (ties by name), with their sign."""
     from pyspark.sql import Window

@@ -80,6 +80,19 @@ def forward_fill(df: DataFrame, by: Sequence[str], order: str, value: str = "val
     return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
 
 
+def filled_with_age(month_values: DataFrame, start: dt.date = presets.PANEL_START) -> DataFrame:
+    """The monthly panel with ``age_months``: how many months ago the value of a row was observed."""
+    w = Window.partitionBy(*SERIES).orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    observed = F.last(F.when(F.col("value").isNotNull(), F.col("month_end")), ignorenulls=True).over(w)
+    filled = month_values.select(
+        *SERIES,
+        "month_end",
+        F.last("value", ignorenulls=True).over(w).alias("value"),
+        (month_index("month_end") - month_index(observed)).cast("int").alias("age_months"),
+    )
+    return filled.where(F.col("month_end") >= F.lit(start))
+
+
 def monthly_panel(month_values: DataFrame, start: dt.date = presets.PANEL_START) -> DataFrame:
     """Forward-filled month-end panel, cut to ``start`` after filling over the whole grid."""
     filled = forward_fill(month_values, SERIES, "month_end")
@@ -156,6 +169,38 @@ def wide_features(long: DataFrame, features: Mapping[str, str], date: str) -> Da
     return wide.select("area", date, *[F.col(code).alias(name) for name, code in features.items()])
 
 
+def with_national_features(
+    panel: DataFrame,
+    series: DataFrame,
+    flags: DataFrame,
+    labels: DataFrame,
+    features: Sequence[str] = presets.FINAL_FEATURES,
+    national: str = presets.NATIONAL_AREA,
+) -> DataFrame:
+    """Complete feature rows with their label, of every area with a trigger series.
+
+    A feature whose series the area lacks altogether (``series``: area, indicator_code) takes the national
+    value of the month; a series that only starts later does not. The national side has one row a month.
+    """
+    codes = {f: presets.PIVOT_FEATURES[f] for f in features}
+    wide = wide_features(panel, codes, "month_end")
+    has = lambda code: F.max(F.col("indicator_code") == code)
+    own = series.groupBy("area").agg(
+        has(presets.TRIGGER_CODE).alias("has_trigger"), *[has(code).alias(f"has_{f}") for f, code in codes.items()]
+    ).where("has_trigger")
+    nation = wide.where(F.col("area") == national).select("month_end", *[F.col(f).alias(f"national_{f}") for f in features])
+    label = labels.where(F.col("horizon") == presets.MODEL_HORIZON).select("area", "month_end", "label")
+    joined = (
+        flags.select("area", "month_end")
+        .join(own, on="area")
+        .join(wide, on=["area", "month_end"], how="left")
+        .join(nation, on="month_end", how="left")
+        .join(label, on=["area", "month_end"])
+    )
+    value = lambda f: F.when(F.col(f"has_{f}"), F.col(f)).otherwise(F.col(f"national_{f}")).alias(f)
+    return joined.select("area", "month_end", "label", *[value(f) for f in features]).dropna(subset=list(features))
+
+
 def pivot_wide(loaded: DataFrame, features: Mapping[str, str] = presets.PIVOT_FEATURES) -> DataFrame:
     """Loaded observations of the candidate features, one row per area and observation date."""
     return wide_features(loaded, features, "obs_date")

@@ -144,3 +144,56 @@ def recession_breadth(episodes: DataFrame, national: str) -> DataFrame:
         (F.col("in_recession") / F.col("areas")).alias("share"),
         F.when(F.col("national") > 0, F.col("national_state")).cast("int").alias("national_state"),
     )
+
+
+def returns_by_regime(closes: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Mean, spread and worst of each ticker's returns per state of its area.
+
+    ``closes``: area, ticker, trade_date, close. A return compares a close with the ticker's previous one,
+    however old, and counts for the state of its own day. A first close, one after a close of 0, and days
+    outside every episode give no return.
+    """
+    close = F.col("close").cast("double")
+    previous = F.lag(close).over(Window.partitionBy("ticker").orderBy("trade_date"))
+    returns = closes.where(F.col("close").isNotNull()).select(
+        "area", "ticker", "trade_date", F.when(previous != 0, close / previous - 1).alias("return")
+    ).where(F.col("return").isNotNull())
+    tagged = regime_overlay(returns, episodes, "trade_date").where(F.col("state").isNotNull())
+    return tagged.groupBy("area", "ticker", "state").agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.avg("return").alias("mean_return"),
+        F.stddev_pop("return").alias("volatility"),
+        F.min(F.struct("return", "trade_date")).alias("worst"),
+    ).select(
+        "area", "ticker", "state", "returns", "mean_return", "volatility",
+        F.col("worst.return").alias("worst_return"), F.col("worst.trade_date").alias("worst_date"),
+    )
+
+
+def signal_lead_times(
+    flags: DataFrame, series: DataFrame, events: DataFrame, signals: Mapping[str, tuple[str, str]], months: int
+) -> DataFrame:
+    """Months with a signal in the ``months`` before each event, and the longest and shortest lead among them.
+
+    ``flags``: area, month_end and one 0/1 column per signal. ``signals`` maps a signal's name to its column
+    and the series behind it; an area without that series (``series``: area, indicator_code) has no such
+    signal. Each event meets its months by an equi-join, so overlapping windows each count their own.
+    """
+    lead = F.explode(F.sequence(F.lit(1), F.lit(months))).alias("lead")
+    window = events.select("area", "episode_number", "event_date", lead).withColumn(
+        "month_end", F.last_day(F.add_months(F.trunc("event_date", "month"), -F.col("lead")))
+    )
+    each = F.array(*[
+        F.struct(F.lit(name).alias("signal"), F.lit(code).alias("indicator_code"), F.col(flag).alias("flag"))
+        for name, (flag, code) in signals.items()
+    ])
+    seen = window.join(flags, on=["area", "month_end"]).select("area", "episode_number", "event_date", "lead", F.inline(each))
+    fired = F.when(F.col("flag") == 1, F.col("lead"))
+    return seen.join(series, on=["area", "indicator_code"], how="left_semi").groupBy(
+        "area", "episode_number", "event_date", "signal"
+    ).agg(
+        F.count(F.lit(1)).cast("int").alias("window_months"),
+        F.count(fired).cast("int").alias("signal_months"),
+        F.max(fired).alias("first_lead"),
+        F.min(fired).alias("last_lead"),
+    )

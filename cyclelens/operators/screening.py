@@ -77,3 +77,24 @@ def stability_ranking(screening: DataFrame) -> DataFrame:
     return screening.select(
         "area", "indicator_code", "horizon", "mean_pr_auc", "min_pr_auc", gap.alias("stability_gap")
     ).withColumn("stability_rank", F.row_number().over(w).cast("int"))
+
+
+def screen_by_theme(cv: DataFrame, themes: DataFrame) -> DataFrame:
+    """Mean, spread and worst fold of PR-AUC over all indicators of a theme, ranked per area and horizon.
+
+    An indicator with a fold that could not be scored counts among ``indicators`` but not in the figures.
+    """
+    folds = Window.partitionBy("area", "indicator_code", "horizon")
+    complete = cv.join(themes.select("indicator_code", "theme").distinct(), on="indicator_code").withColumn(
+        "complete", F.count_if(F.col("pr_auc").isNull()).over(folds) == 0
+    )
+    first, pr_auc = F.col("fold") == 0, F.when(F.col("complete"), F.col("pr_auc"))
+    summary = complete.groupBy("area", "theme", "horizon").agg(
+        F.count_if(first).alias("indicators"),
+        F.count_if(first & F.col("complete")).alias("scored"),
+        F.avg(pr_auc).alias("mean_pr_auc"),
+        F.stddev_pop(pr_auc).alias("std_pr_auc"),
+        F.min(pr_auc).alias("min_pr_auc"),
+    )
+    best = Window.partitionBy("area", "horizon").orderBy(F.round("mean_pr_auc", 9).desc_nulls_last(), "theme")
+    return summary.withColumn("rank", F.row_number().over(best).cast("int"))

@@ -86,3 +86,21 @@ def horizon_changes(change: DataFrame, months: Sequence[int] = presets.LAG_MONTH
         "previous_value",
         (F.col("current_value") - F.col("previous_value")).alias("change"),
     )
+
+
+def value_in_history(observations: DataFrame) -> DataFrame:
+    """Newest value of each series within its own history: its percentile, and since when it was not as high or as low.
+
+    The percentile is the share of all observations at or below the newest value. A record high has no
+    ``high_since``, a record low no ``low_since``; an equal earlier value ends both. Two aggregations and a
+    join with one row per series: no series is sorted.
+    """
+    newest = observations.groupBy(*SERIES).agg(F.max(F.struct("obs_date", "value")).alias("newest"))
+    value, latest = F.col("value"), F.col("newest.value")
+    earlier = F.when(F.col("obs_date") < F.col("newest.obs_date"), F.col("obs_date"))
+    return observations.join(newest, on=list(SERIES)).groupBy(*SERIES, "newest").agg(
+        F.count(F.lit(1)).alias("observations"),
+        (F.count_if(value <= latest) / F.count(F.lit(1))).alias("percentile"),
+        F.max(F.when(value >= latest, earlier)).alias("high_since"),
+        F.max(F.when(value <= latest, earlier)).alias("low_since"),
+    ).select(*SERIES, "newest.*", "observations", "percentile", "high_since", "low_since")

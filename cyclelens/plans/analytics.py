@@ -159,6 +159,12 @@ def recession_breadth(spark: SparkSession, landing_dir: str, as_of: dt.date = pr
     return regimes.recession_breadth(Warehouse(spark, landing_dir, as_of).episodes, presets.NATIONAL_AREA)
 
 
+def signal_lead_times(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
+    """How many months before each recession the yield curve inverted and the trigger indicator fired."""
+    wh = Warehouse(spark, landing_dir, as_of)
+    return regimes.signal_lead_times(wh.flags, wh.monthly, wh.events, presets.SIGNALS, presets.LEAD_MONTHS)
+
+
 def revision_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How far later deliveries moved the values of each series that were first published."""
     return deliveries.revision_report(Warehouse(spark, landing_dir).landing.macro_obs)

@@ -1,4 +1,4 @@
-"""Dashboards over published tables: they read no deliveries and fit no model."""
+"""Dashboards over published tables; a table that was never published is published first."""
 
 from __future__ import annotations
 
@@ -8,10 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens import presets
-from cyclelens.operators import deliveries, regimes
+from cyclelens.operators import deliveries, regimes, snapshots
 from cyclelens.plans import ingestion, modelling
+from cyclelens.plans.context import Warehouse
 from cyclelens.sources.warehouse import dataset_root, is_published, read_table
 
+PUBLISHERS = {
+    "fact_macro_observations": ingestion.ingest_observations,
+    "fact_market_prices": ingestion.ingest_prices,
+    "risk_readings": modelling.score_history,
+}
+
+
+def published(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """The newest version of a published table."""
+    location = f"{dataset_root(spark, landing_dir)}/{table}"
+    if not is_published(spark, location):
+        PUBLISHERS[table](spark, landing_dir)
+    return read_table(spark, location)
+
 
 def status_board(observations: DataFrame, readings: DataFrame, as_of: dt.date) -> DataFrame:
     """Regime, trigger indicator, yield curve and newest risk reading of every area with observations.
@@ -41,9 +56,17 @@ def status_board(observations: DataFrame, readings: DataFrame, as_of: dt.date) -
 
 
 def area_status_board(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
-    """The status board from the published facts and risk readings; what was never published is published first."""
-    root = dataset_root(spark, landing_dir)
-    for table, publish in (("fact_macro_observations", ingestion.ingest_observations), ("risk_readings", modelling.score_history)):
-        if not is_published(spark, f"{root}/{table}"):
-            publish(spark, landing_dir)
-    return status_board(read_table(spark, f"{root}/fact_macro_observations"), read_table(spark, f"{root}/risk_readings"), as_of)
+    """The status board from the published facts and risk readings; it reads no deliveries and fits no model."""
+    return status_board(published(spark, landing_dir, "fact_macro_observations"), published(spark, landing_dir, "risk_readings"), as_of)
+
+
+def indicator_in_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each loaded indicator's newest value within its own history."""
+    return snapshots.value_in_history(published(spark, landing_dir, "fact_macro_observations"))
+
+
+def returns_by_regime(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
+    """Daily returns of each loaded index in expansions and in recessions of its area."""
+    wh = Warehouse(spark, landing_dir, as_of)
+    closes = published(spark, landing_dir, "fact_market_prices").join(wh.landing.ticker_ref.select("ticker", "area"), on="ticker")
+    return regimes.returns_by_regime(closes, wh.episodes)

@@ -6,10 +6,13 @@ duplicates) and return the table as read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelens.operators import ingest, pulls
+from cyclelens import presets
+from cyclelens.operators import deliveries, ingest, pulls
 from cyclelens.plans.context import Warehouse
 from cyclelens.session import ensure_checkpoint_dir, materialize
 from cyclelens.sources.state import BucketedTable
@@ -41,6 +44,15 @@ def ingest_observations(spark: SparkSession, landing_dir: str) -> DataFrame:
     return fact_table
 
 
+def warehouse_changes(spark: SparkSession, landing_dir: str, cutoff: dt.datetime = presets.UPDATE_CUTOFF) -> DataFrame:
+    """What deliveries from ``cutoff`` on changed in the observation fact table; published as ``observation_changes``.
+
+    Applied to the fact table of the load before, the changes give the present one.
+    """
+    wh = Warehouse(spark, landing_dir)
+    return _publish(wh, deliveries.observation_changes(wh.landing.macro_obs, wh.landing.indicator_meta, cutoff), "observation_changes")
+
+
 def load_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per requested series: pulls, failures, last status, rows loaded and outcome."""
     wh = Warehouse(spark, landing_dir)

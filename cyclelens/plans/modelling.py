@@ -147,6 +147,12 @@ def stability_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     return screening.stability_ranking(screening.screen(cv))
 
 
+def screening_by_theme(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Walk-forward PR-AUC of all indicators of a theme together, per area and horizon."""
+    wh = Warehouse(spark, landing_dir)
+    return screening.screen_by_theme(screening.cross_validate(_screening_pairs(wh)), wh.themes)
+
+
 # --- fitting and scoring ------------------------------------------------------------
 
 
@@ -333,6 +339,48 @@ def risk_overlay(spark: SparkSession, landing_dir: str, as_of: dt.date = presets
     return tagged.select("area", "obs_date", "predicted_probability", "episode_number", "state")
 
 
+def risk_contributions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What each feature adds to the log-odds of every risk reading, and how old its value is.
+
+    Uses the saved model; ``score_history`` saves one first if there is none.
+    """
+    wh = Warehouse(spark, landing_dir)
+    location = wh.location("risk_model")
+    if not is_published(spark, location):
+        score_history(spark, landing_dir)
+    series = {f: presets.PIVOT_FEATURES[f] for f in presets.FINAL_FEATURES}
+    values = panel.filled_with_age(panel.month_end_grid(wh.monthly, tuple(series.values())))
+    term = F.coalesce(*[F.when(F.col("indicator_code") == code, f) for f, code in series.items()])
+    parts = model.contributions(values.withColumn("term", term), load_model(spark, location), presets.FINAL_FEATURES)
+    return parts.select("area", F.col("month_end").alias("obs_date"), "term", "value", "contribution", "age_months")
+
+
+def pooled_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Tested risk readings from one model for all areas, from the first held-out month on.
+
+    An area that lacks a feature's series altogether borrows the national one. The newest sixth of the
+    labelled months is held out in every area. The model is saved as ``pooled_risk_model``, each area's average
+    precision on its held-out months as ``pooled_average_precision``.
+    """
+    wh = Warehouse(spark, landing_dir)
+    features = list(presets.FINAL_FEATURES)
+    rows = materialize(panel.with_national_features(wh.model_panel, wh.monthly, wh.flags, wh.labels), "pooled-months")
+    months = [r[0] for r in rows.where("label IS NOT NULL").select("month_end").distinct().orderBy("month_end").collect()]
+    held_out = len(months) // (presets.N_SPLITS + 1)
+    nothing = rows.select("area", "month_end", "label", F.lit(None).cast("double").alias("probability")).limit(0)
+    if not held_out:
+        return nothing
+    first = F.lit(months[-held_out])
+    params = model.fit_pooled_logistic(rows.where(F.col("label").isNotNull() & (F.col("month_end") < first)), features)
+    if params is None:
+        return nothing
+    params = replace_table(params, wh.location("pooled_risk_model"))
+    readings = materialize(model.predict(rows.where(F.col("month_end") >= first), params, features), "pooled-readings")
+    tested = readings.where(F.col("label").isNotNull())
+    replace_table(metrics.average_precision(tested, ["area"]), wh.location("pooled_average_precision"))
+    return readings.select("area", "month_end", "label", "probability")
+
+
 def feature_set_comparison(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Hold-out PR-AUC and ROC-AUC of the initial five-feature and the final four-feature model."""
     wh = Warehouse(spark, landing_dir)

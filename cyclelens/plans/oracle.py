@@ -879,6 +879,95 @@ SELECT area, indicator_code, count(*) AS observations, count(*) FILTER (WHERE ch
 FROM both_values GROUP BY area, indicator_code
 """
 
+INDICATOR_IN_HISTORY_SQL = f"""
+WITH fact AS ({INGEST_OBSERVATIONS_SQL.strip()}),
+newest AS (SELECT * FROM fact QUALIFY row_number() OVER (PARTITION BY area, indicator_code ORDER BY obs_date DESC) = 1)
+SELECT n.area, n.indicator_code, n.obs_date, n.value, count(*) AS observations,
+       count(*) FILTER (WHERE f.value <= n.value) / count(*) AS percentile,
+       max(f.obs_date) FILTER (WHERE f.obs_date < n.obs_date AND f.value >= n.value) AS high_since,
+       max(f.obs_date) FILTER (WHERE f.obs_date < n.obs_date AND f.value <= n.value) AS low_since
+FROM newest n JOIN fact f ON f.area = n.area AND f.indicator_code = n.indicator_code
+GROUP BY n.area, n.indicator_code, n.obs_date, n.value
+"""
+
+RETURNS_BY_REGIME_SQL = f"""
+WITH {_EPISODES.strip()},
+fact AS ({INGEST_PRICES_SQL.strip()}),
+closes AS (
+  SELECT ticker, trade_date, CAST(close AS DOUBLE) AS close,
+         lag(CAST(close AS DOUBLE)) OVER (PARTITION BY ticker ORDER BY trade_date) AS previous
+  FROM fact WHERE close IS NOT NULL
+),
+returns AS (
+  SELECT r.area, c.ticker, e.state, c.trade_date, c.close / c.previous - 1 AS r
+  FROM closes c JOIN ticker_ref r ON r.ticker = c.ticker
+  JOIN episodes e ON e.area = r.area AND e.start_date <= c.trade_date AND (c.trade_date < e.end_date OR e.is_ongoing)
+  WHERE c.previous <> 0
+)
+SELECT area, ticker, state, count(*) AS returns, avg(r) AS mean_return, stddev_pop(r) AS volatility, min(r) AS worst_return,
+       first(trade_date ORDER BY r, trade_date) AS worst_date
+FROM returns GROUP BY area, ticker, state
+"""
+
+SIGNAL_LEAD_TIMES_SQL = f"""
+WITH starts AS ({CYCLE_EPISODES_SQL.strip()}),
+flags AS ({THRESHOLD_FLAGS_SQL.strip()}),
+series AS (SELECT DISTINCT area, indicator_code FROM ({MONTHLY_PANEL_SQL.strip()})),
+signals AS (
+  SELECT area, month_end, 'inversion' AS signal, is_inverted AS flag FROM flags
+  WHERE area IN (SELECT area FROM series WHERE indicator_code = 'CURV2S')
+  UNION ALL
+  SELECT area, month_end, 'trigger', trigger_flag FROM flags WHERE area IN (SELECT area FROM series WHERE indicator_code = 'TRIGRT')
+),
+leads AS (
+  SELECT e.area, e.episode_number, e.start_date AS event_date, s.signal, s.flag,
+         CAST(date_diff('month', date_trunc('month', s.month_end), date_trunc('month', e.start_date)) AS INTEGER) AS lead
+  FROM starts e JOIN signals s ON s.area = e.area WHERE e.state = 1
+)
+SELECT area, episode_number, event_date, signal, CAST(count(*) AS INTEGER) AS window_months,
+       CAST(count(*) FILTER (WHERE flag = 1) AS INTEGER) AS signal_months,
+       max(lead) FILTER (WHERE flag = 1) AS first_lead, min(lead) FILTER (WHERE flag = 1) AS last_lead
+FROM leads WHERE lead BETWEEN 1 AND 24 GROUP BY area, episode_number, event_date, signal
+"""
+
+
+def _fact_before(cutoff: str) -> str:
+    """The observation fact table from what had been delivered before a time."""
+    return f"""
+  SELECT area, indicator_code, obs_date, CAST(value AS DECIMAL(14,4)) AS value FROM (
+    SELECT * FROM macro_obs WHERE pulled_at < {cutoff}
+    QUALIFY row_number() OVER (PARTITION BY area, indicator_code, obs_date ORDER BY pulled_at DESC, batch_id DESC) = 1)
+  WHERE value IS NOT NULL AND NOT isnan(value)
+    AND (area, indicator_code) IN (SELECT (area, indicator_code) FROM indicator_meta WHERE pulled_at < {cutoff})"""
+
+
+WAREHOUSE_CHANGES_SQL = f"""
+WITH before AS ({_fact_before("TIMESTAMPTZ '2026-12-10 00:00:00+00'")}),
+now_loaded AS ({_fact_before("TIMESTAMPTZ '9999-01-01 00:00:00+00'")})
+SELECT area, indicator_code, obs_date,
+       CASE WHEN b.value IS NULL THEN 'added' WHEN n.value IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.value AS old_value, n.value AS new_value
+FROM before b FULL JOIN now_loaded n USING (area, indicator_code, obs_date)
+WHERE b.value IS DISTINCT FROM n.value
+"""
+
+SCREENING_BY_THEME_SQL = f"""
+WITH {_CV.strip()},
+themed AS (
+  SELECT cv.*, t.theme, count(*) FILTER (WHERE pr_auc IS NULL) OVER (PARTITION BY area, cv.indicator_code, horizon) = 0 AS complete
+  FROM cv JOIN (SELECT DISTINCT * FROM indicator_themes) t ON t.indicator_code = cv.indicator_code
+),
+summary AS (
+  SELECT area, theme, horizon, count(DISTINCT indicator_code) AS indicators,
+         count(DISTINCT indicator_code) FILTER (WHERE complete) AS scored,
+         avg(pr_auc) FILTER (WHERE complete) AS mean_pr_auc, stddev_pop(pr_auc) FILTER (WHERE complete) AS std_pr_auc,
+         min(pr_auc) FILTER (WHERE complete) AS min_pr_auc
+  FROM themed GROUP BY area, theme, horizon
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY area, horizon ORDER BY round(mean_pr_auc, 9) DESC NULLS LAST, theme COLLATE C) AS INTEGER) AS rank
+FROM summary
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every job whose result SQL can state exactly."""

@@ -84,3 +84,6 @@ DEFAULT_TICKER_SOURCE = "Yahoo Finance"
 DEFAULT_THEME = "Credit Conditions"
 # Deliveries from this time on count as new in the monthly risk update.
 UPDATE_CUTOFF = dt.datetime(2026, 12, 10, tzinfo=dt.timezone.utc)
+# Early-warning signals: name -> (flag column, series behind it), and how many months before a recession count.
+SIGNALS = {"inversion": ("is_inverted", SPREAD_CODE), "trigger": ("trigger_flag", TRIGGER_CODE)}
+LEAD_MONTHS = 24

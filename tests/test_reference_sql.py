@@ -3,12 +3,12 @@
 import pytest
 
 from compare import compare_rows, data_dir, duckdb_rows
-from cyclelens.plans import analytics, ingestion, modelling
+from cyclelens.plans import analytics, dashboard, ingestion, modelling
 from cyclelens.plans.oracle import reference_sql
 from cyclelens.streaming import jobs as streaming
 
 JOBS = {}
-for module in (analytics, ingestion, modelling, streaming):
+for module in (analytics, dashboard, ingestion, modelling, streaming):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
