@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -109,6 +109,19 @@ def asof_lookup_sliced(
     return found.drop("_year")
 
 
+def band_years(event_date: str, days: int) -> Column:
+    """One row per calendar year that the band of ``days`` around an event touches."""
+    return F.explode(F.sequence(F.year(F.date_sub(F.col(event_date), days)), F.year(F.date_add(F.col(event_date), days))))
+
+
+def rows_in_event_years(
+    rows: DataFrame, events: DataFrame, key: Sequence[str], row_date: str, event_date: str, days: int
+) -> DataFrame:
+    """Rows of the calendar years that the band around an event of the same ``key`` touches, each row once."""
+    years = events.select(*key, band_years(event_date, days).alias("_year")).distinct()
+    return rows.withColumn("_year", F.year(row_date)).join(years, on=[*key, "_year"], how="left_semi").drop("_year")
+
+
 def band_join(
     rows: DataFrame,
     events: DataFrame,
@@ -124,24 +137,10 @@ def band_join(
     produced exactly once by an equi-join on (key, year) and a date filter.
     """
     key = list(key)
-    ev = events.withColumn(
-        "_year",
-        F.explode(
-            F.sequence(
-                F.year(F.date_sub(F.col(event_date), days)),
-                F.year(F.date_add(F.col(event_date), days)),
-            )
-        ),
-    )
-    rw = rows.withColumn("_year", F.year(F.col(row_date)))
-    cond = [rw[k] == ev[k] for k in key] + [
-        rw["_year"] == ev["_year"],
-        F.abs(F.datediff(rw[row_date], ev[event_date])) <= days,
-    ]
-    joined = rw.join(ev, on=cond, how="inner")
-    event_cols = [c for c in events.columns if c not in key]
-    row_cols = [c for c in rows.columns if c not in key]
-    return joined.select(*[rw[k] for k in key], *[ev[c] for c in event_cols], *[rw[c] for c in row_cols])
+    ev = events.withColumn("_year", band_years(event_date, days))
+    joined = rows.withColumn("_year", F.year(row_date)).join(ev, on=[*key, "_year"])
+    near = joined.where(F.abs(F.datediff(row_date, event_date)) <= days)
+    return near.select(*key, *[c for c in events.columns if c not in key], *[c for c in rows.columns if c not in key])
 
 
 def interval_lookup(

@@ -10,14 +10,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cyclelens import presets
 from cyclelens.functions import parse_partial_date_end, parse_partial_date_start
 from cyclelens.operators import deliveries, events, panel, profile, regimes, snapshots
 from cyclelens.operators.deliveries import loaded_observations
+from cyclelens.operators.joins import rows_in_event_years
 from cyclelens.plans.context import Warehouse
-from cyclelens.sources.warehouse import read_csv, write_csv
+from cyclelens.session import materialize
+from cyclelens.sources.warehouse import write_csv
 
 # --- profiles -------------------------------------------------------------
 
@@ -135,7 +136,10 @@ def asof_anchor(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.
 def event_window(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Every series cut to a 365-day band around each recession start of its area."""
     wh = Warehouse(spark, landing_dir, as_of)
-    return events.event_window(wh.loaded, wh.events, presets.EVENT_WINDOW_DAYS)
+    starts = wh.events
+    # All deliveries of an observation share its date, so cutting them to the events' years keeps or drops it whole.
+    near = rows_in_event_years(wh.landing.macro_obs, starts, ["area"], "obs_date", "event_date", presets.EVENT_WINDOW_DAYS)
+    return events.event_window(loaded_observations(near), starts, presets.EVENT_WINDOW_DAYS)
 
 
 def market_event_study(spark: SparkSession, landing_dir: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
@@ -224,23 +228,10 @@ def resample_month_end(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def monthly_panel(spark: SparkSession, landing_dir: str, csv_path: str | None = None) -> DataFrame:
-    """Forward-filled month-end panel from 1990, also saved as a dated CSV.
-
-    The CSV is read back with its declared schema, so the result is what a
-    downstream job reading the file sees.
-    """
+    """Forward-filled month-end panel from 1990, also saved as a dated CSV."""
     wh = Warehouse(spark, landing_dir)
-    path = csv_path or wh.location("monthly_panel_csv")
-    write_csv(wh.panel, path)
-    schema = T.StructType(
-        [
-            T.StructField("area", T.StringType()),
-            T.StructField("indicator_code", T.StringType()),
-            T.StructField("month_end", T.DateType()),
-            T.StructField("value", T.DoubleType()),
-        ]
-    )
-    return read_csv(spark, path, schema)
+    write_csv(wh.panel, csv_path or wh.location("monthly_panel_csv"))
+    return wh.panel
 
 
 def threshold_flags(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -270,12 +261,10 @@ def feature_label_pairs(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def model_input(spark: SparkSession, landing_dir: str, csv_path: str | None = None) -> DataFrame:
     """Training table of the risk model, complete rows only, also saved as a dated CSV."""
-    from cyclelens.operators.model import MODEL_INPUT_SCHEMA
-
     wh = Warehouse(spark, landing_dir)
-    path = csv_path or wh.location("model_input_h6_csv")
-    write_csv(wh.model_input, path)
-    return read_csv(spark, path, MODEL_INPUT_SCHEMA)
+    rows = materialize(wh.model_input, "model-input")
+    write_csv(rows, csv_path or wh.location("model_input_h6_csv"))
+    return rows
 
 
 def panel_missing_counts(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def is_published(spark: SparkSession, location: str) -> bool:
     return newest_version(spark, location) is not None
 
 
+def new_version(location: str) -> str:
+    """A folder for the next version of a table; later ones sort behind earlier ones."""
+    return f"{location.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def replace_table(df: DataFrame, location: str, sort_within: list[str] | None = None) -> DataFrame:
     """Publish ``df`` as the table's new contents and return the table as written.
 
@@ -68,7 +73,7 @@ def replace_table(df: DataFrame, location: str, sort_within: list[str] | None =
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    version = f"{location.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version(location)
     df.write.parquet(version)
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
@@ -82,24 +87,28 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType | None =
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Save a dated CSV with a header; dates as YYYY-MM-DD, missing values empty."""
+    """Save a dated CSV with a header; dates as YYYY-MM-DD, missing values empty, blanks as they are.
+
+    Like a table, every export is a new version folder under ``path``: a stopped export leaves the last one whole.
+    """
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(new_version(path))
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a dated CSV with a header; an empty field is missing."""
+    """Read the newest export under ``path``, or a plain dated CSV with a header; an empty field is missing."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
-        .csv(path)
+        .csv(newest_version(spark, path) or path)
     )
 
 

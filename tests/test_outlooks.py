@@ -1,6 +1,7 @@
 """Histories, returns, lead times, changes, themes, contributions and the pooled model."""
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -8,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cyclelens.operators import deliveries, model, panel, regimes, snapshots
+from cyclelens.operators import deliveries, events, metrics, model, panel, regimes, snapshots
 from cyclelens.plans import ingestion, modelling
 from cyclelens.plans.context import Warehouse
-from cyclelens.sources.warehouse import read_table
+from cyclelens.sources.warehouse import read_csv, read_table, write_csv
 
 DAY = dt.date(2000, 1, 1)
 UTC = dt.timezone.utc
@@ -48,9 +49,9 @@ def test_lead_times_of_overlapping_windows(spark):
     month_end = lambda n: dt.date(2000 + n // 12, n % 12 + 1, 1)
     flags = spark.createDataFrame([("A", month_end(n), int(n in (2, 5)), 0) for n in range(12)], "area string, m date, up int, down int")
     flags = flags.select("area", F.last_day("m").alias("month_end"), "up", "down")
-    events = spark.createDataFrame([("A", 2, dt.date(2000, 7, 15)), ("A", 4, dt.date(2000, 9, 1)), ("A", 6, dt.date(2009, 1, 1))], "area string, episode_number int, event_date date")
+    starts = spark.createDataFrame([("A", 2, dt.date(2000, 7, 15)), ("A", 4, dt.date(2000, 9, 1)), ("A", 6, dt.date(2009, 1, 1))], "area string, episode_number int, event_date date")
     series = spark.createDataFrame([("A", "UP"), ("A", "UP"), ("B", "DOWN")], "area string, indicator_code string")
-    got = regimes.signal_lead_times(flags, series, events, {"up": ("up", "UP"), "down": ("down", "DOWN")}, 4)
+    got = regimes.signal_lead_times(flags, series, starts, {"up": ("up", "UP"), "down": ("down", "DOWN")}, 4)
     assert sorted(tuple(r)[1:] for r in got.collect()) == [
         (2, dt.date(2000, 7, 15), "up", 4, 2, 4, 1), (4, dt.date(2000, 9, 1), "up", 4, 1, 3, 3),
     ]
@@ -125,3 +126,33 @@ def test_pooled_readings_and_their_saved_model(spark, landing):
 def test_changes_are_published(spark, landing):
     changes = ingestion.warehouse_changes(spark, landing)
     assert changes.count() == read_table(spark, Warehouse(spark, landing).location("observation_changes")).count() > 0
+
+
+def test_exported_text_keeps_its_blanks_and_earlier_exports(spark, tmp_path):
+    rows = spark.createDataFrame([(" A ", DAY, 1.5), ("B", None, None)], "area string, d date, v double")
+    write_csv(rows.limit(0), str(tmp_path))
+    write_csv(rows, str(tmp_path))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path), rows.schema).collect())) == [(" A ", DAY, 1.5), ("B", None, None)]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_precision_and_recall_at_each_score(spark):
+    rows = [("A", 0.9, 1), ("A", 0.5, 0), ("A", 0.5, 1), ("A", 0.1, 0), ("B", 0.3, 0)]
+    curve = metrics.pr_curve(spark.createDataFrame(rows, "area string, probability double, label int"), ["area"])
+    assert sorted(map(tuple, curve.collect())) == [("A", 0.1, 0.5, 1.0), ("A", 0.5, 2 / 3, 1.0), ("A", 0.9, 1.0, 0.5)]
+
+
+def test_coefficients_are_ranked_without_the_intercept(spark):
+    terms = [("A", "intercept", -9.0), ("A", "x", 0.5), ("A", "y", -1.0), ("A", "b", 0.0), ("A", "a", 0.0)]
+    ranked = model.rank_coefficients(spark.createDataFrame(terms, "area string, term string, coefficient double"))
+    assert [tuple(r)[1:] for r in ranked.orderBy("rank").collect()] == [("y", -1.0, 1, -1), ("a", 0.0, 2, 0), ("b", 0.0, 3, 0), ("x", 0.5, 4, 1)]
+
+
+def test_each_kind_of_index_has_its_own_column(spark):
+    rows = [("^B", 0, 100), ("^A", 0, 100), ("^A", 1, 90), ("^CV", 1, 120), ("^CV", 2, 130)]
+    study = spark.createDataFrame(
+        [("A", 1, DAY, t, DAY, d, decimal.Decimal(p)) for t, d, p in rows],
+        "area string, episode_number int, event_date date, ticker string, trade_date date, days_from_event int, normalized_price decimal(12,2)",
+    )
+    got = {r["days_from_event"]: tuple(r)[3:] for r in events.event_study_side_by_side(study).collect()}
+    assert got == {0: (100, None), 1: (90, 120), 2: (None, 130)}
