@@ -78,6 +78,21 @@ def test_what_articles_of_a_large_site_share_stays(spark):
     assert got[203] == "The same story"
 
 
+def test_what_a_site_adds_to_its_articles_goes(spark):
+    # Made-up pages: an unnamed box in every article, one long box published again, and a menu named on most pages only.
+    box = "<div><h3>Our app</h3><p>Get it today</p></div>"
+    menu = "<ul><li>Start</li><li>About us</li></ul>"
+    story = lambda i: f"<nav>{menu}</nav><article><h1>Story {i}</h1><div><p>It went on for {i} days</p><p>Then it ended</p></div>{box}</article>"
+    again = lambda i: f"<article><p>Seen {i}</p><div><p>A long story that many pages tell</p><p>in the same words</p></div></article>"
+    rows = [(i, "http://a.example/", story(i)) for i in range(20)] + [(50, "http://a.example/", f"<div>{menu}</div><p>Plain</p>")]
+    rows += [(60, "http://a.example/", f"<article>{box}</article><p>Beside it</p>")] + [(100 + i, "http://b.example/", again(i)) for i in range(20)]
+    df = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.main_text(df, pages.site_templates(df)).collect()}
+    assert got[7] == "Story 7\n\nIt went on for 7 days\n\nThen it ended"
+    assert (got[50], got[60]) == ("Plain", "")
+    assert got[103] == "Seen 3\n\nA long story that many pages tell\n\nin the same words"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
