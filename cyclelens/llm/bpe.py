@@ -11,6 +11,7 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -18,9 +19,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED = 50_000  # chunks, and words, that a process remembers
+CACHED = 25_000  # chunks, and words, that a process remembers
 CACHED_CHARS = 64  # the longest of them
-NEVER = 1 << 60
+TOGETHER_CHARS = 100_000  # length of the texts whose new words are merged side by side
+NEVER = 1 << 30
 
 
 def byte_letters() -> list[str]:
@@ -81,6 +83,73 @@ class Merges:
                 ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return parts
 
+    @cached_property
+    def _numbered(self) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols by number, pairs of numbers in ascending order, their ranks, and what each rank merges into.
+
+        The letters of the 256 bytes come first, then the same letters with the end-of-word mark.
+        """
+        numbers = {letter: byte for byte, letter in enumerate(LETTERS)}
+        numbers |= {letter + self.suffix: 256 + byte for byte, letter in enumerate(LETTERS)} if self.suffix else {}
+        for pair in self.ranks:
+            for symbol in (*pair, "".join(pair)):
+                numbers.setdefault(symbol, len(numbers))
+        pairs = np.array([numbers[a] << 32 | numbers[b] for a, b in self.ranks], dtype=np.int64)
+        ranks = np.array(list(self.ranks.values()), dtype=np.int64)
+        merged = np.zeros(ranks.max(initial=0) + 1, dtype=np.int64)
+        merged[ranks] = [numbers[a + b] for a, b in self.ranks]
+        order = np.argsort(pairs)
+        return list(numbers), pairs[order], ranks[order], merged
+
+    @property
+    def symbols(self) -> list[str]:
+        """The symbols that the numbers from ``apply_all`` stand for."""
+        return self._numbered[0]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        _, pairs, ranks, _ = self._numbered
+        if not len(pairs):
+            return np.full(left.shape, NEVER)
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+        return np.where((pairs[at] == wanted) & (left >= 0) & (right >= 0), ranks[at], NEVER)
+
+    def apply_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What ``apply`` gives for each of many words: the numbers of all symbols in order, and how many each word has.
+
+        Every step merges one pair in each word that still has one.
+        """
+        merged = self._numbered[3]
+        sizes = np.array([len(word) for word in words])
+        width = sizes.max() + 1  # the last column stays empty: it is what lies beyond either end of a word
+        symbols = np.full((len(words), width), -1, dtype=np.int64)
+        symbols[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join(words), dtype=np.uint8)
+        if self.suffix:
+            symbols[np.arange(len(words)), sizes - 1] += 256
+        ranks = np.full(symbols.shape, NEVER, dtype=np.int32)
+        ranks[:, :-1] = self._ranks_of(symbols[:, :-1], symbols[:, 1:])
+        after = np.tile(np.arange(1, width + 1), (len(words), 1))
+        before = after - 2
+        word = np.arange(len(words))
+        while True:
+            at = ranks[word].argmin(axis=1)
+            low = ranks[word, at]
+            more = low < NEVER
+            if not more.any():
+                break
+            word, at, low = word[more], at[more], low[more]
+            right = after[word, at]
+            beyond = after[word, right]
+            left = before[word, at]
+            symbols[word, at] = merged[low]
+            symbols[word, right] = -1
+            ranks[word, right] = NEVER
+            after[word, at] = beyond
+            before[word, beyond] = at
+            ranks[word, at] = self._ranks_of(symbols[word, at], symbols[word, beyond])
+            ranks[word, left] = self._ranks_of(symbols[word, left], symbols[word, at])
+        return symbols[symbols >= 0], (symbols >= 0).sum(axis=1)
+
     def stream(self, symbols: Iterable[str]) -> Iterator[str]:
         """Tokens of one word of any length, each as soon as nothing that follows can change it.
 
@@ -115,8 +184,8 @@ class Tokenizer:
         self.words = regex.compile(_word_pattern(spec["pre_tokenizer"]))
         self.tokens = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         self._between = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self._known: dict[str, tuple[str, str]] = {}
-        self._known_words: dict[str, tuple[str, str]] = {}
+        self._known: dict[str, str] = {}
+        self._known_words: dict[str, str] = {}
 
     def _tokens(self, word: str) -> Iterable[str]:
         """Tokens of one word: its bytes as letters, the last one with the end-of-word mark, merged."""
@@ -126,52 +195,83 @@ class Tokenizer:
             return self.merges.apply(symbols)
         return self.merges.stream(symbols)
 
-    def _word(self, word: str) -> tuple[str, str]:
-        """A word's ids and tokens, each joined by spaces."""
-        tokens = [t for t in self._tokens(word) if t in self.vocab]
-        found = " ".join([str(self.vocab[t]) for t in tokens]), " ".join(tokens)
-        return self._remember(self._known_words, word, found)
-
-    def _chunk(self, chunk: str) -> tuple[str, str]:
-        """The same for a stretch of text without white space, which may hold several words."""
-        plain = chunk
-        if not plain.isascii():
-            plain = unicodedata.normalize("NFC", plain).replace("Σ", "σ")  # lower() would make some a final sigma
-        plain = plain.lower()
+    @cached_property
+    def _id_of_symbol(self) -> list[str]:
+        """The id of each numbered symbol of the merge list; empty for those outside the vocabulary."""
+        return [str(self.vocab.get(symbol, "")) for symbol in self.merges.symbols]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Remember the ids of short words, merged side by side."""
+        symbols, sizes = self.merges.apply_all([word.encode("utf-8", "replace") for word in words])
+        ids = list(map(self._id_of_symbol.__getitem__, symbols.tolist()))
+        start = 0
+        for word, size in zip(words, sizes.tolist()):
+            self._known_words[word] = " ".join(filter(None, ids[start : start + size]))
+            start += size
+
+    def _words(self, chunk: str) -> list[str]:
+        """The words of a stretch of text without white space."""
+        if not chunk.isascii():
+            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")  # lower() would make some a final sigma
+        chunk = chunk.lower()
+        return [chunk] if chunk.isalpha() else self.words.findall(chunk)
+
+    def _chunk(self, words: list[str]) -> str:
+        """The ids of some words, joined by spaces."""
         known = self._known_words.get
-        words = [plain] if plain.isalpha() else self.words.findall(plain)
-        parts = [known(word) or self._word(word) for word in words]
-        if len(parts) != 1:
-            parts = [p for p in parts if p[0]]
-            parts = [(" ".join([i for i, _ in parts]), " ".join([t for _, t in parts]))]
-        return self._remember(self._known, chunk, parts[0])
-
-    @staticmethod
-    def _remember(known: dict, text: str, found: tuple[str, str]) -> tuple[str, str]:
-        """Keep the result for a short text, in bounded number."""
-        if len(text) <= CACHED_CHARS:
-            if len(known) >= CACHED:
-                known.clear()
-            known[text] = found
-        return found
-
-    def encode(self, text: str | None) -> tuple[str, str]:
-        """All ids of a text and all its tokens, each joined by one space."""
-        ids: list[str] = []
-        tokens: list[str] = []
+        found = [known(word) or " ".join([str(self.vocab[t]) for t in self._tokens(word) if t in self.vocab]) for word in words]
+        return found[0] if len(found) == 1 else " ".join(filter(None, found))
+
+    def _learn(self, texts: list[str]) -> None:
+        """Remember the short chunks of some texts, and their words, in bounded number."""
+        for known in (self._known, self._known_words):
+            for oldest in list(islice(known, max(len(known) - CACHED, 0))):
+                del known[oldest]
+        chunks = set().union(*map(_chunks, texts)).difference(self._known)
+        words = {c: self._words(c) for c in chunks if len(c) <= CACHED_CHARS}
+        by_size = sorted(set().union(*words.values()).difference(self._known_words), key=len)
+        for start in range(0, len(by_size), 1000):
+            self._learn_words(by_size[start : start + 1000])
+        for chunk, found in words.items():
+            self._known[chunk] = self._chunk(found)
+
+    def _ids(self, parts: list[str]) -> str:
         known = self._known.get
-        parts = self._between.split(text or "") if self._between and "<|" in (text or "") else [text or ""]
+        ids: list[str] = []
         for part in parts:
             if part in self.special:
                 ids.append(str(self.special[part]))
-                tokens.append(part)
-                continue
-            for chunk in _chunks(part):
-                i, t = known(chunk) or self._chunk(chunk)
-                if i:
-                    ids.append(i)
-                    tokens.append(t)
-        return " ".join(ids), " ".join(tokens)
+            else:
+                ids += [known(c) or self._chunk(self._words(c)) for c in _chunks(part)]
+        return " ".join(filter(None, ids))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[str]:
+        """All ids of each text, joined by one space."""
+        waiting: list[list[str]] = []
+        size = 0
+        for text in texts:
+            text = text or ""
+            waiting.append(self._between.split(text) if self._between and "<|" in text else [text])
+            size += len(text)
+            if size >= TOGETHER_CHARS:
+                self._learn([part for parts in waiting for part in parts])
+                yield from map(self._ids, waiting)
+                waiting, size = [], 0
+        self._learn([part for parts in waiting for part in parts])
+        yield from map(self._ids, waiting)
+
+    @cached_property
+    def _token_of(self) -> dict[str, str]:
+        return {str(i): token for i, token in self.tokens.items()}
+
+    def spell(self, ids: str) -> str:
+        """The tokens of ids, both joined by one space."""
+        return " ".join(map(self._token_of.__getitem__, ids.split()))
+
+    def encode(self, text: str | None) -> tuple[str, str]:
+        """All ids of a text and all its tokens, each joined by one space."""
+        ids = next(self.encode_all([text]))
+        return ids, self.spell(ids)
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Text piece by piece, as the ids come in.
@@ -261,8 +361,8 @@ def encode_text(text: Column, path: str) -> Column:
         tokenizer = load_tokenizer(path)
         for texts in batches:
             ids, decoded = [], []
-            for t in texts:
-                own = np.array(tokenizer.encode(t)[0].split(), dtype=np.int32)
+            for found in tokenizer.encode_all(texts):
+                own = np.array(found.split(), dtype=np.int32)
                 ids.append(own)
                 decoded.append("".join(tokenizer.decode(own.tolist())).rstrip(" "))
             yield pd.DataFrame({"ids": ids, "text": decoded})
@@ -282,11 +382,7 @@ def encoding_digests(text: Column, path: str) -> Column:
         tokenizer = load_tokenizer(path)
         sha = lambda s: hashlib.sha256(s.encode("utf-8", "replace")).hexdigest()
         for texts in batches:
-            rows = []
-            for t in texts:
-                ids = tokenizer.encode(t)[0]
-                own = ids.split()
-                rows.append((len(own), sha(ids), sha(" ".join([tokenizer.tokens[int(i)] for i in own]))))
+            rows = [(len(ids.split()), sha(ids), sha(tokenizer.spell(ids))) for ids in tokenizer.encode_all(texts)]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digest(text)

@@ -44,6 +44,19 @@ def test_stream_equals_merging_at_once():
         assert list(merges.stream(symbols)) == merges.apply(symbols)
 
 
+def test_words_merged_side_by_side_equal_one_at_a_time(tokenizer_file):
+    tokenizer = bpe.load_tokenizer(tokenizer_file)
+    rng = random.Random(7)
+    words = ["".join(rng.choice("ethainrsß中") for _ in range(rng.randrange(1, 30))) for _ in range(500)]
+    symbols, sizes = tokenizer.merges.apply_all([word.encode() for word in words])
+    names = [tokenizer.merges.symbols[i] for i in symbols]
+    for word, size in zip(words, sizes):
+        assert names[:size] == list(tokenizer._tokens(word))
+        del names[:size]
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(200)] + [None, "", "a<|endoftext|>b"]
+    assert list(tokenizer.encode_all(texts)) == [tokenizer.encode(text)[0] for text in texts]
+
+
 def test_decoding_completes_characters_across_tokens(spark, tokenizer_file):
     rows = spark.createDataFrame([("Grüße, 😀!",), (None,)], "text string").select(bpe.encode_text(F.col("text"), tokenizer_file).alias("e")).select("e.*").collect()
     assert rows[0]["text"] == "grüße , 😀!"
