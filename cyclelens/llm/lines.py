@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cyclelens.session import materialize
 
 LONG_LINE = 100
+BLANKS = " \t\v\f\r"
 SKETCH_ERROR = 0.1  # relative standard error of a sketch of sites
 
 
@@ -28,10 +29,11 @@ def widely_printed(docs: DataFrame, text: str, site: str, min_sites: int) -> Dat
     page costs no more than its sketch. Estimates are off by a tenth as a rule. A line is left out
     below half of ``min_sites`` and clear from twice as many: five times that error or more.
     """
-    lines = F.transform(F.filter(F.split(F.col(text), "\n", -1), lambda x: x.rlike(r"\S")), lambda x: F.xxhash64(F.trim(x)))
     return (
         docs.where(F.col(site).isNotNull())
-        .select(F.xxhash64(F.col(site).cast("string")).alias("site"), F.explode(F.array_distinct(lines)).alias("line"))
+        .select(F.xxhash64(F.col(site).cast("string")).alias("site"), F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
+        .where(F.ltrim("line", F.lit(BLANKS)) != "")
+        .select("site", F.xxhash64(F.trim("line")).alias("line"))
         .groupBy("line")
         .agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
         .where(F.col("sites") >= min_sites / 2)
